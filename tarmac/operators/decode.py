@@ -34,18 +34,32 @@ def _field(parts: Column, position: int) -> Column:
     return F.get(parts, position)
 
 
-def classify_messages(feed: DataFrame) -> DataFrame:
-    """Add ``_parts`` (the split line) and ``kind`` to feed messages."""
-    parts = F.split(F.col("value"), ",", -1)
-    with_parts = feed.withColumn("_parts", parts)
-    p = F.col("_parts")
-    is_header = ((strip_ascii(_field(p, 3)) == F.lit("Origin"))
-                 | (strip_ascii(_field(p, 6)) == F.lit("Carrier")))
-    kind = (F.when(F.col("value").isNull(), F.lit("null"))
-            .when(F.coalesce(is_header, F.lit(False)), F.lit("header"))
-            .when(F.size(p) < MIN_FIELDS, F.lit("short"))
+def _raw_field(value: Column, position: int) -> Column:
+    """Field ``position`` of the line without building the whole array."""
+    return F.substring_index(F.substring_index(value, ",", position + 1), ",", -1)
+
+
+def message_kind(value: Column) -> Column:
+    """``null``, ``header``, ``short`` or ``flight`` for a raw line.
+
+    Counting commas and the precise header test avoid splitting the line:
+    the header test runs only on the rare lines that contain ``Origin`` or
+    ``Carrier`` at all, so the common case costs two substring searches.
+    """
+    commas = F.length(value) - F.length(F.replace(value, F.lit(","), F.lit("")))
+    maybe_header = value.contains("Origin") | value.contains("Carrier")
+    is_header = (((commas >= 3) & (strip_ascii(_raw_field(value, 3)) == F.lit("Origin")))
+                 | ((commas >= 6) & (strip_ascii(_raw_field(value, 6)) == F.lit("Carrier"))))
+    return (F.when(value.isNull(), F.lit("null"))
+            .when(maybe_header & is_header, F.lit("header"))
+            .when(commas < MIN_FIELDS - 1, F.lit("short"))
             .otherwise(F.lit("flight")))
-    return with_parts.withColumn("kind", kind)
+
+
+def classify_messages(feed: DataFrame) -> DataFrame:
+    """Add ``kind`` (see :func:`message_kind`) and ``_parts``, the split line."""
+    return (feed.withColumn("kind", message_kind(F.col("value")))
+            .withColumn("_parts", F.split(F.col("value"), ",", -1)))
 
 
 def typed_fields(parts: Column) -> list[Column]:
@@ -78,16 +92,29 @@ def decode_flights(feed: DataFrame) -> DataFrame:
 def unique_messages(df: DataFrame) -> DataFrame:
     """Keep one row per message ``(feed_partition, msg_offset)``.
 
-    On a stream this is a stateful de-duplication without a watermark: a
-    copy read at any later time still counts once.  The state holds one key
-    per message and is spread by hash over the shuffle partitions.
+    Copies of a message are identical rows, so a batch drops them with a
+    plain ``distinct`` -- a hash aggregate on the row, with a map-side
+    step -- rather than a keyed ``first()`` that falls back to sorting.  On
+    a stream it is a stateful de-duplication on the key without a
+    watermark: a copy read at any later time still counts once.  The state
+    holds one key per message, spread by hash over the shuffle partitions.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
+    if df.isStreaming:
+        return df.dropDuplicates(MESSAGE_KEY)
+    return df.distinct()
 
 
-def flights(feed: DataFrame) -> DataFrame:
-    """The typed flight table: one row per valid message."""
-    return unique_messages(decode_flights(feed))
+def flights(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The typed flight table: one row per valid message.
+
+    ``columns`` narrows the table to the message key plus the named fields
+    before copies are dropped, so the de-duplication shuffle carries only
+    what the caller uses and unused fields are never decoded.
+    """
+    decoded = decode_flights(feed)
+    if columns is not None:
+        decoded = decoded.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY])
+    return unique_messages(decoded)
 
 
 def rejected_lines(feed: DataFrame) -> DataFrame:

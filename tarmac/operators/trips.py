@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import strip_ascii, us_date_strict
 from tarmac.operators.joins import broadcast_if_small
+from tarmac.session import cut_lineage
 
 NOON = 1200
 LAYOVER_DAYS = 2
@@ -92,22 +93,23 @@ def trip_candidate_legs(flights: DataFrame, parsed: DataFrame) -> DataFrame:
     return restrict_to_requests(flights, parsed, with_dates=False)
 
 
-def _request_legs(legs: DataFrame, req: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """First and second legs joined to the requests they serve."""
-    tagged = legs.withColumn("_half", half_day(F.col("dep_time")))
-    req = broadcast_if_small(req)
-    am = tagged.where(F.col("_half") == "am").alias("l")
-    first = am.join(req.alias("r"),
-                    (F.col("l.origin") == F.col("r.x"))
-                    & (F.col("l.dest") == F.col("r.y"))
-                    & (F.col("l.flight_date") == F.col("r.trip_date")))
-    pm = tagged.where(F.col("_half") == "pm").alias("l")
-    second = pm.join(req.alias("r"),
-                     (F.col("l.origin") == F.col("r.y"))
-                     & (F.col("l.dest") == F.col("r.z"))
-                     & (F.col("l.flight_date") == F.date_add(F.col("r.trip_date"),
-                                                            LAYOVER_DAYS)))
-    return first, second
+def request_legs(parsed: DataFrame) -> DataFrame:
+    """Two rows per well-formed request: what its first and its second leg
+    must be -- ``request_id, leg, origin, dest, flight_date, _half`` plus the
+    request's ``x, y, z, trip_date``."""
+    req = well_formed_requests(parsed)
+    shared = [F.col(c) for c in ("request_id", "x", "y", "z", "trip_date")]
+    first = req.select(*shared, F.lit(1).alias("leg"), F.col("x").alias("origin"),
+                       F.col("y").alias("dest"), F.col("trip_date").alias("flight_date"),
+                       F.lit("am").alias("_half"))
+    second = req.select(*shared, F.lit(2).alias("leg"), F.col("y").alias("origin"),
+                        F.col("z").alias("dest"),
+                        F.date_add("trip_date", LAYOVER_DAYS).alias("flight_date"),
+                        F.lit("pm").alias("_half"))
+    return first.unionByName(second)
+
+
+LEG_KEY = ["origin", "dest", "flight_date", "_half"]
 
 
 def trip_options(legs: DataFrame, parsed: DataFrame,
@@ -118,17 +120,17 @@ def trip_options(legs: DataFrame, parsed: DataFrame,
     One row per (request, leg, flight): ``request_id, leg, position`` and
     the leg columns; ``position`` counts from 1 in ``order``.  A leg sent
     twice appears twice, and repeated requests get their own rows.
+
+    Legs are matched to both halves of every request in one join; both
+    windows partition by request, so they share a single shuffle.
     """
-    req = well_formed_requests(parsed)
-    first, second = _request_legs(legs, req)
-    cols = [F.col(f"l.{c}").alias(c) for c in leg_columns]
-    first_rows = first.select(F.col("r.request_id").alias("request_id"),
-                              F.lit(1).alias("leg"), *cols)
-    answered = first_rows.select("request_id").distinct()
-    second_rows = (second.select(F.col("r.request_id").alias("request_id"),
-                                 F.lit(2).alias("leg"), *cols)
-                   .join(answered, "request_id", "left_semi"))
-    rows = first_rows.unionByName(second_rows)
+    wanted = broadcast_if_small(request_legs(parsed).select("request_id", "leg", *LEG_KEY))
+    tagged = legs.withColumn("_half", half_day(F.col("dep_time")))
+    rows = tagged.join(wanted, LEG_KEY)
+    by_request = Window.partitionBy("request_id")
+    rows = (rows.withColumn("_first_legs",
+                            F.sum((F.col("leg") == 1).cast("int")).over(by_request))
+            .where(F.col("_first_legs") > 0))
     window = Window.partitionBy("request_id", "leg").orderBy(*[F.col(c) for c in order])
     ranked = rows.withColumn("position", F.row_number().over(window))
     return ranked.select("request_id", "leg", "position", *leg_columns)
@@ -148,8 +150,8 @@ def best_legs(legs: DataFrame, order: Sequence[str] = LEG_ORDER,
     return tagged.groupBy("origin", "dest", "flight_date", "_half").agg(best)
 
 
-def _leg_fields(prefix: str, alias: str, fields: Sequence[str]) -> list[Column]:
-    return [F.col(f"{alias}.best.{f}").alias(f"{prefix}_{f}") for f in fields]
+def _leg_fields(prefix: str, struct: str, fields: Sequence[str]) -> list[Column]:
+    return [F.col(f"{struct}.{f}").alias(f"{prefix}_{f}") for f in fields]
 
 
 LEG_OUTPUT = ("flightno", "carrier", "dep_time", "arr_delay")
@@ -165,25 +167,22 @@ def best_itinerary(legs: DataFrame, parsed: DataFrame,
     Legs with departure time 0 (blank) are left out.  Once Y and the date are
     fixed the two legs are independent, so the best pair is the best first
     leg with the best second leg; ties go to the first leg, then the second,
-    earliest in ``order`` (whose first column is the delay).
+    earliest in ``order`` (whose first column is the delay).  Each request
+    meets exactly one best leg per half, so one aggregate per request pairs
+    them.
     """
     delay = order[0]
-    req = well_formed_requests(parsed)
+    wanted = broadcast_if_small(request_legs(parsed))
     best = best_legs(legs.where(F.col("dep_time") != 0), order)
-    first = best.where(F.col("_half") == "am").alias("a")
-    second = best.where(F.col("_half") == "pm").alias("b")
-    r = broadcast_if_small(req).alias("r")
-    joined = (r.join(first, (F.col("a.origin") == F.col("r.x"))
-                     & (F.col("a.dest") == F.col("r.y"))
-                     & (F.col("a.flight_date") == F.col("r.trip_date")))
-              .join(second, (F.col("b.origin") == F.col("r.y"))
-                    & (F.col("b.dest") == F.col("r.z"))
-                    & (F.col("b.flight_date") == F.date_add(F.col("r.trip_date"),
-                                                           LAYOVER_DAYS))))
-    return joined.select(
-        "r.request_id", *[f"r.{c}" for c in request_fields],
+    matched = best.join(wanted, LEG_KEY)
+    first = F.max(F.when(F.col("leg") == 1, F.col("best"))).alias("a")
+    second = F.max(F.when(F.col("leg") == 2, F.col("best"))).alias("b")
+    pairs = (matched.groupBy("request_id", *request_fields).agg(first, second)
+             .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
+    return pairs.select(
+        "request_id", *request_fields,
         *_leg_fields("leg1", "a", output), *_leg_fields("leg2", "b", output),
-        (F.col(f"a.best.{delay}") + F.col(f"b.best.{delay}")).alias("total_delay"))
+        (F.col(f"a.{delay}") + F.col(f"b.{delay}")).alias("total_delay"))
 
 
 def best_itinerary_all(flights: DataFrame) -> DataFrame:
@@ -191,19 +190,21 @@ def best_itinerary_all(flights: DataFrame) -> DataFrame:
     the least total arrival delay, without a request list.
 
     The join pairs best legs, not flights: one row per route and date on each
-    side, matched on the stop and the date two days later.
+    side, matched on the stop and the date two days later.  The best legs
+    are checkpointed once, so both sides of the join read them instead of
+    each recomputing them from the flights.
     """
-    best = best_legs(flights.where(F.col("dep_time") != 0))
-    first = best.where(F.col("_half") == "am").alias("a")
-    second = best.where(F.col("_half") == "pm").alias("b")
-    joined = first.join(second, (F.col("a.dest") == F.col("b.origin"))
-                        & (F.col("b.flight_date") == F.date_add(F.col("a.flight_date"),
-                                                               LAYOVER_DAYS)))
+    best = cut_lineage(best_legs(flights.where(F.col("dep_time") != 0)))
+    first = best.where(F.col("_half") == "am").alias("l1")
+    second = best.where(F.col("_half") == "pm").alias("l2")
+    joined = first.join(second, (F.col("l1.dest") == F.col("l2.origin"))
+                        & (F.col("l2.flight_date") == F.date_add(F.col("l1.flight_date"),
+                                                                LAYOVER_DAYS)))
     return joined.select(
-        F.col("a.origin").alias("x"), F.col("a.dest").alias("y"),
-        F.col("b.dest").alias("z"), F.col("a.flight_date").alias("trip_date"),
-        *_leg_fields("leg1", "a", LEG_OUTPUT), *_leg_fields("leg2", "b", LEG_OUTPUT),
-        (F.col("a.best.arr_delay") + F.col("b.best.arr_delay")).alias("total_delay"))
+        F.col("l1.origin").alias("x"), F.col("l1.dest").alias("y"),
+        F.col("l2.dest").alias("z"), F.col("l1.flight_date").alias("trip_date"),
+        *_leg_fields("leg1", "l1.best", LEG_OUTPUT), *_leg_fields("leg2", "l2.best", LEG_OUTPUT),
+        (F.col("l1.best.arr_delay") + F.col("l2.best.arr_delay")).alias("total_delay"))
 
 
 def select_legs(flights: DataFrame, origin: str, dest: str, flight_date) -> DataFrame:

@@ -178,7 +178,7 @@ def rank_carriers_by_route(route_carrier: DataFrame, k: int = 10) -> DataFrame:
 
 def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights departing plus arriving for every airport."""
-    return totals.airport_traffic(flights_table(spark, tables_dir))
+    return totals.airport_traffic(flights_table(spark, tables_dir, ["origin", "dest"]))
 
 
 def top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +188,8 @@ def top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def carrier_arrival_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival-delay sum, flights and mean per carrier."""
-    return totals.carrier_arrival_totals(flights_table(spark, tables_dir))
+    return totals.carrier_arrival_totals(
+        flights_table(spark, tables_dir, ["carrier", "arr_delay"]))
 
 
 def top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +199,8 @@ def top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekday_arrival_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival-delay totals per weekday label (1 = SUN), ``INV`` included."""
-    return totals.weekday_arrival_totals(flights_table(spark, tables_dir))
+    return totals.weekday_arrival_totals(
+        flights_table(spark, tables_dir, ["dow", "arr_delay"]))
 
 
 def weekday_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,20 +212,23 @@ def weekday_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekday_ranking_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekdays by mean arrival delay, labelled with the feed's coding
     (1 = Monday)."""
-    flights = flights_table(spark, tables_dir)
+    flights = flights_table(spark, tables_dir, ["dow", "arr_delay"])
     return rank_weekdays(totals.weekday_arrival_totals(flights, ISO_WEEKDAY_LABELS))
 
 
 def origin_carrier_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.origin_carrier_totals(flights_table(spark, tables_dir))
+    return totals.origin_carrier_totals(
+        flights_table(spark, tables_dir, ["origin", "carrier", "dep_delay"]))
 
 
 def origin_dest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.origin_dest_totals(flights_table(spark, tables_dir))
+    return totals.origin_dest_totals(
+        flights_table(spark, tables_dir, ["origin", "dest", "dep_delay"]))
 
 
 def route_carrier_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.route_carrier_totals(flights_table(spark, tables_dir))
+    return totals.route_carrier_totals(
+        flights_table(spark, tables_dir, ["origin", "dest", "carrier", "arr_delay"]))
 
 
 def top_carriers_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:

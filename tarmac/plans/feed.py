@@ -89,9 +89,11 @@ def feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, table_path(tables_dir, "flight_lines"))
 
 
-def flights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed flights decoded from the feed table, one row per message."""
-    return decode.flights(feed_table(spark, tables_dir))
+def flights_table(spark: SparkSession, tables_dir: str,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Typed flights decoded from the feed table, one row per message,
+    narrowed to ``columns`` (plus the message key) when given."""
+    return decode.flights(feed_table(spark, tables_dir), columns)
 
 
 def write_ingest(feed: DataFrame, output_dir: str) -> tuple[str, str]:
@@ -130,4 +132,4 @@ def feed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two rows per flight, one per airport it touches."""
-    return totals.airport_endpoints(flights_table(spark, tables_dir))
+    return totals.airport_endpoints(flights_table(spark, tables_dir, ["origin", "dest"]))

@@ -161,7 +161,8 @@ def requested_flights(spark: SparkSession, tables_dir: str, with_dates: bool
     parsed requests.  The semi-join runs before de-duplication, so only
     candidate legs are shuffled."""
     parsed = parsed_requests(spark, tables_dir)
-    decoded = decode.decode_flights(feed_table(spark, tables_dir))
+    decoded = decode.decode_flights(feed_table(spark, tables_dir)).select(
+        *decode.MESSAGE_KEY, *trips.LEG_COLUMNS)
     candidates = trips.restrict_to_requests(decoded, parsed, with_dates)
     return decode.unique_messages(candidates), parsed
 
@@ -188,7 +189,8 @@ def best_itinerary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_itinerary_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every possible trip X-Y-Z and start date, the least-delayed pair of
     legs."""
-    return trips.best_itinerary_all(decode.flights(feed_table(spark, tables_dir)))
+    flights = decode.flights(feed_table(spark, tables_dir), list(trips.LEG_COLUMNS))
+    return trips.best_itinerary_all(flights)
 
 
 def busiest_route_date(flights: DataFrame) -> tuple[str, str, object] | None:
@@ -202,7 +204,7 @@ def busiest_route_date(flights: DataFrame) -> tuple[str, str, object] | None:
 def select_legs(spark: SparkSession, tables_dir: str, origin: str | None = None,
                 dest: str | None = None, flight_date=None) -> DataFrame:
     """Flights of one route on one date; by default the busiest route-date."""
-    flights = decode.flights(feed_table(spark, tables_dir))
+    flights = decode.flights(feed_table(spark, tables_dir), list(trips.LEG_COLUMNS))
     if origin is None or dest is None or flight_date is None:
         busiest = busiest_route_date(flights)
         if busiest is None:
