@@ -12,7 +12,8 @@ A record is comma-separated text with no quoting, read by 0-based position:
 * ``short``  -- fewer than 14 fields (quarantined),
 * ``flight`` -- everything else, however odd its values.
 
-The line is split once; every field is then a cheap array lookup.
+Fields are cut out of the line one by one, so a job decodes only the
+fields it reads.
 """
 
 from __future__ import annotations
@@ -30,12 +31,14 @@ FLIGHT_COLUMNS = ["feed_partition", "msg_offset", "flight_date", "flightno",
                   "dep_delay", "dow"]
 
 
-def _field(parts: Column, position: int) -> Column:
-    return F.get(parts, position)
+def field(value: Column, position: int) -> Column:
+    """Field ``position`` (0-based) of a comma-separated line.
 
-
-def _raw_field(value: Column, position: int) -> Column:
-    """Field ``position`` of the line without building the whole array."""
+    Two ``substring_index`` calls cut the field out of the UTF-8 bytes
+    without building an array of every field.  A job reads only the fields
+    it uses, and filters that Catalyst pushes below the decode re-evaluate
+    just those cheap cuts.  Callers make sure the line has the field.
+    """
     return F.substring_index(F.substring_index(value, ",", position + 1), ",", -1)
 
 
@@ -46,37 +49,56 @@ def message_kind(value: Column) -> Column:
     the header test runs only on the rare lines that contain ``Origin`` or
     ``Carrier`` at all, so the common case costs two substring searches.
     """
-    commas = F.length(value) - F.length(F.replace(value, F.lit(","), F.lit("")))
+    def has_fields(n: int) -> Column:
+        # n fields need n - 1 commas: cutting before the (n-1)-th comma
+        # leaves a shorter string only when that comma exists.
+        return F.length(F.substring_index(value, ",", n - 1)) < F.length(value)
+
     maybe_header = value.contains("Origin") | value.contains("Carrier")
-    is_header = (((commas >= 3) & (strip_ascii(_raw_field(value, 3)) == F.lit("Origin")))
-                 | ((commas >= 6) & (strip_ascii(_raw_field(value, 6)) == F.lit("Carrier"))))
+    is_header = ((has_fields(4) & (strip_ascii(field(value, 3)) == F.lit("Origin")))
+                 | (has_fields(7) & (strip_ascii(field(value, 6)) == F.lit("Carrier"))))
     return (F.when(value.isNull(), F.lit("null"))
             .when(maybe_header & is_header, F.lit("header"))
-            .when(commas < MIN_FIELDS - 1, F.lit("short"))
+            .when(~has_fields(MIN_FIELDS), F.lit("short"))
             .otherwise(F.lit("flight")))
 
 
 def classify_messages(feed: DataFrame) -> DataFrame:
-    """Add ``kind`` (see :func:`message_kind`) and ``_parts``, the split line."""
-    return (feed.withColumn("kind", message_kind(F.col("value")))
-            .withColumn("_parts", F.split(F.col("value"), ",", -1)))
+    """Add ``kind`` (see :func:`message_kind`)."""
+    return feed.withColumn("kind", message_kind(F.col("value")))
 
 
-def typed_fields(parts: Column) -> list[Column]:
-    """Typed flight columns decoded from a split line."""
+def typed_fields(value: Column, parts: Column | None = None) -> list[Column]:
+    """Typed flight columns decoded from a line of at least 14 fields.
+
+    With ``parts`` (the line already split on commas) fields are array
+    lookups: cheaper when every field is decoded, as ingestion does.
+    """
+    def raw(position: int) -> Column:
+        return field(value, position) if parts is None else F.get(parts, position)
+
     return [
-        iso_date_strict(_field(parts, 1)).alias("flight_date"),
-        digits_or_zero(_field(parts, 2)).alias("flightno"),
-        strip_ascii(_field(parts, 3)).alias("origin"),
-        strip_ascii(_field(parts, 4)).alias("dest"),
-        strip_ascii(_field(parts, 6)).alias("carrier"),
-        digits_or_zero(_field(parts, 8)).alias("arr_delay"),
-        digits_or_zero(_field(parts, 10)).alias("dep_time"),
-        digits_or_zero(_field(parts, 11)).alias("dep_delay"),
-        digits_or_zero(_field(parts, 13)).alias("dow"),
+        iso_date_strict(raw(1)).alias("flight_date"),
+        digits_or_zero(raw(2)).alias("flightno"),
+        strip_ascii(raw(3)).alias("origin"),
+        strip_ascii(raw(4)).alias("dest"),
+        strip_ascii(raw(6)).alias("carrier"),
+        digits_or_zero(raw(8)).alias("arr_delay"),
+        digits_or_zero(raw(10)).alias("dep_time"),
+        digits_or_zero(raw(11)).alias("dep_delay"),
+        digits_or_zero(raw(13)).alias("dow"),
     ]
 
 
+def decode_all_fields(feed: DataFrame) -> DataFrame:
+    """Every typed field of the valid messages, copies included; the line is
+    split once.  Suits ingestion, which keeps every field."""
+    classified = classify_messages(feed).where(F.col("kind") == "flight")
+    parts = classified.select(*MESSAGE_KEY, "value",
+                              F.split(F.col("value"), ",", -1).alias("_parts"))
+    return parts.select(*MESSAGE_KEY, *typed_fields(F.col("value"), F.col("_parts")))
+
+
 def decode_flights(feed: DataFrame) -> DataFrame:
     """Typed flights of the valid messages, copies of a message included.
 
@@ -86,7 +108,7 @@ def decode_flights(feed: DataFrame) -> DataFrame:
     """
     classified = classify_messages(feed).where(F.col("kind") == "flight")
     return classified.select(*[F.col(c) for c in MESSAGE_KEY],
-                             *typed_fields(F.col("_parts")))
+                             *typed_fields(F.col("value")))
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
@@ -111,9 +133,10 @@ def flights(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     before copies are dropped, so the de-duplication shuffle carries only
     what the caller uses and unused fields are never decoded.
     """
-    decoded = decode_flights(feed)
-    if columns is not None:
-        decoded = decoded.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY])
+    if columns is None:
+        return unique_messages(decode_all_fields(feed))
+    decoded = decode_flights(feed).select(
+        *MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY])
     return unique_messages(decoded)
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac import schemas
-from tarmac.functions import ISO_WEEKDAY_LABELS
+from tarmac.functions import INVALID_WEEKDAY, ISO_WEEKDAY_LABELS
 from tarmac.operators import names as names_ops
 from tarmac.operators import totals
 from tarmac.operators.ranking import highest_first, lowest_first, top_k, top_k_per_key
@@ -154,9 +155,15 @@ def rank_top_carriers(carrier_totals: DataFrame, k: int = 10) -> DataFrame:
 
 
 def rank_weekdays(weekday_totals: DataFrame) -> DataFrame:
-    """All valid weekday labels by mean arrival delay; ``INV`` left out."""
-    valid = weekday_totals.where(weekday_totals["dow"] != "INV")
-    return top_k(valid, lowest_first("delayavg", "dow"), None)
+    """All valid weekday labels by mean arrival delay; ``INV`` left out.
+
+    ``INV`` is ordered after every real day and dropped after ranking, so
+    the filter stays on the handful of ranked rows instead of being pushed
+    into the scan, where it would re-evaluate the label on every flight.
+    """
+    invalid = F.col("dow") == F.lit(INVALID_WEEKDAY)
+    ranked = top_k(weekday_totals, [invalid.asc(), *lowest_first("delayavg", "dow")], None)
+    return ranked.where(~invalid)
 
 
 def rank_carriers_by_origin(origin_carrier: DataFrame, k: int = 10) -> DataFrame:

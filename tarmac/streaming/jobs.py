@@ -85,12 +85,13 @@ def start_ingest(feed_stream: DataFrame, flights_dir: str, rejects_dir: str,
     Only valid flights and rejects pass the de-duplication; the raw value is
     carried for rejects only, which keeps the shuffle narrow.
     """
-    classified = decode.classify_messages(feed_stream).where(F.col("kind") != "header")
+    classified = (decode.classify_messages(feed_stream).where(F.col("kind") != "header")
+                  .withColumn("_parts", F.split(F.col("value"), ",", -1)))
     rows = classified.select(
         *decode.MESSAGE_KEY, "kind",
         F.when(F.col("kind") != "flight", F.col("received_at")).alias("received_at"),
         F.when(F.col("kind") != "flight", F.col("value")).alias("value"),
-        *decode.typed_fields(F.col("_parts")))
+        *decode.typed_fields(F.col("value"), F.col("_parts")))
     unique = decode.unique_messages(rows)
 
     def write(batch: DataFrame, batch_id: int) -> None:
