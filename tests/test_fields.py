@@ -58,3 +58,20 @@ def test_weekday_labels(spark):
     iso = [r[0] for r in df.select(weekday_label(F.col("c"), ISO_WEEKDAY_LABELS)).collect()]
     assert default == ["INV", "SUN", "WED", "SAT", "INV", "INV"]
     assert iso == ["INV", "MON", "THU", "SUN", "INV", "INV"]
+
+
+def test_kafka_rows_map_onto_the_feed(spark):
+    import datetime as dt
+
+    from tarmac.operators import decode
+    from tarmac.sources.feed import feed_from_kafka
+
+    # Rows shaped like Spark's Kafka source; the record is made up.
+    line = ",2008-04-03,101,BOS,ATL,,DL,,20,,0556,10,,4"
+    kafka = spark.createDataFrame(
+        [(None, bytearray(line.encode()), "flights", 3, 42, dt.datetime(2026, 11, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset long, "
+        "timestamp timestamp, timestampType int")
+    flights = decode.flights(feed_from_kafka(kafka)).collect()
+    assert [(r.feed_partition, r.msg_offset, r.origin, r.arr_delay) for r in flights] == [
+        (3, 42, "BOS", 20)]
