@@ -37,7 +37,7 @@ def _digit_shape(col: Column) -> Column:
 
 def is_ascii_digits(col: Column) -> Column:
     """True when the text is non-empty and made of ASCII digits only."""
-    return (F.length(col) > 0) & (F.length(F.translate(col, _DIGITS, "")) == 0)
+    return (F.octet_length(col) > 0) & (F.octet_length(F.translate(col, _DIGITS, "")) == 0)
 
 
 def digits_or_zero(col: Column) -> Column:
@@ -48,9 +48,12 @@ def digits_or_zero(col: Column) -> Column:
 
 
 def iso_date_strict(col: Column) -> Column:
-    """``yyyy-MM-dd`` naming a real date, else null (``2008/04/03`` is null)."""
-    return F.when(_digit_shape(col) == F.lit("dddd-dd-dd"),
-                  F.try_to_date(col, "yyyy-MM-dd"))
+    """``yyyy-MM-dd`` naming a real date, else null (``2008/04/03`` is null).
+
+    Once the shape is checked, a plain cast parses exactly this form and
+    rejects impossible dates; it is much cheaper than a pattern parser.
+    """
+    return F.when(_digit_shape(col) == F.lit("dddd-dd-dd"), col.try_cast("date"))
 
 
 def us_date_strict(col: Column) -> Column:

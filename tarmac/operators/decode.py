@@ -52,7 +52,7 @@ def message_kind(value: Column) -> Column:
     def has_fields(n: int) -> Column:
         # n fields need n - 1 commas: cutting before the (n-1)-th comma
         # leaves a shorter string only when that comma exists.
-        return F.length(F.substring_index(value, ",", n - 1)) < F.length(value)
+        return F.octet_length(F.substring_index(value, ",", n - 1)) < F.octet_length(value)
 
     maybe_header = value.contains("Origin") | value.contains("Carrier")
     is_header = ((has_fields(4) & (strip_ascii(field(value, 3)) == F.lit("Origin")))
