@@ -10,7 +10,7 @@ modified_at)``; ``line`` is null for empty files and markers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import digits_or_zero, iso_date_strict
@@ -147,9 +147,15 @@ LEG_TABLE_COLUMNS = ["root", "id", "flightno", "origin", "dest", "carrier",
 
 def leg_table(scanned: DataFrame) -> DataFrame:
     """One row per (root, id): the version from the folder with the greatest
-    ``n``, then the greatest (file_path, line_no)."""
+    ``n``, then the greatest (file_path, line_no).
+
+    The newest version is a ``max`` over a struct that leads with the
+    version order: an aggregate with a map-side step, so an id repeated
+    many times is combined before the shuffle instead of gathered in one
+    task.
+    """
     legs = parse_leg_lines(scanned.where(F.col("kind") == "trip_legs"))
-    newest = Window.partitionBy("root", "id").orderBy(
-        F.col("n").desc(), F.col("file_path").desc(), F.col("line_no").desc())
-    return (legs.withColumn("_version", F.row_number().over(newest))
-            .where(F.col("_version") == 1).select(*LEG_TABLE_COLUMNS))
+    fields = [c for c in LEG_TABLE_COLUMNS if c not in ("root", "id")]
+    newest = F.max(F.struct("n", "file_path", "line_no", *fields)).alias("_newest")
+    return (legs.groupBy("root", "id").agg(newest)
+            .select("root", "id", *[F.col(f"_newest.{c}").alias(c) for c in fields]))

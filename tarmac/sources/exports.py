@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -34,15 +34,19 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
                for path, millis in list_files(spark, f"{root.rstrip('/')}/*/_SUCCESS")]
     marker_rows = spark.createDataFrame(markers, schemas.EXPORT_FILES)
     try:
-        whole = spark.read.text(f"{root.rstrip('/')}/*/", wholetext=True)
+        lines = spark.read.text(f"{root.rstrip('/')}/*/")
     except AnalysisException:
         return marker_rows
-    pieces = whole.select(
+    # Line numbers: order each file's lines by the start of the split they
+    # were read from, then by their position within it.  No file is ever
+    # held in memory whole.
+    tagged = lines.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-        F.size(F.split("value", "\n", -1)).alias("_pieces"))
-    lines = pieces.where(~((F.col("pos") == F.col("_pieces") - 1) & (F.col("line") == "")))
-    data_rows = lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
-                             "line", "modified_at")
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"))
+    in_file = Window.partitionBy("file_path").orderBy("_block", "_seq")
+    data_rows = tagged.select("file_path", F.row_number().over(in_file).cast("int")
+                              .alias("line_no"), "line", "modified_at")
     return data_rows.unionByName(marker_rows)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -151,7 +151,7 @@ def start_live_ranking(feed_stream: DataFrame, job: str, history_dir: str,
     rank = _live_rank(job)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(rank(batch), history_dir, batch_id)
+        write_batch_partition(rank(batch), history_dir, batch_id, files=1)
 
     return _start(totals, checkpoint, "complete", publish, trigger)
 
@@ -172,17 +172,20 @@ def start_running_totals(feed_stream: DataFrame, job: str, emissions_dir: str,
     totals = _live_totals(stream_flights(feed_stream), job)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, emissions_dir, batch_id)
+        write_batch_partition(batch, emissions_dir, batch_id, files=1)
 
     return _start(totals, checkpoint, "update", emit, trigger)
 
 
 def latest_emissions(spark: SparkSession, emissions_dir: str, key: str) -> DataFrame:
-    """For each key, the values of its last emission."""
+    """For each key, the values of its last emission (a ``max`` over a struct
+    led by the batch id, combined map-side: a key emitted in every batch
+    never gathers its whole history in one task)."""
     emitted = spark.read.parquet(emissions_dir)
-    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    return (emitted.withColumn("_n", F.row_number().over(newest))
-            .where(F.col("_n") == 1).drop("_n", "batch_id"))
+    values = [c for c in emitted.columns if c not in (key, "batch_id")]
+    newest = F.max(F.struct("batch_id", *values)).alias("_newest")
+    return emitted.groupBy(key).agg(newest).select(
+        key, *[F.col(f"_newest.{c}").alias(c) for c in values])
 
 # ------------------------------------------------------------------ counters
 
@@ -216,7 +219,7 @@ def start_counter_stream(feed_stream: DataFrame, counter: str, deltas_dir: str,
             "delay_sum", "total", F.current_timestamp().alias("written_at")).persist()
         try:
             if _nonempty(rows):
-                write_batch_partition(rows, deltas_dir, batch_id,
+                write_batch_partition(rows, deltas_dir, batch_id, files=1,
                                       stream_name=names["stream"])
         finally:
             rows.unpersist()
@@ -246,7 +249,7 @@ def start_snapshot_stream(feed_stream: DataFrame, counter: str, export_root: str
     def export(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("delayavg", mean("delay_sum", "total"))
         lines = rows.select(csv_line(*[F.col(c) for c in layout]).alias("line"))
-        export_csv_folder(lines, export_root, counter, batch_id)
+        export_csv_folder(lines.coalesce(1), export_root, counter, batch_id)
 
     return _start(totals, checkpoint, "complete", export, trigger)
 

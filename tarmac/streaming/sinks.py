@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 
 def write_batch_partition(df: DataFrame, table_dir: str, batch_id: int,
-                          **partition_values) -> None:
+                          files: int | None = None, **partition_values) -> None:
     """Write ``df`` as the partition ``[k=v/...]batch_id=N`` of ``table_dir``.
 
     Dynamic partition overwrite replaces exactly that partition, so writing
     the same batch again (a retry, or a replay after a restart) leaves one
-    copy.  Readers see the partition values as columns.
+    copy.  Readers see the partition values as columns.  ``files`` caps the
+    number of files for outputs whose size is bounded by the number of keys
+    (rankings, counters), so one-second batches do not pile up small files.
     """
+    if files is not None:
+        df = df.coalesce(files)
     for name, value in partition_values.items():
         df = df.withColumn(name, F.lit(value))
     df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
