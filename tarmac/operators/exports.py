@@ -60,16 +60,20 @@ def export_folder_scan(files: DataFrame) -> DataFrame:
     """Non-null lines of data files in complete numbered folders:
     ``root, kind, n, file_path, line_no, line``.
 
-    Complete folders are found from their markers (one small row per
-    folder) and semi-joined to the lines, broadcast when few enough, so the
-    lines of a large folder never gather in one task.
+    Paths are parsed once per file, not once per line: the distinct file
+    paths (combined map-side, one row per file) give each file's folder,
+    the markers mark complete folders, and the files to keep are joined
+    back to their lines -- broadcast when few enough, so the lines of a
+    large folder never gather in one task.
     """
-    parts = folder_parts(files).where(F.col("n").isNotNull())
-    complete = (parts.where(F.col("file_name") == SUCCESS_MARKER)
-                .select("folder").distinct())
-    lines = parts.where((F.col("file_name") != SUCCESS_MARKER) & F.col("line").isNotNull())
-    kept = lines.join(broadcast_if_small(complete), "folder", "left_semi")
-    return kept.select("root", "kind", "n", "file_path", "line_no", "line")
+    paths = folder_parts(files.select("file_path").distinct()).where(F.col("n").isNotNull())
+    complete = paths.where(F.col("file_name") == SUCCESS_MARKER).select("folder").distinct()
+    kept = (paths.where(F.col("file_name") != SUCCESS_MARKER)
+            .join(complete, "folder", "left_semi")
+            .select("file_path", "root", "kind", "n"))
+    lines = files.where(F.col("line").isNotNull()).select("file_path", "line_no", "line")
+    scanned = lines.join(broadcast_if_small(kept), "file_path")
+    return scanned.select("root", "kind", "n", "file_path", "line_no", "line")
 
 
 def newest_complete(scanned: DataFrame, kinds: list[str]) -> DataFrame:

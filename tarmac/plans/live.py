@@ -255,7 +255,7 @@ def run_snapshot_stream(spark: SparkSession, tables_dir: str, counter: str,
 
 
 def _last_snapshot(spark: SparkSession, export_root: str, counter: str) -> DataFrame:
-    scanned = exports.export_folder_scan(read_export_files(spark, export_root))
+    scanned = exports.export_folder_scan(read_export_files(spark, export_root, False))
     keys, _, _, _ = jobs.COUNTERS[counter]
     return exports.snapshot_rows(scanned).where(F.col("kind") == counter).select(
         *keys, "delayavg")
@@ -289,7 +289,7 @@ def snapshot_path_end_to_end(spark: SparkSession, tables_dir: str,
     table -> per origin the 10 carriers with the lowest mean delay."""
     run = _run(spark, "snapshot-path", run_dir)
     root = run_snapshot_stream(spark, tables_dir, "origin_carrier", f"{run}/stream")
-    scanned = exports.export_folder_scan(read_export_files(spark, root))
+    scanned = exports.export_folder_scan(read_export_files(spark, root, False))
     exports.snapshot_rows(scanned).write.mode("overwrite").parquet(f"{run}/snapshot_table")
     loaded = spark.read.parquet(f"{run}/snapshot_table")
     ranked = exports.snapshot_top_k(loaded.where(F.col("kind") == "origin_carrier"))

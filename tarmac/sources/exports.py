@@ -27,8 +27,14 @@ def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
     return [(s.getPath().toString(), s.getModificationTime()) for s in statuses]
 
 
-def read_export_files(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of every file in the numbered folders directly under ``root``."""
+def read_export_files(spark: SparkSession, root: str, line_numbers: bool = True
+                      ) -> DataFrame:
+    """Lines of every file in the numbered folders directly under ``root``.
+
+    Line numbers cost a sort of each file's lines; loaders that never
+    break ties by line (snapshots) pass ``line_numbers=False`` and get
+    nulls instead.
+    """
     markers = [(path, None, None,
                 datetime.fromtimestamp(millis / 1000, tz=timezone.utc).replace(tzinfo=None))
                for path, millis in list_files(spark, f"{root.rstrip('/')}/*/_SUCCESS")]
@@ -37,6 +43,12 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
         lines = spark.read.text(f"{root.rstrip('/')}/*/")
     except AnalysisException:
         return marker_rows
+    if not line_numbers:
+        data_rows = lines.select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"),
+            F.col("_metadata.file_modification_time").alias("modified_at"))
+        return data_rows.unionByName(marker_rows)
     # Line numbers: order each file's lines by the start of the split they
     # were read from, then by their position within it.  No file is ever
     # held in memory whole.
