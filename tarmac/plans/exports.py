@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators import exports, trips
-from tarmac.plans.trips import _options_sql, parsed_requests
+from tarmac.plans.trips import parsed_requests, trip_options_sql
 from tarmac.session import new_run_dir
 from tarmac.sources.tables import read_table
 
@@ -126,15 +126,13 @@ legs AS (SELECT id, flightno, origin, dest, carrier, flight_date, dep_time, arri
 
 _STORED_ORDER = "arrival_delay, dep_time, carrier, flightno, id"
 
-TRIP_OPTIONS_FROM_LEGS_SQL = _options_sql(_STORED_LEGS_CTE, "arrival_delay", "",
-                                          _STORED_ORDER, False) + """
+TRIP_OPTIONS_FROM_LEGS_SQL = trip_options_sql(_STORED_LEGS_CTE, _STORED_ORDER, False) + """
 SELECT request_id, leg, position, id, flightno, origin, dest, carrier, flight_date,
        dep_time, arrival_delay
 FROM options
 """
 
-BEST_ITINERARY_FROM_LEGS_SQL = _options_sql(_STORED_LEGS_CTE, "arrival_delay", "",
-                                            _STORED_ORDER, True) + """
+BEST_ITINERARY_FROM_LEGS_SQL = trip_options_sql(_STORED_LEGS_CTE, _STORED_ORDER, True) + """
 SELECT r.request_id, a.id AS leg1_id, b.id AS leg2_id,
        a.arrival_delay + b.arrival_delay AS total_delay
 FROM req r

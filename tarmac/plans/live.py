@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import counters, exports, trips
+from tarmac.operators import counters, decode, exports, trips
 from tarmac.plans import delays as delay_plans
 from tarmac.plans import trips as trip_plans
 from tarmac.plans.feed import FLIGHTS_CTE_SQL
@@ -93,8 +93,7 @@ def ingest_flights_stream(spark: SparkSession, tables_dir: str,
     query = jobs.start_ingest(feed_stream(spark, tables_dir), f"{run}/flights",
                               f"{run}/rejects", f"{run}/checkpoint")
     jobs.run_to_end(query)
-    from tarmac.operators.decode import FLIGHT_COLUMNS
-    return spark.read.parquet(f"{run}/flights").select(*FLIGHT_COLUMNS)
+    return spark.read.parquet(f"{run}/flights").select(*decode.FLIGHT_COLUMNS)
 
 # ----------------------------------------------------------- live rankings
 

@@ -53,8 +53,9 @@ WHERE EXISTS (SELECT 1 FROM req r WHERE
 """
 
 
-def _options_sql(legs_cte: str, delay: str, leg_cols: str, order: str,
-                 exclude_zero: bool) -> str:
+def trip_options_sql(legs_cte: str, order: str, exclude_zero: bool) -> str:
+    """SQL defining ``options``: per well-formed request, its first and second
+    legs (from the ``legs`` CTE) with their position in ``order``."""
     zero = " AND l.dep_time <> 0" if exclude_zero else ""
     return f"""
 WITH {legs_cte},
@@ -83,13 +84,13 @@ legs AS (SELECT flightno, origin, dest, carrier, flight_date, dep_time, arr_dela
 
 _FLIGHT_ORDER = "arr_delay, dep_time, carrier, flightno"
 
-TRIP_OPTIONS_SQL = _options_sql(_FLIGHT_LEGS_CTE, "arr_delay", "", _FLIGHT_ORDER, False) + """
+TRIP_OPTIONS_SQL = trip_options_sql(_FLIGHT_LEGS_CTE, _FLIGHT_ORDER, False) + """
 SELECT request_id, leg, position, flightno, origin, dest, carrier, flight_date,
        dep_time, arr_delay
 FROM options
 """
 
-BEST_ITINERARY_SQL = _options_sql(_FLIGHT_LEGS_CTE, "arr_delay", "", _FLIGHT_ORDER, True) + """
+BEST_ITINERARY_SQL = trip_options_sql(_FLIGHT_LEGS_CTE, _FLIGHT_ORDER, True) + """
 SELECT r.request_id, r.x, r.y, r.z, r.trip_date,
        a.flightno AS leg1_flightno, a.carrier AS leg1_carrier,
        a.dep_time AS leg1_dep_time, a.arr_delay AS leg1_arr_delay,

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import DEFAULT_WEEKDAY_LABELS, weekday_label
 from tarmac.operators import decode, trips
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.totals import mean
 from tarmac.plans.delays import rank_top_airports, rank_top_carriers, rank_weekdays
 from tarmac.streaming.sinks import csv_line, export_csv_folder, write_batch_partition
@@ -139,19 +140,24 @@ def _live_rank(job: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def start_live_ranking(feed_stream: DataFrame, job: str, history_dir: str,
-                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                       checkpoint: str, trigger: dict | None = None,
+                       echo: bool = False) -> StreamingQuery:
     """Keep running totals for ``job`` (airports, carriers or weekdays) and
     publish the whole current ranking after every batch.
 
     The running totals are streaming state bounded by the number of keys;
     each published ranking is the partition ``batch_id=N`` of
-    ``history_dir``.
+    ``history_dir``.  With ``echo`` the ranking is also printed on the
+    driver's console after every batch (it has at most a few rows).
     """
     totals = _live_totals(stream_flights(feed_stream), job)
     rank = _live_rank(job)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(rank(batch), history_dir, batch_id, files=1)
+        ranking = rank(batch)
+        write_batch_partition(ranking, history_dir, batch_id, files=1)
+        if echo:
+            ranking.orderBy("rank").show(truncate=False)
 
     return _start(totals, checkpoint, "complete", publish, trigger)
 
@@ -268,7 +274,6 @@ def freeze_request_keys(parsed_requests: DataFrame, path: str) -> DataFrame:
 
 
 def _candidate_stream(feed_stream: DataFrame, keys: DataFrame) -> DataFrame:
-    from tarmac.operators.joins import broadcast_if_small
     decoded = decode.decode_flights(feed_stream).withColumn(
         "_half", trips.half_day(F.col("dep_time")))
     matched = decoded.join(broadcast_if_small(keys), ["origin", "dest", "_half"],
