@@ -39,13 +39,17 @@ def build_session(app_name: str = "tarmac", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``).
 
     Raises when it is unset: jobs never fall back to a local temporary folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        # Set at runtime with SparkContext.setCheckpointDir.
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
