@@ -1,2 +1,6 @@
-"""DataFrame-to-DataFrame operators.  Each works unchanged on a batch or a
-streaming DataFrame unless its docstring says otherwise."""
+"""DataFrame-to-DataFrame operators.
+
+Decoding, de-duplication and the totals work on batch and streaming
+DataFrames alike; rankings, joins with windows and the loaders are batch
+operators (streaming jobs apply them per micro-batch inside ``foreachBatch``).
+"""
