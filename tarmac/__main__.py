@@ -4,7 +4,7 @@
     python -m tarmac run top_airports --tables /data/tables [--out /data/out]
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet.  The session is built with the library's recommended settings
+as Parquet to a folder that must not exist yet.  The session is built with the library's recommended settings
 and whatever ``spark-submit`` passes in.
 """
 
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     result = JOBS[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
 

@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
+from tarmac import versioned
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.ranking import lowest_first, top_k_per_key
 
@@ -72,45 +71,29 @@ def counter_ranking(merged: DataFrame, counter: str, k: int = 10) -> DataFrame:
 
 # ----------------------------------------------------------------- compaction
 #
-# State lives under one folder:
-#   totals/version=N   compact totals per counter key (plus contributing rows)
-#   ledger/version=N   one row per folded batch: its write time and fingerprint
-#   progress/version=N last folded batch per stream
-#   versions           one row per committed version; a version exists only
-#                      once its row is appended, so a crashed run is ignored.
+# The state is a versioned table (see :mod:`tarmac.versioned`) with three
+# parts per version:
+#   totals    compact totals per counter key (plus contributing rows)
+#   ledger    one row per folded batch: its write time and fingerprint
+#   progress  the last folded batch per stream
 
 TOTALS_COLUMNS = [*COUNTER_KEY, "delay_sum", "total", "n_rows"]
 LEDGER_COLUMNS = [*BATCH, "written_at", "n_rows", "sum_delay", "sum_total"]
 
 
-def _read_or_none(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def current_version(spark, state_dir: str) -> int | None:
-    versions = _read_or_none(spark, f"{state_dir}/versions")
-    if versions is None:
-        return None
-    return versions.agg(F.max("version")).first()[0]
+    latest = versioned.current(spark, state_dir)
+    return None if latest is None else latest[0]
 
 
 def compacted_totals(spark, state_dir: str) -> DataFrame | None:
     """The compact totals of the latest committed version (None if none)."""
-    version = current_version(spark, state_dir)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{state_dir}/totals/version={version}")
+    return versioned.read(spark, state_dir, "totals")
 
 
 def folding_progress(spark, state_dir: str) -> DataFrame | None:
     """Per stream, the last batch folded into the compact totals."""
-    version = current_version(spark, state_dir)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{state_dir}/progress/version={version}")
+    return versioned.read(spark, state_dir, "progress")
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -155,7 +138,7 @@ def compact_counters(deltas: DataFrame, state_dir: str) -> int | None:
             changed = summary
             rebuild = True
         else:
-            ledger = spark.read.parquet(f"{state_dir}/ledger/version={previous}")
+            ledger = versioned.read(spark, state_dir, "ledger")
             changed = summary.join(ledger, LEDGER_COLUMNS, "left_anti")
             in_place = changed.join(ledger.select(*BATCH, "written_at"),
                                     [*BATCH, "written_at"], "left_semi")
@@ -167,7 +150,7 @@ def compact_counters(deltas: DataFrame, state_dir: str) -> int | None:
         if rebuild:
             totals = _sum_totals(_contributions(valid, 1))
         else:
-            base = spark.read.parquet(f"{state_dir}/totals/version={previous}")
+            base = versioned.read(spark, state_dir, "totals")
             changed_batches = broadcast_if_small(changed.select(*BATCH))
             added = valid.join(changed_batches, BATCH, "left_semi")
             replaced = broadcast_if_small(
@@ -179,16 +162,10 @@ def compact_counters(deltas: DataFrame, state_dir: str) -> int | None:
                                  .unionByName(_contributions(added, 1))
                                  .unionByName(_contributions(removed, -1)))
 
-        version = 0 if previous is None else previous + 1
-        totals.write.mode("overwrite").parquet(f"{state_dir}/totals/version={version}")
-        summary.write.mode("overwrite").parquet(f"{state_dir}/ledger/version={version}")
         progress = summary.groupBy("stream_name").agg(
             F.max("batch_id").alias("last_batch_id"),
             F.max("written_at").alias("last_written_at"))
-        progress.write.mode("overwrite").parquet(f"{state_dir}/progress/version={version}")
-        marker = spark.range(1).select(F.lit(version).cast("long").alias("version"),
-                                       F.current_timestamp().alias("committed_at"))
-        marker.write.mode("append").parquet(f"{state_dir}/versions")
-        return version
+        return versioned.commit(spark, state_dir, {
+            "totals": totals, "ledger": summary, "progress": progress})
     finally:
         summary.unpersist()

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac import schemas
+from tarmac import schemas, versioned
 from tarmac.operators import exports, trips
 from tarmac.plans.trips import parsed_requests, trip_options_sql
 from tarmac.session import new_run_dir
@@ -155,16 +155,25 @@ def export_folder_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_folder_scan(export_files(spark, tables_dir))
 
 
-def load_snapshot_table(scanned: DataFrame, table_dir: str) -> None:
-    """Replace the snapshot table at ``table_dir`` with the newest complete
-    snapshot of every (root, kind)."""
-    exports.snapshot_rows(scanned).write.mode("overwrite").parquet(table_dir)
+def load_snapshot_table(scanned: DataFrame, table_dir: str) -> int:
+    """Replace the snapshot table at ``table_dir`` (a versioned table) with
+    the newest complete snapshot of every (root, kind); returns the new
+    version.  Read it with :func:`read_loaded_table`."""
+    return versioned.commit(scanned.sparkSession, table_dir,
+                            {"table": exports.snapshot_rows(scanned)})
 
 
-def load_leg_table(scanned: DataFrame, table_dir: str) -> None:
-    """Replace the leg table at ``table_dir`` with every complete leg folder,
-    newest version of each id."""
-    exports.leg_table(scanned).write.mode("overwrite").parquet(table_dir)
+def load_leg_table(scanned: DataFrame, table_dir: str) -> int:
+    """Replace the leg table at ``table_dir`` (a versioned table) with every
+    complete leg folder, newest version of each id; a rerun loads the same
+    legs again into a new version, never twice into one."""
+    return versioned.commit(scanned.sparkSession, table_dir,
+                            {"table": exports.leg_table(scanned)})
+
+
+def read_loaded_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current content of a table written by the loaders."""
+    return versioned.read(spark, table_dir, "table")
 
 
 def snapshot_table_load(spark: SparkSession, tables_dir: str,
@@ -173,7 +182,7 @@ def snapshot_table_load(spark: SparkSession, tables_dir: str,
     table and return its content."""
     table_dir = table_dir or new_run_dir(spark, "snapshot-table")
     load_snapshot_table(export_folder_scan(spark, tables_dir), table_dir)
-    return spark.read.schema(schemas.SNAPSHOT_ROWS).parquet(table_dir)
+    return read_loaded_table(spark, table_dir).select(*SNAPSHOT_COLUMNS)
 
 
 def leg_table_load(spark: SparkSession, tables_dir: str,
@@ -181,7 +190,7 @@ def leg_table_load(spark: SparkSession, tables_dir: str,
     """Load exported candidate legs into the leg table and return it."""
     table_dir = table_dir or new_run_dir(spark, "leg-table")
     load_leg_table(export_folder_scan(spark, tables_dir), table_dir)
-    return spark.read.parquet(table_dir).select(*exports.LEG_TABLE_COLUMNS)
+    return read_loaded_table(spark, table_dir).select(*exports.LEG_TABLE_COLUMNS)
 
 
 def snapshot_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,14 +100,15 @@ def write_ingest(feed: DataFrame, output_dir: str) -> tuple[str, str]:
     """Decode ``feed`` into ``<output_dir>/flights`` and quarantine bad
     messages into ``<output_dir>/rejects``.
 
-    The two writes scan the feed separately but only the flight write
+    Both folders must not exist yet.  The two writes scan the feed
+    separately but only the flight write
     shuffles the bulk of it (to drop copies of a message); the reject write
     shuffles just the rejected rows.  Both tables carry declared schemas.
     """
     flights_path = f"{output_dir}/flights"
     rejects_path = f"{output_dir}/rejects"
-    decode.flights(feed).write.mode("overwrite").parquet(flights_path)
-    decode.rejected_lines(feed).write.mode("overwrite").parquet(rejects_path)
+    decode.flights(feed).write.parquet(flights_path)
+    decode.rejected_lines(feed).write.parquet(rejects_path)
     return flights_path, rejects_path
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import counters, decode, exports, trips
 from tarmac.plans import delays as delay_plans
+from tarmac.plans import exports as export_plans
 from tarmac.plans import trips as trip_plans
 from tarmac.plans.feed import FLIGHTS_CTE_SQL
 from tarmac.plans.trips import parsed_requests
@@ -289,8 +290,8 @@ def snapshot_path_end_to_end(spark: SparkSession, tables_dir: str,
     run = _run(spark, "snapshot-path", run_dir)
     root = run_snapshot_stream(spark, tables_dir, "origin_carrier", f"{run}/stream")
     scanned = exports.export_folder_scan(read_export_files(spark, root, False))
-    exports.snapshot_rows(scanned).write.mode("overwrite").parquet(f"{run}/snapshot_table")
-    loaded = spark.read.parquet(f"{run}/snapshot_table")
+    export_plans.load_snapshot_table(scanned, f"{run}/snapshot_table")
+    loaded = export_plans.read_loaded_table(spark, f"{run}/snapshot_table")
     ranked = exports.snapshot_top_k(loaded.where(F.col("kind") == "origin_carrier"))
     return ranked.select("origin", "carrier", "delayavg", "rank")
 

@@ -266,10 +266,9 @@ LEG_FIELDS = ["flightno", "origin", "dest", "carrier", "flight_date", "dep_time"
 
 
 def freeze_request_keys(parsed_requests: DataFrame, path: str) -> DataFrame:
-    """Write the request keys once and read them back, so a stream sees the
-    requests as they were at start."""
-    trips.request_leg_keys(parsed_requests, with_dates=False).write.mode(
-        "overwrite").parquet(path)
+    """Write the request keys once to ``path`` (which must not exist yet) and
+    read them back, so a stream sees the requests as they were at start."""
+    trips.request_leg_keys(parsed_requests, with_dates=False).write.parquet(path)
     return parsed_requests.sparkSession.read.parquet(path)
 
 
