@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import digits_or_zero, iso_date_strict
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.ranking import top_k_per_key
+from tarmac.session import cut_lineage
 
 SUCCESS_MARKER = "_SUCCESS"
 FOLDER = ["root", "kind", "n"]
@@ -56,31 +57,48 @@ def folder_parts(files: DataFrame) -> DataFrame:
     )
 
 
-def export_folder_scan(files: DataFrame) -> DataFrame:
-    """Non-null lines of data files in complete numbered folders:
-    ``root, kind, n, file_path, line_no, line``.
+def complete_files(files: DataFrame) -> DataFrame:
+    """One row per data file in a complete numbered folder:
+    ``file_path, root, kind, n``.
 
-    Paths are parsed once per file, not once per line: the distinct file
-    paths (combined map-side, one row per file) give each file's folder,
-    the markers mark complete folders, and the files to keep are joined
-    back to their lines -- broadcast when few enough, so the lines of a
-    large folder never gather in one task.
+    Paths are parsed once per file, not once per line (the distinct paths
+    are combined map-side).  The result has one small row per file and is
+    checkpointed, so the size check and the joins that use it do not parse
+    the listing again.
     """
     paths = folder_parts(files.select("file_path").distinct()).where(F.col("n").isNotNull())
     complete = paths.where(F.col("file_name") == SUCCESS_MARKER).select("folder").distinct()
     kept = (paths.where(F.col("file_name") != SUCCESS_MARKER)
             .join(complete, "folder", "left_semi")
             .select("file_path", "root", "kind", "n"))
+    return cut_lineage(kept)
+
+
+def _lines_of(files: DataFrame, kept: DataFrame) -> DataFrame:
+    """Non-null lines of the ``kept`` files, tagged with root, kind and n.
+
+    The file list is broadcast when few enough, so the lines of a large
+    folder never gather in one task.
+    """
     lines = files.where(F.col("line").isNotNull()).select("file_path", "line_no", "line")
     scanned = lines.join(broadcast_if_small(kept), "file_path")
     return scanned.select("root", "kind", "n", "file_path", "line_no", "line")
 
 
-def newest_complete(scanned: DataFrame, kinds: list[str]) -> DataFrame:
-    """Lines of the complete folder with the greatest ``n`` per (root, kind)."""
-    of_kinds = scanned.where(F.col("kind").isin(kinds))
-    newest = of_kinds.groupBy("root", "kind").agg(F.max("n").alias("n"))
-    return of_kinds.join(broadcast_if_small(newest), FOLDER, "left_semi")
+def export_folder_scan(files: DataFrame) -> DataFrame:
+    """Non-null lines of data files in complete numbered folders:
+    ``root, kind, n, file_path, line_no, line``."""
+    return _lines_of(files, complete_files(files))
+
+
+def newest_snapshot_lines(files: DataFrame) -> DataFrame:
+    """Lines of the complete folder with the greatest ``n`` per (root, kind)
+    of every snapshot kind.  The newest folder is chosen among complete
+    folders, so an empty newest snapshot means an empty table, not a
+    fallback to an older one."""
+    kept = complete_files(files).where(F.col("kind").isin(list(SNAPSHOT_LAYOUTS)))
+    newest = kept.groupBy("root", "kind").agg(F.max("n").alias("n"))
+    return _lines_of(files, kept.join(newest, FOLDER, "left_semi"))
 
 
 def _finite_double(text: Column) -> Column:
@@ -107,9 +125,10 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("delayavg").isNotNull())
 
 
-def snapshot_rows(scanned: DataFrame) -> DataFrame:
-    """The newest complete snapshot of each (root, kind), parsed."""
-    return parse_snapshot_lines(newest_complete(scanned, list(SNAPSHOT_LAYOUTS)))
+def snapshot_rows(files: DataFrame) -> DataFrame:
+    """The newest complete snapshot of each (root, kind) in a table of
+    export file lines, parsed."""
+    return parse_snapshot_lines(newest_snapshot_lines(files))
 
 
 def snapshot_item(kind: Column) -> Column:

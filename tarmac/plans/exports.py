@@ -35,14 +35,32 @@ FROM f WHERE f.folder IN (SELECT folder FROM complete)
   AND f.file_name <> '_SUCCESS' AND f.line IS NOT NULL
 """
 
-_SNAPSHOT_CTE_SQL = r"""
+_FOLDERS_CTE_SQL = r"""
+folder_files AS (
+  SELECT DISTINCT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,
+         regexp_extract(file_path, '([^/]*)$', 1) AS file_name
+  FROM export_files
+),
+folders AS (
+  SELECT folder, regexp_extract(folder, '^(.*)/[^/]*$', 1) AS root,
+         regexp_extract(regexp_extract(folder, '([^/]*)$', 1), '^(.+)\.[0-9]+$', 1) AS kind,
+         TRY_CAST(regexp_extract(regexp_extract(folder, '([^/]*)$', 1), '\.([0-9]+)$', 1)
+                  AS BIGINT) AS n
+  FROM folder_files
+  WHERE file_name = '_SUCCESS'
+    AND regexp_full_match(regexp_extract(folder, '([^/]*)$', 1), '.+\.[0-9]+')
+)"""
+
+_SNAPSHOT_CTE_SQL = _FOLDERS_CTE_SQL + r""",
 scan AS (""" + EXPORT_FOLDER_SCAN_SQL + r"""),
-snap AS (
-  SELECT * FROM scan WHERE kind IN ('origin_carrier', 'origin_dest', 'route_carrier')
+newest_folders AS (
+  SELECT root, kind, max(n) AS n FROM folders
+  WHERE kind IN ('origin_carrier', 'origin_dest', 'route_carrier')
+  GROUP BY root, kind
 ),
 newest AS (
-  SELECT * FROM snap s WHERE n = (SELECT max(n) FROM snap t
-                                  WHERE t.root = s.root AND t.kind = s.kind)
+  SELECT s.* FROM scan s JOIN newest_folders f
+    ON s.root = f.root AND s.kind = f.kind AND s.n = f.n
 ),
 fields AS (SELECT root, kind, string_split(line, ',') AS f FROM newest),
 rows AS (
@@ -155,12 +173,13 @@ def export_folder_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_folder_scan(export_files(spark, tables_dir))
 
 
-def load_snapshot_table(scanned: DataFrame, table_dir: str) -> int:
+def load_snapshot_table(files: DataFrame, table_dir: str) -> int:
     """Replace the snapshot table at ``table_dir`` (a versioned table) with
-    the newest complete snapshot of every (root, kind); returns the new
-    version.  Read it with :func:`read_loaded_table`."""
-    return versioned.commit(scanned.sparkSession, table_dir,
-                            {"table": exports.snapshot_rows(scanned)})
+    the newest complete snapshot of every (root, kind) found in the export
+    file lines ``files``; returns the new version.  Read it with
+    :func:`read_loaded_table`."""
+    return versioned.commit(files.sparkSession, table_dir,
+                            {"table": exports.snapshot_rows(files)})
 
 
 def load_leg_table(scanned: DataFrame, table_dir: str) -> int:
@@ -181,7 +200,7 @@ def snapshot_table_load(spark: SparkSession, tables_dir: str,
     """Load the newest complete snapshot of each kind into the snapshot
     table and return its content."""
     table_dir = table_dir or new_run_dir(spark, "snapshot-table")
-    load_snapshot_table(export_folder_scan(spark, tables_dir), table_dir)
+    load_snapshot_table(export_files(spark, tables_dir), table_dir)
     return read_loaded_table(spark, table_dir).select(*SNAPSHOT_COLUMNS)
 
 
@@ -196,7 +215,7 @@ def leg_table_load(spark: SparkSession, tables_dir: str,
 def snapshot_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin (or route), the 10 lowest-delay items of each loaded
     snapshot."""
-    snapshots = exports.snapshot_rows(export_folder_scan(spark, tables_dir))
+    snapshots = exports.snapshot_rows(export_files(spark, tables_dir))
     return exports.snapshot_top_k(snapshots)
 
 

@@ -255,9 +255,9 @@ def run_snapshot_stream(spark: SparkSession, tables_dir: str, counter: str,
 
 
 def _last_snapshot(spark: SparkSession, export_root: str, counter: str) -> DataFrame:
-    scanned = exports.export_folder_scan(read_export_files(spark, export_root, False))
+    files = read_export_files(spark, export_root, False)
     keys, _, _, _ = jobs.COUNTERS[counter]
-    return exports.snapshot_rows(scanned).where(F.col("kind") == counter).select(
+    return exports.snapshot_rows(files).where(F.col("kind") == counter).select(
         *keys, "delayavg")
 
 
@@ -289,8 +289,8 @@ def snapshot_path_end_to_end(spark: SparkSession, tables_dir: str,
     table -> per origin the 10 carriers with the lowest mean delay."""
     run = _run(spark, "snapshot-path", run_dir)
     root = run_snapshot_stream(spark, tables_dir, "origin_carrier", f"{run}/stream")
-    scanned = exports.export_folder_scan(read_export_files(spark, root, False))
-    export_plans.load_snapshot_table(scanned, f"{run}/snapshot_table")
+    files = read_export_files(spark, root, False)
+    export_plans.load_snapshot_table(files, f"{run}/snapshot_table")
     loaded = export_plans.read_loaded_table(spark, f"{run}/snapshot_table")
     ranked = exports.snapshot_top_k(loaded.where(F.col("kind") == "origin_carrier"))
     return ranked.select("origin", "carrier", "delayavg", "rank")

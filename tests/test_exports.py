@@ -60,7 +60,7 @@ def test_folder_scan_keeps_complete_numbered_folders(spark):
 
 
 def test_snapshot_rows_take_newest_complete_folder(spark):
-    rows = exports.snapshot_rows(exports.export_folder_scan(_files(spark, ROWS)))
+    rows = exports.snapshot_rows(_files(spark, ROWS))
     got = sorted((r.kind, r.origin, r.dest, r.carrier, r.delayavg) for r in rows.collect())
     assert got == sorted([
         ("origin_carrier", "BOS", None, "DL", 2.5),
@@ -84,3 +84,11 @@ def test_leg_table_keeps_newest_version(spark):
            for r in legs.collect()}
     assert got == {"a1": (101, dt.date(2008, 4, 3), 556, 25),
                    "a2": (205, None, 2359, 0)}
+
+
+def test_empty_newest_snapshot_means_empty_table(spark):
+    rows = ROWS + [(f"{R}/origin_carrier.12/_SUCCESS", None, None),
+                   (f"{R}/origin_carrier.12/part-00000", None, None)]
+    snapshot = exports.snapshot_rows(_files(spark, rows))
+    assert snapshot.where(F.col("kind") == "origin_carrier").count() == 0
+    assert snapshot.where(F.col("kind") == "origin_dest").count() == 2

@@ -119,9 +119,9 @@ def test_snapshot_stream(spark, sample, scratch):
     tables, _ = sample
     run_in_stages(spark, sample, scratch, lambda s, c: jobs.start_snapshot_stream(
         s, "origin_dest", f"{scratch}/exports", c))
-    scanned = exports.export_folder_scan(read_export_files(spark, f"{scratch}/exports"))
-    assert scanned.select("n").distinct().count() > 2
-    got = exports.snapshot_rows(scanned).select("origin", "dest", "delayavg")
+    files = read_export_files(spark, f"{scratch}/exports")
+    assert exports.export_folder_scan(files).select("n").distinct().count() > 2
+    got = exports.snapshot_rows(files).select("origin", "dest", "delayavg")
     want = delays.origin_dest_totals(spark, tables).select(
         "origin", "dest", F.col("depdelayavg").alias("delayavg"))
     assert_same_rows(got.toPandas(), want.toPandas())
