@@ -77,12 +77,17 @@ def typed_fields(value: Column, parts: Column | None = None) -> list[Column]:
     def raw(position: int) -> Column:
         return field(value, position) if parts is None else F.get(parts, position)
 
+    def code(position: int) -> Column:
+        # Never null on a valid line; saying so keeps Catalyst from adding
+        # not-null filters that would decode the field once more per row.
+        return F.coalesce(strip_ascii(raw(position)), F.lit(""))
+
     return [
         iso_date_strict(raw(1)).alias("flight_date"),
         digits_or_zero(raw(2)).alias("flightno"),
-        strip_ascii(raw(3)).alias("origin"),
-        strip_ascii(raw(4)).alias("dest"),
-        strip_ascii(raw(6)).alias("carrier"),
+        code(3).alias("origin"),
+        code(4).alias("dest"),
+        code(6).alias("carrier"),
         digits_or_zero(raw(8)).alias("arr_delay"),
         digits_or_zero(raw(10)).alias("dep_time"),
         digits_or_zero(raw(11)).alias("dep_delay"),

@@ -32,8 +32,11 @@ LEG_COLUMNS = ("flightno", "origin", "dest", "carrier", "flight_date",
 
 
 def half_day(dep_time: Column, noon: int = NOON) -> Column:
-    """``am`` before noon, ``pm`` after it, null at exactly noon."""
-    return F.when(dep_time < noon, F.lit("am")).when(dep_time > noon, F.lit("pm"))
+    """``am`` before noon, ``pm`` after it, ``noon`` at exactly noon (which no
+    request key matches).  Never null, so joins on it need no not-null
+    filter."""
+    return (F.when(dep_time < noon, F.lit("am")).when(dep_time > noon, F.lit("pm"))
+            .otherwise(F.lit("noon")))
 
 
 def parse_trip_requests(requests: DataFrame) -> DataFrame:
@@ -145,7 +148,7 @@ def best_legs(legs: DataFrame, order: Sequence[str] = LEG_ORDER,
     to the shuffle instead of all its flights.
     """
     tagged = legs.withColumn("_half", half_day(F.col("dep_time")))
-    tagged = tagged.where(F.col("_half").isNotNull() & F.col("flight_date").isNotNull())
+    tagged = tagged.where((F.col("_half") != "noon") & F.col("flight_date").isNotNull())
     best = F.min(F.struct(*[F.col(c) for c in (*order, *extra)])).alias("best")
     return tagged.groupBy("origin", "dest", "flight_date", "_half").agg(best)
 
