@@ -15,6 +15,7 @@ BATCH_JOBS: dict[str, Job] = {
     "ingest_flights": feed.ingest_flights,
     "rejected_lines": feed.rejected_lines,
     "feed_values": feed.feed_values,
+    "feed_quality": feed.feed_quality,
     "explode_endpoints": feed.explode_endpoints,
     "airport_traffic": delays.airport_traffic,
     "top_airports": delays.top_airports,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schemas
-from tarmac.operators import decode, totals
+from tarmac.operators import decode, quality, totals
 from tarmac.session import new_run_dir
 from tarmac.sources.feed import read_feed
 from tarmac.sources.tables import table_path
@@ -85,6 +85,43 @@ SELECT feed_partition, msg_offset, 'dest' AS role, dest AS airport FROM flights
 """
 
 
+FEED_QUALITY_SQL = f"""
+WITH msgs AS (
+  SELECT feed_partition, msg_offset, received_at, value, count(*) AS n_rows
+  FROM flight_lines GROUP BY ALL
+),
+parts AS (
+  SELECT *, string_split(value, ',') AS f,
+         DATE '1970-01-01' + CAST(floor(epoch(received_at) / 86400) AS INTEGER) AS receipt_date
+  FROM msgs
+),
+classified AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'null'
+         WHEN coalesce({_code_sql('f[4]')}, '') = 'Origin'
+           OR coalesce({_code_sql('f[7]')}, '') = 'Carrier' THEN 'header'
+         WHEN len(f) < 14 THEN 'short'
+         ELSE 'flight' END AS kind
+  FROM parts
+)
+SELECT receipt_date,
+  count(*)::BIGINT AS messages,
+  sum(n_rows - 1)::BIGINT AS copies,
+  count(*) FILTER (WHERE kind = 'flight')::BIGINT AS flights,
+  count(*) FILTER (WHERE kind = 'header')::BIGINT AS headers,
+  count(*) FILTER (WHERE kind = 'short')::BIGINT AS short_lines,
+  count(*) FILTER (WHERE kind = 'null')::BIGINT AS null_lines,
+  count(*) FILTER (WHERE kind = 'flight' AND NOT (
+      regexp_full_match(f[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      AND TRY_CAST(f[2] AS DATE) IS NOT NULL))::BIGINT AS bad_flight_date,
+  count(*) FILTER (WHERE kind = 'flight'
+      AND {_number_sql('f[14]')} NOT BETWEEN 1 AND 7)::BIGINT AS bad_weekday,
+  count(*) FILTER (WHERE kind = 'flight' AND {_number_sql('f[11]')} = 0)::BIGINT
+      AS blank_departure
+FROM classified GROUP BY receipt_date
+"""
+
+
 def feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, table_path(tables_dir, "flight_lines"))
 
@@ -131,6 +168,12 @@ def feed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.feed_values(feed_table(spark, tables_dir))
 
 
+def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per receipt day: messages, copies, headers, short and null lines, and
+    flights with an unreadable date, day code or departure time."""
+    return quality.feed_quality(feed_table(spark, tables_dir))
+
+
 def explode_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two rows per flight, one per airport it touches."""
     return totals.airport_endpoints(flights_table(spark, tables_dir, ["origin", "dest"]))
