@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Labels for day codes 1..7 as the original reports print them (1 = SUN).
+# Default labels for day codes 1..7 (1 = SUN).
 DEFAULT_WEEKDAY_LABELS = ("SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT")
 
 # Labels for the feed's own coding, 1 = Monday ... 7 = Sunday.

@@ -211,8 +211,7 @@ def weekday_arrival_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekday_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekdays by mean arrival delay, labelled 1 = SUN as the original
-    reports do."""
+    """Weekdays by mean arrival delay, with the default labels (1 = SUN)."""
     return rank_weekdays(weekday_arrival_totals(spark, tables_dir))
 
 

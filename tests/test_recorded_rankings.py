@@ -1,6 +1,5 @@
-"""Rankings over counter totals that the original per-origin and per-route
-reports printed, fed in shuffled order: the same order and the same means
-to six decimals must come out."""
+"""Rankings over counter totals whose ranking and means (to six decimals)
+are known, fed in shuffled order: the same order and means must come out."""
 
 from __future__ import annotations
 
@@ -10,7 +9,7 @@ import random
 from tarmac import schemas
 from tarmac.operators import counters
 
-# (origin, carrier, departure-delay sum, flights, printed mean), in printed order.
+# (origin, carrier, departure-delay sum, flights, known mean), in ranked order.
 ORIGIN_CARRIER = [
     ("SRQ", "AA", 49473, 10146, 4.876109),
     ("SRQ", "UA", 29404, 5757, 5.107521),
@@ -24,7 +23,7 @@ ORIGIN_CARRIER = [
     ("SRQ", "NW", 78555, 10862, 7.232094),
 ]
 
-# (origin, dest, carrier, arrival-delay sum, flights, printed mean), in printed order.
+# (origin, dest, carrier, arrival-delay sum, flights, known mean), in ranked order.
 ROUTE_CARRIER = [
     ("LGA", "BOS", "TW", 0, 1, 0.000000),
     ("LGA", "BOS", "PA", 110979, 20489, 5.416516),
@@ -49,14 +48,14 @@ def _deltas(spark):
     return spark.createDataFrame(rows, schemas.COUNTER_DELTAS)
 
 
-def test_origin_ranking_matches_printed_report(spark):
+def test_origin_ranking_matches_known_ranking(spark):
     merged = counters.merge_totals(_deltas(spark))
     ranked = counters.counter_ranking(merged, "origin_carrier").orderBy("rank").collect()
     assert [r.carrier for r in ranked] == [c for _, c, _, _, _ in ORIGIN_CARRIER]
     assert [round(r.depdelayavg, 6) for r in ranked] == [m for *_, m in ORIGIN_CARRIER]
 
 
-def test_route_ranking_matches_printed_report(spark):
+def test_route_ranking_matches_known_ranking(spark):
     merged = counters.merge_totals(_deltas(spark))
     ranked = counters.counter_ranking(merged, "route_carrier").orderBy("rank").collect()
     assert [r.carrier for r in ranked] == [c for _, _, c, _, _, _ in ROUTE_CARRIER]
