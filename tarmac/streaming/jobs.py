@@ -255,7 +255,7 @@ def start_snapshot_stream(feed_stream: DataFrame, counter: str, export_root: str
     def export(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("delayavg", mean("delay_sum", "total"))
         lines = rows.select(csv_line(*[F.col(c) for c in layout]).alias("line"))
-        export_csv_folder(lines.coalesce(1), export_root, counter, batch_id)
+        export_csv_folder(lines, export_root, counter, batch_id, files=1)
 
     return _start(totals, checkpoint, "complete", export, trigger)
 

@@ -15,9 +15,12 @@ def write_batch_partition(df: DataFrame, table_dir: str, batch_id: int,
     copy.  Readers see the partition values as columns.  ``files`` caps the
     number of files for outputs whose size is bounded by the number of keys
     (rankings, counters), so one-second batches do not pile up small files.
+    The cap is a repartition, not a coalesce: a coalesce would pull the
+    upstream stage -- for a stateful stream, every state partition -- into
+    that many tasks.
     """
     if files is not None:
-        df = df.coalesce(files)
+        df = df.repartition(files)
     for name, value in partition_values.items():
         df = df.withColumn(name, F.lit(value))
     df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -34,7 +37,8 @@ def csv_line(*columns: Column) -> Column:
     return F.concat_ws(",", *[F.coalesce(c.cast("string"), F.lit("")) for c in columns])
 
 
-def export_csv_folder(lines: DataFrame, root: str, name: str, batch_id: int) -> str:
+def export_csv_folder(lines: DataFrame, root: str, name: str, batch_id: int,
+                      files: int | None = None) -> str:
     """Write a ``line`` column as text part files in ``<root>/<name>.<batch>``.
 
     The folder is replaced as a whole when the batch is written again, and
@@ -42,5 +46,7 @@ def export_csv_folder(lines: DataFrame, root: str, name: str, batch_id: int) ->
     part file is in place, which is what loaders wait for.
     """
     folder = f"{root.rstrip('/')}/{name}.{batch_id}"
+    if files is not None:
+        lines = lines.repartition(files)
     lines.select("line").write.mode("overwrite").text(folder)
     return folder
