@@ -45,9 +45,9 @@ def field(value: Column, position: int) -> Column:
 def message_kind(value: Column) -> Column:
     """``null``, ``header``, ``short`` or ``flight`` for a raw line.
 
-    Counting commas and the precise header test avoid splitting the line:
-    the header test runs only on the rare lines that contain ``Origin`` or
-    ``Carrier`` at all, so the common case costs two substring searches.
+    Neither test splits the line: the field count compares the line with
+    its cut before the 13th comma, and the precise header test runs only on
+    the rare lines that contain ``Origin`` or ``Carrier`` at all.
     """
     def has_fields(n: int) -> Column:
         # n fields need n - 1 commas: cutting before the (n-1)-th comma
