@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import DEFAULT_WEEKDAY_LABELS, weekday_label
@@ -75,3 +75,22 @@ def origin_dest_totals(flights: DataFrame) -> DataFrame:
 def route_carrier_totals(flights: DataFrame) -> DataFrame:
     return delay_totals(flights, ["origin", "dest", "carrier"], "arr_delay",
                         "arrdelay", "arrdelayavg")
+
+
+def route_carrier_share(flights: DataFrame) -> DataFrame:
+    """Each carrier's share of a directed route: ``origin, dest, carrier,
+    flights, arrdelay, flight_share, delay_share``.
+
+    Shares are of the route's flights and of its summed arrival delay (null
+    when the route's delay sums to 0).  The route totals are a window over
+    the per-carrier totals, whose partitions hold one row per carrier.
+    """
+    per_carrier = flights.groupBy("origin", "dest", "carrier").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum("arr_delay").cast("long").alias("arrdelay"))
+    route = Window.partitionBy("origin", "dest")
+    return per_carrier.select(
+        "origin", "dest", "carrier", "flights", "arrdelay",
+        (F.col("flights") / F.sum("flights").over(route)).alias("flight_share"),
+        F.try_divide(F.col("arrdelay").cast("double"),
+                     F.sum("arrdelay").over(route).cast("double")).alias("delay_share"))

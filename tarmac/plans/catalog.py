@@ -27,6 +27,7 @@ BATCH_JOBS: dict[str, Job] = {
     "origin_carrier_totals": delays.origin_carrier_totals,
     "origin_dest_totals": delays.origin_dest_totals,
     "route_carrier_totals": delays.route_carrier_totals,
+    "route_carrier_share": delays.route_carrier_share,
     "top_carriers_by_origin": delays.top_carriers_by_origin,
     "top_destinations_by_origin": delays.top_destinations_by_origin,
     "top_carriers_by_route": delays.top_carriers_by_route,

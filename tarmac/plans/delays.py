@@ -141,6 +141,21 @@ LEFT JOIN airport_names a ON a.code = t.origin
 LEFT JOIN carrier_names c ON c.code = t.carrier
 """
 
+ROUTE_CARRIER_SHARE_SQL = f"""
+WITH {FLIGHTS_CTE_SQL},
+per_carrier AS (
+  SELECT origin, dest, carrier, count(*)::BIGINT AS flights,
+         sum(arr_delay)::BIGINT AS arrdelay
+  FROM flights GROUP BY origin, dest, carrier
+)
+SELECT origin, dest, carrier, flights, arrdelay,
+       flights::DOUBLE / sum(flights) OVER (PARTITION BY origin, dest) AS flight_share,
+       CASE WHEN sum(arrdelay) OVER (PARTITION BY origin, dest) <> 0
+            THEN arrdelay::DOUBLE / sum(arrdelay) OVER (PARTITION BY origin, dest)
+       END AS delay_share
+FROM per_carrier
+"""
+
 # ------------------------------------------------------------------ rankings
 
 
@@ -252,6 +267,13 @@ def top_carriers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_carriers_by_route(route_carrier_totals(spark, tables_dir))
 
 
+def route_carrier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's share of the flights and of the arrival delay on every
+    directed route."""
+    return totals.route_carrier_share(
+        flights_table(spark, tables_dir, ["origin", "dest", "carrier", "arr_delay"]))
+
+
 def _names(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return read_table(spark, tables_dir, table, schemas.NAMES)
 
