@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac import schemas
 from tarmac.operators import decode, quality, totals
 from tarmac.session import new_run_dir
 from tarmac.sources.feed import read_feed
@@ -133,29 +133,43 @@ def flights_table(spark: SparkSession, tables_dir: str,
     return decode.flights(feed_table(spark, tables_dir), columns)
 
 
-def write_ingest(feed: DataFrame, output_dir: str) -> tuple[str, str]:
+def write_ingest(feed: DataFrame, output_dir: str,
+                 by_month: bool = False) -> tuple[str, str]:
     """Decode ``feed`` into ``<output_dir>/flights`` and quarantine bad
     messages into ``<output_dir>/rejects``.
 
     Both folders must not exist yet.  The two writes scan the feed
-    separately but only the flight write
-    shuffles the bulk of it (to drop copies of a message); the reject write
-    shuffles just the rejected rows.  Both tables carry declared schemas.
+    separately but only the flight write shuffles the bulk of it (to drop
+    copies of a message); the reject write shuffles just the rejected rows.
+
+    With ``by_month`` the flight table is laid out for date filters: after
+    copies are dropped (hash shuffle with a map-side step, so a heavily
+    copied message never lands in one task) the rows are range-partitioned
+    by ``(flight_date, message)``, sorted by date and origin, and split into
+    ``flight_month`` (``yyyy-MM``) folders, so each task writes one or two
+    months and readers prune by month and by row-group statistics.
     """
     flights_path = f"{output_dir}/flights"
     rejects_path = f"{output_dir}/rejects"
-    decode.flights(feed).write.parquet(flights_path)
+    if by_month:
+        laid_out = (decode.flights(feed)
+                    .repartitionByRange("flight_date", *decode.MESSAGE_KEY)
+                    .sortWithinPartitions("flight_date", "origin")
+                    .withColumn("flight_month", F.date_format("flight_date", "yyyy-MM")))
+        laid_out.write.partitionBy("flight_month").parquet(flights_path)
+    else:
+        decode.flights(feed).write.parquet(flights_path)
     decode.rejected_lines(feed).write.parquet(rejects_path)
     return flights_path, rejects_path
 
 
 def ingest_flights(spark: SparkSession, tables_dir: str,
-                   output_dir: str | None = None) -> DataFrame:
+                   output_dir: str | None = None, by_month: bool = False) -> DataFrame:
     """Decode the feed into the typed flight table and quarantine rejects;
     returns the written flight table."""
     output_dir = output_dir or new_run_dir(spark, "ingest")
-    flights_path, _ = write_ingest(feed_table(spark, tables_dir), output_dir)
-    return spark.read.schema(schemas.FLIGHTS).parquet(flights_path)
+    flights_path, _ = write_ingest(feed_table(spark, tables_dir), output_dir, by_month)
+    return spark.read.parquet(flights_path).select(*decode.FLIGHT_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

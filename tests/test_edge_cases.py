@@ -119,3 +119,16 @@ def test_best_itinerary_skips_blank_departures(spark, flights):
     assert len(best) == 1
     row = best[0]
     assert (row.leg1_flightno, row.leg2_flightno, row.total_delay) == (102, 205, 2)
+
+
+def test_ingest_by_month_keeps_the_same_rows(spark, scratch):
+    import os
+
+    from tarmac.plans import feed as feed_plans
+    from tests.compare import assert_same_rows
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    plain = feed_plans.ingest_flights(spark, tables, f"{scratch}/plain")
+    monthly = feed_plans.ingest_flights(spark, tables, f"{scratch}/monthly", by_month=True)
+    assert os.path.isdir(f"{scratch}/monthly/flights/flight_month=2008-04")
+    assert_same_rows(monthly.toPandas(), plain.toPandas())
