@@ -132,3 +132,14 @@ def test_ingest_by_month_keeps_the_same_rows(spark, scratch):
     monthly = feed_plans.ingest_flights(spark, tables, f"{scratch}/monthly", by_month=True)
     assert os.path.isdir(f"{scratch}/monthly/flights/flight_month=2008-04")
     assert_same_rows(monthly.toPandas(), plain.toPandas())
+
+
+def test_feed_quality_counts(spark, feed):
+    from tarmac.operators.quality import feed_quality
+
+    (row,) = feed_quality(feed).collect()
+    # 12 messages (one sent twice), 9 flights, 1 header, 1 short, 1 null;
+    # flight 204 has day code 9 and flight 103 a blank departure time.
+    assert (row.messages, row.copies, row.flights, row.headers, row.short_lines,
+            row.null_lines) == (12, 1, 9, 1, 1, 1)
+    assert (row.bad_flight_date, row.bad_weekday, row.blank_departure) == (0, 1, 1)
