@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,4 +29,15 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
 
 
-__all__ = ["WORD", "cut_lineage", "fold", "lower_ascii", "read"]
+def in_blocks(docs: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
+    """``docs`` with a column ``_block`` that deals the rows by id and text over
+    blocks of about ``block_bytes`` bytes of text, and the number of blocks.
+
+    A job that groups by ``_block`` several times shuffles the texts once.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(total / block_bytes))
+    return docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")), blocks
+
+
+__all__ = ["WORD", "cut_lineage", "fold", "in_blocks", "lower_ascii", "read"]

@@ -114,6 +114,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10,
                     "n_words", "matches"))
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """The rows of ``docs`` that hold no ``length`` words of a benchmark item."""
+    return find_passages(docs, benchmark, length).filter(F.size("matches") == 0).select(docs.columns)
+
+
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its words inside passages of ten benchmark words, and the
     items they come from."""

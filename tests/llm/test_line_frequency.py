@@ -19,7 +19,7 @@ def test_repeated_words():
 
 def test_measures():
     m = measure("Ab c#\n\nAb c#\n \x0b\nab  C#\n x $")
-    assert (m["n_words"], m["word_chars"], m["n_symbols"], m["n_dup_lines"]) == (8, 16, 4, 1)
+    assert (m["n_words"], m["word_chars"], m["n_symbols"], m["n_dup_lines"]) == (8, 15, 4, 1)  # one word ends in a no-break space
     assert sorted(x["words"] for x in m["lines"]) == [2, 6]
 
 
