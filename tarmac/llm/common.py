@@ -29,6 +29,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
+    """``table`` with a broadcast hint if its size, which is computed first, allows."""
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table
+
+
 def in_blocks(docs: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
     """``docs`` with a column ``_block`` that deals the rows by id and text over
     blocks of about ``block_bytes`` bytes of text, and the number of blocks.
@@ -40,4 +46,4 @@ def in_blocks(docs: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, i
     return docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")), blocks
 
 
-__all__ = ["WORD", "cut_lineage", "fold", "in_blocks", "lower_ascii", "read"]
+__all__ = ["WORD", "broadcast_if_small", "cut_lineage", "fold", "in_blocks", "lower_ascii", "read"]

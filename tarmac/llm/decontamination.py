@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tarmac.llm.common import cut_lineage, lower_ascii, read
+from tarmac.llm.common import broadcast_if_small, cut_lineage, lower_ascii, read
 
 # Letters and digits of ASCII, and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -47,7 +47,7 @@ def benchmark_windows(benchmark: DataFrame, length: int) -> DataFrame:
 def rarest_terms(docs: DataFrame, windows: DataFrame, n_terms: int) -> DataFrame:
     """The ``n_terms`` rarest terms of each window: phrase, items, term, offset.
     Terms that no document has end the search for their window here."""
-    wanted = windows.select(F.explode("phrase").alias("term")).distinct()
+    wanted = broadcast_if_small(windows.select(F.explode("phrase").alias("term")).distinct())
     counts = (docs.select(F.explode(terms_of(F.col("text"))).alias("term"))
               .join(wanted, "term").groupBy("term").agg(F.count("*").alias("n")))
     by_rarity = Window.partitionBy("phrase").orderBy("n", "offset")
@@ -63,7 +63,7 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Where the given terms stand in the documents: key, doc_id, term, at."""
     return (docs.select(text_key().alias("key"), "doc_id",
                         F.posexplode(terms_of(F.col("text"))).alias("at", "term"))
-            .join(terms.select("term").distinct(), "term"))
+            .join(broadcast_if_small(terms.select("term").distinct()), "term"))
 
 
 def near_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, n_terms: int = 3,
@@ -96,7 +96,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10,
     Null and empty texts have no words and no matches; null ids and repeated
     rows are kept as they are; an empty benchmark gives no matches.
     """
-    wanted = cut_lineage(rarest_terms(docs, benchmark_windows(benchmark, length), n_terms))
+    windows = cut_lineage(benchmark_windows(benchmark, length))
+    wanted = cut_lineage(rarest_terms(docs, windows, n_terms))
     # Which of a window's terms agree on a start, as bits: repeated rows add nothing.
     terms = F.bit_or(F.expr("shiftleft(1, rank)"))
     needed = wanted.groupBy("phrase").agg(terms.alias("needed"))
@@ -105,9 +106,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10,
               .groupBy("key", "start", "phrase", "items").agg(terms.alias("found"))
               .join(needed, "phrase").filter("found = needed")
               .groupBy("key").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("likely")))
-    words = docs.withColumns({"_terms": terms_of(F.col("text")), "_key": text_key()})
+    words = docs.withColumn("_key", text_key())
     same = lambda m: F.slice("_terms", m["start"] + 1, F.size(m["phrase"])) == m["phrase"]
     return (words.join(cut_lineage(likely), F.col("_key") == F.col("key"), "left")
+            .withColumn("_terms", terms_of(F.col("text")))
             .withColumns({"n_words": F.size("_terms").cast("bigint"),
                           "matches": F.coalesce(F.filter("likely", same), F.array())})
             .select(*[c for c in docs.columns if c not in ("n_words", "matches")],
