@@ -25,7 +25,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least n of each."""
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = n + n // 8
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             factors = np.full(size, base & _MASK, np.uint64)
             factors[0] = 1

@@ -14,7 +14,7 @@ partner, though, so the sort is given only those that can:
    by byte.  The earliest document of every shared window follows.
 3. Each block looks its windows up and cuts what an earlier document holds.
 
-A seed in very many documents would gather their texts in one task; its windows
+A seed with very many different surroundings would gather them in one task; its windows
 are dealt one by one instead, and a block sends equal windows once.
 """
 
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,10 @@ class Block:
         # Whether a whole window of one document starts here.
         self.whole = starts + length <= self.bounds[1:][self.doc[:len(starts)]]
 
+    def stretches(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Names stretches of text by content and length."""
+        return self.hashes.of(start, end) + (end - start).astype(np.uint64)
+
     def seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of windows that name one seed: its hash, the first window's
         start and the last one's end."""
@@ -85,22 +90,28 @@ def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _report_seeds(length: int, n_buckets: int):
     def report(key: tuple, rows: pa.Table) -> pa.Table:
         block = Block(rows, length)
-        seeds, start, _ = block.seeds()
-        places = _places(seeds, n_buckets)
-        order, first = _groups(places)
-        ids = block.ids[block.doc[start]][order]
-        places = places[order]
-        other = np.ones(len(order), np.int64)  # a seed counts once for each document
-        other[1:] = (places[1:] != places[:-1]) | (ids[1:] != ids[:-1])
-        docs = np.add.reduceat(other, first) if len(first) else first
+        seeds, start, end = block.seeds()
+        places, stretch = _places(seeds, n_buckets), block.stretches(start, end)
+        order = np.lexsort((stretch, places))
+        places, stretch, ids = places[order], stretch[order], block.ids[block.doc[start]][order]
+        new = np.ones(len(order), bool)
+        new[1:] = places[1:] != places[:-1]
+        first = np.flatnonzero(new)
+        new[1:] |= stretch[1:] != stretch[:-1]
+        if len(first):
+            texts = np.minimum(np.add.reduceat(new.astype(np.int64), first), 127)
+            several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
+        else:
+            texts, several = first, first.astype(bool)
         places = places[first]
         cuts = np.searchsorted(places, np.arange(n_buckets + 1, dtype=np.uint64) << np.uint64(32))
-        low, docs = places.astype(np.uint32), np.minimum(docs, 255).astype(np.uint8)
+        # Distinct stretches around the seed, and in the top bit whether documents share it here.
+        low, held = places.astype(np.uint32), (texts + 128 * several).astype(np.uint8)
         full = [b for b in range(n_buckets) if cuts[b] < cuts[b + 1]]
         return pa.table({
             "bucket": pa.array(full, pa.int32()), "block": pa.array([key[0].as_py()] * len(full), pa.int32()),
             "seeds": pa.array([low[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
-            "docs": pa.array([docs[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())})
+            "held": pa.array([held[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())})
     return report
 
 
@@ -111,16 +122,18 @@ def _shared_seeds(crowded: int):
 def _tell_shared(key: tuple, rows: pa.Table, crowded: int) -> pa.Table:
     """Tells every block which of its seeds other documents hold too."""
     parts = [np.frombuffer(s.as_py(), np.uint32) for s in rows["seeds"]]
-    docs = np.concatenate([np.frombuffer(d.as_py(), np.uint8) for d in rows["docs"]])
-    seeds, which = np.unique(np.concatenate(parts), return_inverse=True)
-    held = np.bincount(which, docs, len(seeds))[which]
+    held = np.concatenate([np.frombuffer(d.as_py(), np.uint8) for d in rows["held"]])
+    seeds, which, blocks = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    shared = ((blocks > 1) | (np.bincount(which, held >> 7, len(seeds)) > 0))[which]
+    # Copies of one text are one stretch in each block, and no crowd.
+    many = (np.bincount(which, held & 127, len(seeds)) > crowded + blocks)[which]
     out, at = [], 0
     for block, part in zip(rows["block"].to_pylist(), parts):
-        n = held[at:at + len(part)]
+        own, crowd = shared[at:at + len(part)], many[at:at + len(part)]
         at += len(part)
-        if (n > 1).any():
-            out.append({"_block": block, "bucket": key[0].as_py(), "seeds": part[n > 1].tobytes(),
-                        "crowded": (n[n > 1] > crowded).astype(np.uint8).tobytes()})
+        if own.any():
+            out.append({"_block": block, "bucket": key[0].as_py(), "seeds": part[own].tobytes(),
+                        "crowded": crowd[own].astype(np.uint8).tobytes()})
     return pa.Table.from_pylist(out, _SHARED)
 
 
@@ -129,8 +142,9 @@ _SHARED = pa.schema([("_block", pa.int32()), ("bucket", pa.int32()), ("seeds", p
 
 # --- 2: the earliest document of every shared window
 
-_PIECES = pa.schema([("bucket", pa.int32()), ("seed", pa.int64()), ("block", pa.int32()), ("at", pa.int32()),
-                     ("first_id", pa.int64()), ("last_id", pa.int64()), ("piece", pa.binary())])
+# What is sent of each stretch, besides its bytes.
+_PIECE = np.dtype([("seed", "u8"), ("first_id", "i8"), ("last_id", "i8"), ("at", "i4"), ("size", "i4")])
+_PIECES = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("pieces", pa.binary()), ("bytes", pa.binary())])
 
 
 def _send_pieces(length: int, n_buckets: int):
@@ -159,19 +173,37 @@ def _send_pieces(length: int, n_buckets: int):
 
 
 def _pieces(block: Block, seed, start, end, key: tuple, n_buckets: int) -> pa.Table:
-    """One row for each distinct stretch, with the first and last document of it."""
-    order, first = _groups(block.hashes.of(start, end) + (end - start).astype(np.uint64))
+    """Each distinct stretch once, with its first and last document, packed by bucket."""
+    order, first = _groups(block.stretches(start, end))
     if not len(order):
         return _PIECES.empty_table()
     ids = block.ids[block.doc[start]][order]
     one = order[first]
-    whole = block.bytes.tobytes()
-    return pa.table({
-        "bucket": pa.array((mix(seed[one]) % np.uint64(n_buckets * 4)).astype(np.int32)),
-        "seed": pa.array(seed[one].view(np.int64)),
-        "block": pa.array(np.full(len(one), key[0].as_py(), np.int32)), "at": pa.array(start[one].astype(np.int32)),
-        "first_id": pa.array(np.minimum.reduceat(ids, first)), "last_id": pa.array(np.maximum.reduceat(ids, first)),
-        "piece": pa.array([whole[a:b] for a, b in zip(start[one].tolist(), end[one].tolist())], pa.binary())}, _PIECES)
+    pieces = np.empty(len(one), _PIECE)
+    pieces["seed"], pieces["at"], pieces["size"] = seed[one], start[one], end[one] - start[one]
+    pieces["first_id"], pieces["last_id"] = np.minimum.reduceat(ids, first), np.maximum.reduceat(ids, first)
+    bucket = (mix(pieces["seed"]) % np.uint64(n_buckets * 4)).astype(np.int32)
+    order = np.lexsort((pieces["at"], bucket))
+    pieces, bucket = pieces[order], bucket[order]
+    whole, pack = block.bytes.tobytes(), zstandard.ZstdCompressor(level=3).compress
+    out = []
+    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist() + [len(bucket)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        part = pieces[a:b]
+        text = b"".join([whole[at:at + n] for at, n in zip(part["at"].tolist(), part["size"].tolist())])
+        columns = b"".join(part[name].tobytes() for name in _PIECE.names)
+        out.append({"bucket": int(bucket[a]), "block": key[0].as_py(), "pieces": pack(columns), "bytes": pack(text)})
+    return pa.Table.from_pylist(out, _PIECES)
+
+
+def _unpack(columns: bytes) -> np.ndarray:
+    columns = zstandard.decompress(columns)
+    pieces, at = np.empty(len(columns) // _PIECE.itemsize, _PIECE), 0
+    for name in _PIECE.names:
+        n = len(pieces) * _PIECE[name].itemsize
+        pieces[name] = np.frombuffer(columns[at:at + n], _PIECE[name])
+        at += n
+    return pieces
 
 
 def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
@@ -249,16 +281,19 @@ _HELD = pa.schema([("_block", pa.int32()), ("at", pa.int32()), ("n", pa.int32())
 
 def _sort_pieces(length: int):
     def sort(rows: pa.Table) -> pa.Table:
-        buffer, bounds = text_bytes(rows["piece"])
+        parts = [_unpack(p.as_py()) for p in rows["pieces"]]
+        pieces, blocks = np.concatenate(parts), np.repeat(rows["block"].to_numpy(), [len(p) for p in parts])
+        buffer = np.frombuffer(b"".join(zstandard.decompress(b.as_py()) for b in rows["bytes"]), np.uint8)
+        bounds = np.append(0, np.cumsum(pieces["size"], dtype=np.int64))
         hashes = PrefixHashes(buffer)
         n = np.diff(bounds) - length + 1
         piece = np.repeat(np.arange(len(n)), n)
         inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         at = bounds[piece] + inside
         # Suffixes are dealt by their seed and first bytes before they are sorted.
-        group = rows["seed"].to_numpy().view(np.uint64)[piece] ^ mix(hashes.of(at, at + 8))
-        least = earliest(buffer, hashes, at, group, rows["first_id"].to_numpy()[piece], length)
-        useful = np.flatnonzero(least < rows["last_id"].to_numpy()[piece])
+        group = pieces["seed"][piece] ^ mix(hashes.of(at, at + 8))
+        least = earliest(buffer, hashes, at, group, pieces["first_id"][piece], length)
+        useful = np.flatnonzero(least < pieces["last_id"][piece])
         if not len(useful):
             return _HELD.empty_table()
         piece, inside, least = piece[useful], inside[useful], least[useful]
@@ -266,8 +301,8 @@ def _sort_pieces(length: int):
         new[1:] = (piece[1:] != piece[:-1]) | (inside[1:] != inside[:-1] + 1) | (least[1:] != least[:-1])
         first = np.flatnonzero(new)
         return pa.table({
-            "_block": rows["block"].to_numpy()[piece[first]],
-            "at": (rows["at"].to_numpy()[piece[first]] + inside[first]).astype(np.int32),
+            "_block": blocks[piece[first]],
+            "at": (pieces["at"][piece[first]] + inside[first]).astype(np.int32),
             "n": np.diff(np.append(first, len(useful))).astype(np.int32), "first_id": least[first]}, _HELD)
     return sort
 
@@ -322,8 +357,8 @@ def keep_first_passages(docs: DataFrame, length: int = 50, crowded: int = 1000)
     document with a smaller id; windows are those of the given texts.  A null
     text is empty.  Rows with equal ids, or without an id, take nothing from
     each other; a row without an id comes after all others.  Columns named
-    ``kept`` or ``removed`` are replaced.  A seed in more than ``crowded``
-    documents has its windows dealt one by one, which changes no result.
+    ``kept`` or ``removed`` are replaced.  A seed with more than ``crowded``
+    different surroundings has its windows dealt one by one, which changes no result.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -331,15 +366,14 @@ def keep_first_passages(docs: DataFrame, length: int = 50, crowded: int = 1000)
     docs = docs.drop("kept", "removed")
     out = StructType.fromDDL("kept binary, removed array<struct<start: bigint, end: bigint>>")
     schema = StructType(docs.schema.fields + out.fields)
-    blocked, n_blocks = in_blocks(docs)
+    blocked, n_blocks = in_blocks(docs, 2 << 20)
     n_buckets = max(48, n_blocks // 8)
     by_block = blocked.groupBy("_block")
     shared = (by_block.applyInArrow(_report_seeds(length, n_buckets),
-                                    "bucket int, block int, seeds binary, docs binary")
+                                    "bucket int, block int, seeds binary, held binary")
               .groupBy("bucket").applyInArrow(_shared_seeds(crowded), "_block int, bucket int, seeds binary, crowded binary"))
     held = (by_block.cogroup(shared.groupBy("_block"))
-            .applyInArrow(_send_pieces(length, n_buckets), "bucket int, seed bigint, block int, at int, "
-                          "first_id bigint, last_id bigint, piece binary")
+            .applyInArrow(_send_pieces(length, n_buckets), "bucket int, block int, pieces binary, bytes binary")
             .groupBy("bucket").applyInArrow(_sort_pieces(length), "_block int, at int, n int, first_id bigint"))
     return by_block.cogroup(held.groupBy("_block")).applyInArrow(_cut(length, to_arrow_schema(schema)), schema)
 

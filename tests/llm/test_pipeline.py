@@ -39,4 +39,6 @@ def test_each_stage_takes_effect(spark, scratch):
     assert set(cut) == set(near) and cut[121] == near[121][len(passage):] and cut[111] == near[111]
     assert set(clean) == set(cut) - {131}
     mixed = corpus_pipeline.run(spark, scratch)
-    assert {r.doc_id for r in mixed.select("doc_id").distinct().collect()} == set(clean) - {500, 501}
+    # Large sources are read in part to make room for small ones.
+    ids = {r.doc_id for r in mixed.select("doc_id").distinct().collect()}
+    assert ids <= set(clean) - {500, 501} and len(ids) > 0.9 * len(clean)
