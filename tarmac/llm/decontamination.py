@@ -99,12 +99,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10,
     windows = cut_lineage(benchmark_windows(benchmark, length))
     wanted = cut_lineage(rarest_terms(docs, windows, n_terms))
     # Which of a window's terms agree on a start, as bits: repeated rows add nothing.
+    # Until they do, a window is known by a number.
     terms = F.bit_or(F.expr("shiftleft(1, rank)"))
-    needed = wanted.groupBy("phrase").agg(terms.alias("needed"))
-    likely = (postings(docs, wanted).join(wanted, "term")
+    numbered = wanted.withColumn("window", F.xxhash64("phrase"))
+    needed = numbered.groupBy("window", "phrase", "items").agg(terms.alias("needed"))
+    likely = (docs.select(text_key().alias("key"), F.posexplode(terms_of(F.col("text"))).alias("at", "term"))
+              .join(broadcast_if_small(numbered.select("window", "term", "offset", "rank")), "term")
               .withColumn("start", F.col("at") - F.col("offset")).filter("start >= 0")
-              .groupBy("key", "start", "phrase", "items").agg(terms.alias("found"))
-              .join(needed, "phrase").filter("found = needed")
+              .groupBy("key", "start", "window").agg(terms.alias("found"))
+              .join(broadcast_if_small(needed), "window").filter("found = needed")
               .groupBy("key").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("likely")))
     words = docs.withColumn("_key", text_key())
     same = lambda m: F.slice("_terms", m["start"] + 1, F.size(m["phrase"])) == m["phrase"]
