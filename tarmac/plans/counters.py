@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.operators import counters
 from tarmac.session import new_run_dir
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, whole_key
 
 # ---------------------------------------------------------------- SQL forms
 
@@ -156,8 +156,7 @@ def route_lookup(spark: SparkSession, tables_dir: str, origin: str | None = None
                  dest: str | None = None) -> DataFrame:
     """One route's top 10 carriers by mean arrival delay, from stored
     counters; by default the route with the most flights."""
-    key = None if origin is None or dest is None else {"origin": origin, "dest": dest}
-    return _lookup(spark, tables_dir, "route_carrier", key)
+    return _lookup(spark, tables_dir, "route_carrier", whole_key(origin=origin, dest=dest))
 
 
 def counter_compaction(spark: SparkSession, tables_dir: str,

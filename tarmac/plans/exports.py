@@ -10,7 +10,7 @@ from tarmac import schemas, versioned
 from tarmac.operators import exports, trips
 from tarmac.plans.trips import parsed_requests, trip_options_sql
 from tarmac.session import new_run_dir
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, whole_key
 
 # ---------------------------------------------------------------- SQL forms
 
@@ -226,16 +226,16 @@ def snapshot_lookup(spark: SparkSession, tables_dir: str, root: str | None = Non
     default: origin_carrier, and the root and origin with the most ranked
     rows."""
     ranked = snapshot_top_k(spark, tables_dir).where(F.col("kind") == kind)
-    if root is None or origin is None:
-        pick = (ranked.groupBy("root", "origin").count()
-                .orderBy(F.desc("count"), "root", "origin").first())
+    parts = {"root": root, "origin": origin} | ({"dest": dest} if kind == "route_carrier" else {})
+    key = whole_key(**parts)
+    if key is None:
+        pick = ranked.groupBy(*parts).count().orderBy(F.desc("count"), *parts).first()
         if pick is None:
             return ranked.limit(0)
-        root, origin = pick["root"], pick["origin"]
-    condition = (F.col("root") == root) & (F.col("origin") == origin)
-    if kind == "route_carrier" and dest is not None:
-        condition = condition & (F.col("dest") == dest)
-    return ranked.where(condition)
+        key = {name: pick[name] for name in parts}
+    for name, value in key.items():
+        ranked = ranked.where(F.col(name) == value)
+    return ranked
 
 
 STORED_ORDER = ("arrival_delay", "dep_time", "carrier", "flightno", "id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import schemas
 from tarmac.operators import counters, decode, exports, trips
 from tarmac.plans import delays as delay_plans
 from tarmac.plans import exports as export_plans
@@ -20,6 +21,8 @@ from tarmac.plans.trips import parsed_requests
 from tarmac.session import new_run_dir
 from tarmac.sources.exports import read_export_files
 from tarmac.sources.feed import read_feed_stream
+from tarmac.sources.storage import is_folder, read_written
+from tarmac.sources.tables import table_path
 from tarmac.streaming import jobs
 
 FEED_FILE = "flight_lines.parquet"
@@ -77,6 +80,10 @@ SELECT origin, carrier, depdelayavg AS delayavg, rank FROM ranked
 
 def feed_stream(spark: SparkSession, tables_dir: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed table as a stream, whether it is one file or a folder of files."""
+    table = table_path(tables_dir, "flight_lines")
+    if is_folder(spark, table):
+        return read_feed_stream(spark, table, None, max_files_per_trigger)
     return read_feed_stream(spark, tables_dir, FEED_FILE, max_files_per_trigger)
 
 
@@ -94,7 +101,7 @@ def ingest_flights_stream(spark: SparkSession, tables_dir: str,
     query = jobs.start_ingest(feed_stream(spark, tables_dir), f"{run}/flights",
                               f"{run}/rejects", f"{run}/checkpoint")
     jobs.run_to_end(query)
-    return spark.read.parquet(f"{run}/flights").select(*decode.FLIGHT_COLUMNS)
+    return read_written(spark, f"{run}/flights", schemas.FLIGHTS).select(*decode.FLIGHT_COLUMNS)
 
 # ----------------------------------------------------------- live rankings
 
@@ -112,7 +119,7 @@ def top_airports_live(spark: SparkSession, tables_dir: str,
     """Running flight counts per airport; the 10 busiest published after
     every batch.  Returns the last published ranking."""
     history = _live(spark, tables_dir, "airports", run_dir)
-    return jobs.latest_ranking(spark, history).select("airport", "total", "rank")
+    return jobs.latest_ranking(spark, history, "airports").select("airport", "total", "rank")
 
 
 def top_carriers_live(spark: SparkSession, tables_dir: str,
@@ -120,7 +127,7 @@ def top_carriers_live(spark: SparkSession, tables_dir: str,
     """Running arrival-delay totals per carrier; the 10 most punctual
     published after every batch.  Returns the last published ranking."""
     history = _live(spark, tables_dir, "carriers", run_dir)
-    return jobs.latest_ranking(spark, history).select(
+    return jobs.latest_ranking(spark, history, "carriers").select(
         "carrier", "arrdelay", "total", "delayavg", "rank")
 
 
@@ -129,7 +136,7 @@ def weekday_ranking_live(spark: SparkSession, tables_dir: str,
     """Running arrival-delay totals per weekday; the ranking published after
     every batch.  Returns the last published ranking."""
     history = _live(spark, tables_dir, "weekdays", run_dir)
-    return jobs.latest_ranking(spark, history).select(
+    return jobs.latest_ranking(spark, history, "weekdays").select(
         "dow", "arrdelay", "total", "delayavg", "rank")
 
 

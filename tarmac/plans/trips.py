@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.operators import decode, trips
 from tarmac.plans.feed import FLIGHTS_CTE_SQL, WS_SQL, feed_table
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, whole_key
 
 # ---------------------------------------------------------------- SQL forms
 
@@ -206,7 +206,7 @@ def select_legs(spark: SparkSession, tables_dir: str, origin: str | None = None,
                 dest: str | None = None, flight_date=None) -> DataFrame:
     """Flights of one route on one date; by default the busiest route-date."""
     flights = decode.flights(feed_table(spark, tables_dir), list(trips.LEG_COLUMNS))
-    if origin is None or dest is None or flight_date is None:
+    if whole_key(origin=origin, dest=dest, flight_date=flight_date) is None:
         busiest = busiest_route_date(flights)
         if busiest is None:
             return flights.select(*CANDIDATE_COLUMNS).limit(0)

@@ -59,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/tarmac/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/tarmac/{label}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df):

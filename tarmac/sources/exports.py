@@ -24,7 +24,9 @@ def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
     path = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.globStatus(path) or []
-    return [(s.getPath().toString(), s.getModificationTime()) for s in statuses]
+    # Written as in Spark's file metadata: escaped, and without an empty authority.
+    return [(s.getPath().toUri().toString().replace(":///", ":/", 1), s.getModificationTime())
+            for s in statuses]
 
 
 def read_export_files(spark: SparkSession, root: str, line_numbers: bool = True
@@ -41,7 +43,9 @@ def read_export_files(spark: SparkSession, root: str, line_numbers: bool = True
     marker_rows = spark.createDataFrame(markers, schemas.EXPORT_FILES)
     try:
         lines = spark.read.text(f"{root.rstrip('/')}/*/")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return marker_rows
     if not line_numbers:
         data_rows = lines.select(

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import DEFAULT_WEEKDAY_LABELS, weekday_label
+from tarmac import schemas
 from tarmac.operators import decode, trips
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.totals import mean
 from tarmac.plans.delays import rank_top_airports, rank_top_carriers, rank_weekdays
+from tarmac.sources.storage import exists, read_written
 from tarmac.streaming.sinks import csv_line, export_csv_folder, write_batch_partition
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -113,6 +115,11 @@ def start_ingest(feed_stream: DataFrame, flights_dir: str, rejects_dir: str,
 # ------------------------------------------------------------- live rankings
 
 LIVE_JOBS = ("airports", "carriers", "weekdays")
+LIVE_COLUMNS = {
+    "airports": "airport string, total bigint",
+    "carriers": "carrier string, arrdelay bigint, total bigint, delayavg double",
+    "weekdays": "dow string, arrdelay bigint, total bigint, delayavg double",
+}
 
 
 def _live_totals(flights: DataFrame, job: str) -> DataFrame:
@@ -162,9 +169,11 @@ def start_live_ranking(feed_stream: DataFrame, job: str, history_dir: str,
     return _start(totals, checkpoint, "complete", publish, trigger)
 
 
-def latest_ranking(spark: SparkSession, history_dir: str) -> DataFrame:
-    """The ranking published after the last batch."""
-    history = spark.read.parquet(history_dir)
+def latest_ranking(spark: SparkSession, history_dir: str, job: str | None = None) -> DataFrame:
+    """The ranking published after the last batch; an empty one if ``job`` is
+    given and has published nothing."""
+    history = (spark.read.parquet(history_dir) if job is None else
+               read_written(spark, history_dir, f"{LIVE_COLUMNS[job]}, rank int, batch_id bigint"))
     last = history.agg(F.max("batch_id")).first()[0]
     return history.where(F.col("batch_id") == last).drop("batch_id")
 
@@ -187,7 +196,8 @@ def latest_emissions(spark: SparkSession, emissions_dir: str, key: str) -> DataF
     """For each key, the values of its last emission (a ``max`` over a struct
     led by the batch id, combined map-side: a key emitted in every batch
     never gathers its whole history in one task)."""
-    emitted = spark.read.parquet(emissions_dir)
+    job = "airports" if key == "airport" else "carriers"
+    emitted = read_written(spark, emissions_dir, f"{LIVE_COLUMNS[job]}, batch_id bigint")
     values = [c for c in emitted.columns if c not in (key, "batch_id")]
     newest = F.max(F.struct("batch_id", *values)).alias("_newest")
     return emitted.groupBy(key).agg(newest).select(
@@ -213,7 +223,7 @@ def start_counter_stream(feed_stream: DataFrame, counter: str, deltas_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if "stream" not in names:
-            names["stream"] = f"{counter}-{query_id(spark, checkpoint)[:12]}"
+            names["stream"] = f"{counter}-{query_id(spark, checkpoint)}"
         deltas = (batch.groupBy(*keys)
                   .agg(F.sum(measure).cast("long").alias("delay_sum"),
                        F.count(F.lit(1)).alias("total")))
@@ -235,7 +245,7 @@ def start_counter_stream(feed_stream: DataFrame, counter: str, deltas_dir: str,
 
 def read_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
     """Stored deltas in the counter-delta column order."""
-    return spark.read.parquet(deltas_dir).select(
+    return read_written(spark, deltas_dir, schemas.COUNTER_DELTAS).select(
         "stream_name", "batch_id", "counter", "origin", "dest", "carrier",
         "delay_sum", "total", "written_at")
 
@@ -266,10 +276,17 @@ LEG_FIELDS = ["flightno", "origin", "dest", "carrier", "flight_date", "dep_time"
 
 
 def freeze_request_keys(parsed_requests: DataFrame, path: str) -> DataFrame:
-    """Write the request keys once to ``path`` (which must not exist yet) and
-    read them back, so a stream sees the requests as they were at start."""
-    trips.request_leg_keys(parsed_requests, with_dates=False).write.parquet(path)
-    return parsed_requests.sparkSession.read.parquet(path)
+    """Write the request keys to ``path`` when a stream first starts and read them
+    back, so that it sees the same requests after a restart.
+
+    A first start that died while writing is written again beside what it left;
+    keys that stand there twice match no flight twice.
+    """
+    spark = parsed_requests.sparkSession
+    keys = trips.request_leg_keys(parsed_requests, with_dates=False)
+    if not exists(spark, f"{path}/_SUCCESS"):
+        keys.write.mode("append").parquet(path)
+    return spark.read.schema(keys.schema).parquet(path)
 
 
 def _candidate_stream(feed_stream: DataFrame, keys: DataFrame) -> DataFrame:
@@ -298,7 +315,7 @@ def start_leg_capture(feed_stream: DataFrame, request_keys: DataFrame, legs_dir:
 
 
 def read_legs(spark: SparkSession, legs_dir: str) -> DataFrame:
-    return spark.read.parquet(legs_dir).select("id", *LEG_FIELDS)
+    return read_written(spark, legs_dir, schemas.LEGS).select("id", *LEG_FIELDS)
 
 
 def start_leg_export(feed_stream: DataFrame, request_keys: DataFrame, export_root: str,

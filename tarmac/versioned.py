@@ -13,15 +13,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tarmac.sources.storage import exists
 
 
 def current(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """``(version, run id)`` of the newest committed version, or None."""
-    try:
-        versions = spark.read.parquet(f"{root}/versions")
-    except AnalysisException:
+    if not exists(spark, f"{root}/versions"):
         return None
+    versions = spark.read.parquet(f"{root}/versions")
     row = versions.orderBy(F.desc("version")).select("version", "run_id").first()
     return None if row is None else (row["version"], row["run_id"])
 
