@@ -18,6 +18,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,6 +216,14 @@ class LanguageModel:
 
 # --- corpus counts of words
 
+def _deal(words: np.ndarray, n_buckets: int) -> list[tuple[int, np.ndarray]]:
+    """Each bucket with the places of its words, which are the same for the same words."""
+    bucket = (words >> np.uint64(20)) % np.uint64(n_buckets)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
+    return [(b, order[cuts[b]:cuts[b + 1]]) for b in range(n_buckets) if cuts[b] < cuts[b + 1]]
+
+
 def _report_words(n_buckets: int):
     def report(key: tuple, rows: pa.Table) -> pa.Table:
         texts = Texts(rows["text"])
@@ -222,40 +231,38 @@ def _report_words(n_buckets: int):
         counts = np.bincount(texts.word, learned[texts.doc], len(texts.words)).astype(np.int64)
         words = np.append(texts.words, END_OF_TEXT)
         counts = np.append(counts, int(learned.sum()))
-        bucket = (words >> np.uint64(20)) % np.uint64(n_buckets)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-        full = [b for b in range(n_buckets) if cuts[b] < cuts[b + 1]]
-        cut = lambda x: pa.array([x[order[cuts[b]:cuts[b + 1]]].tobytes() for b in full], pa.binary())
-        return pa.table({"bucket": pa.array(full, pa.int32()), "block": pa.array([key[0].as_py()] * len(full), pa.int32()),
-                         "words": cut(words), "counts": cut(counts)})
+        dealt = _deal(words, n_buckets)
+        return pa.table({"bucket": pa.array([b for b, _ in dealt], pa.int32()),
+                         "block": pa.array([key[0].as_py()] * len(dealt), pa.int32()),
+                         "words": pa.array([words[at].tobytes() for _, at in dealt], pa.binary()),
+                         "counts": pa.array([zstandard.compress(counts[at].tobytes()) for _, at in dealt], pa.binary())})
     return report
 
 
-def _add_up(rows: pa.Table) -> pa.Table:
-    """The corpus's counts of each block's words; the first row has this bucket's totals."""
+def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
+    """The corpus's counts of each block's words, in their order; the first row has this bucket's totals."""
     parts = [np.frombuffer(w.as_py(), np.uint64) for w in rows["words"]]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in rows["counts"]])
+    counts = np.concatenate([np.frombuffer(zstandard.decompress(c.as_py()), np.int64) for c in rows["counts"]])
     words, which = np.unique(np.concatenate(parts), return_inverse=True)
     total = np.bincount(which, counts, len(words)).astype(np.int64)
     each = np.split(total[which], np.cumsum([len(p) for p in parts])[:-1])
     blocks = rows["block"].to_pylist()
     n = len(blocks)
-    return pa.table({"_block": pa.array(blocks, pa.int32()), "words": rows["words"],
-                     "counts": pa.array([e.tobytes() for e in each], pa.binary()),
+    return pa.table({"_block": pa.array(blocks, pa.int32()), "bucket": pa.array([key[0].as_py()] * n, pa.int32()),
+                     "counts": pa.array([zstandard.compress(e.tobytes()) for e in each], pa.binary()),
                      "n": pa.array([int(total.sum())] + [0] * (n - 1), pa.int64()),
                      "distinct": pa.array([int((total > 0).sum())] + [0] * (n - 1), pa.int64())})
 
 
-def _score(model: LanguageModel, n: int, distinct: int, word_share: float):
+def _score(model: LanguageModel, n: int, distinct: int, n_buckets: int, word_share: float):
     def score(key: tuple, rows: pa.Table, known: pa.Table) -> pa.Table:
         texts = Texts(rows["text"])
-        words = np.concatenate([np.frombuffer(w.as_py(), np.uint64) for w in known["words"]])
-        counts = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in known["counts"]])
-        order = np.argsort(words)
-        words, counts = words[order], counts[order]
-        count = counts[np.searchsorted(words, texts.words)][texts.word]
-        end = counts[np.searchsorted(words, END_OF_TEXT)]
+        told = {b: np.frombuffer(zstandard.decompress(c.as_py()), np.int64)
+                for b, c in zip(known["bucket"].to_pylist(), known["counts"])}
+        counts = np.zeros(len(texts.words) + 1, np.int64)
+        for bucket, at in _deal(np.append(texts.words, END_OF_TEXT), n_buckets):
+            counts[at] = told[bucket]
+        count, end = counts[texts.word], counts[-1]
         share = lambda c: np.log10((c + 1) / (n + distinct + 1))
         by_doc = lambda x: np.bincount(texts.doc, x, len(rows))
         ids, word, begin = texts.subwords(model.splitter)
@@ -291,12 +298,13 @@ def score_texts(docs: DataFrame, learned: Column, ranks: bytes, max_sample: int
     model.learn(sample.select(F.substring("text", 1, 4000).alias("text")).toArrow()["text"], steps)
 
     blocked, n_blocks = in_blocks(docs)
+    n_buckets = max(48, n_blocks // 8)
     by_block = blocked.groupBy("_block")
-    known = cut_lineage(by_block.applyInArrow(_report_words(max(48, n_blocks // 8)), "bucket int, block int, words binary, counts binary")
-                        .groupBy("bucket").applyInArrow(_add_up, "_block int, words binary, counts binary, n bigint, distinct bigint"))
+    known = cut_lineage(by_block.applyInArrow(_report_words(n_buckets), "bucket int, block int, words binary, counts binary")
+                        .groupBy("bucket").applyInArrow(_add_up, "_block int, bucket int, counts binary, n bigint, distinct bigint"))
     n, distinct = (x or 0 for x in known.agg(F.sum("n"), F.sum("distinct")).first())
     return (by_block.cogroup(known.groupBy("_block"))
-            .applyInArrow(_score(model, n, distinct, word_share),
+            .applyInArrow(_score(model, n, distinct, n_buckets, word_share),
                           "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
             .withColumn("train_tokens", F.lit(n).cast("bigint")))
 
