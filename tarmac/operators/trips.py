@@ -63,7 +63,13 @@ def well_formed_requests(parsed: DataFrame) -> DataFrame:
                                                      "trip_date")
 
 
-def request_leg_keys(parsed: DataFrame, with_dates: bool) -> DataFrame:
+def _second_leg_date(layovers: Sequence[int]) -> Column:
+    """One row per date on which the second leg may fly."""
+    return F.explode(F.array(*[F.date_add("trip_date", days) for days in layovers]))
+
+
+def request_leg_keys(parsed: DataFrame, with_dates: bool,
+                     layovers: Sequence[int] = (LAYOVER_DAYS,)) -> DataFrame:
     """Distinct ``(origin, dest, half[, flight_date])`` keys any well-formed
     request can use."""
     req = well_formed_requests(parsed)
@@ -72,20 +78,20 @@ def request_leg_keys(parsed: DataFrame, with_dates: bool) -> DataFrame:
                        F.col("trip_date").alias("flight_date"))
     second = req.select(F.col("y").alias("origin"), F.col("z").alias("dest"),
                         F.lit("pm").alias("_half"),
-                        F.date_add("trip_date", LAYOVER_DAYS).alias("flight_date"))
+                        _second_leg_date(layovers).alias("flight_date"))
     keys = first.unionByName(second)
     if not with_dates:
         keys = keys.drop("flight_date")
     return keys.distinct()
 
 
-def restrict_to_requests(legs: DataFrame, parsed: DataFrame, with_dates: bool
-                         ) -> DataFrame:
+def restrict_to_requests(legs: DataFrame, parsed: DataFrame, with_dates: bool,
+                         layovers: Sequence[int] = (LAYOVER_DAYS,)) -> DataFrame:
     """Legs that could serve some well-formed request (a semi-join).
 
     Works before de-duplication: copies of a message are identical rows.
     """
-    keys = broadcast_if_small(request_leg_keys(parsed, with_dates))
+    keys = broadcast_if_small(request_leg_keys(parsed, with_dates, layovers))
     on = ["origin", "dest", "_half"] + (["flight_date"] if with_dates else [])
     tagged = legs.withColumn("_half", half_day(F.col("dep_time")))
     return tagged.join(keys, on, "left_semi").drop("_half")
@@ -96,9 +102,9 @@ def trip_candidate_legs(flights: DataFrame, parsed: DataFrame) -> DataFrame:
     return restrict_to_requests(flights, parsed, with_dates=False)
 
 
-def request_legs(parsed: DataFrame) -> DataFrame:
-    """Two rows per well-formed request: what its first and its second leg
-    must be -- ``request_id, leg, origin, dest, flight_date, _half`` plus the
+def request_legs(parsed: DataFrame, layovers: Sequence[int] = (LAYOVER_DAYS,)) -> DataFrame:
+    """Per well-formed request, what its first and its second leg (one row per
+    date it may fly on) must be -- ``request_id, leg, origin, dest, flight_date, _half`` plus the
     request's ``x, y, z, trip_date``."""
     req = well_formed_requests(parsed)
     shared = [F.col(c) for c in ("request_id", "x", "y", "z", "trip_date")]
@@ -107,7 +113,7 @@ def request_legs(parsed: DataFrame) -> DataFrame:
                        F.lit("am").alias("_half"))
     second = req.select(*shared, F.lit(2).alias("leg"), F.col("y").alias("origin"),
                         F.col("z").alias("dest"),
-                        F.date_add("trip_date", LAYOVER_DAYS).alias("flight_date"),
+                        _second_leg_date(layovers).alias("flight_date"),
                         F.lit("pm").alias("_half"))
     return first.unionByName(second)
 
@@ -188,6 +194,28 @@ def best_itinerary(legs: DataFrame, parsed: DataFrame,
         (F.col(f"a.{delay}") + F.col(f"b.{delay}")).alias("total_delay"))
 
 
+def best_itinerary_window(legs: DataFrame, parsed: DataFrame,
+                          layovers: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Per request, the pair of legs with the least total delay when the second
+    leg may fly any of ``layovers`` days after the first.
+
+    As in :func:`best_itinerary` the legs are chosen apart; a second leg on an
+    earlier date wins a tie on the delay.
+    """
+    wanted = broadcast_if_small(request_legs(parsed, layovers))
+    matched = best_legs(legs.where(F.col("dep_time") != 0)).join(wanted, LEG_KEY)
+    leg = F.struct("best.arr_delay", "flight_date", "best.dep_time", "best.carrier", "best.flightno")
+    request = ("request_id", "x", "y", "z", "trip_date")
+    pairs = (matched.groupBy(*request)
+             .agg(F.min(F.when(F.col("leg") == 1, leg)).alias("a"),
+                  F.min(F.when(F.col("leg") == 2, leg)).alias("b"))
+             .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
+    return pairs.select(
+        *request, *_leg_fields("leg1", "a", LEG_OUTPUT), F.col("b.flight_date").alias("leg2_date"),
+        *_leg_fields("leg2", "b", LEG_OUTPUT),
+        (F.col("a.arr_delay") + F.col("b.arr_delay")).alias("total_delay"))
+
+
 def best_itinerary_all(flights: DataFrame) -> DataFrame:
     """For every ``(x, y, z, trip_date)`` with a pair of legs, the pair with
     the least total arrival delay, without a request list.

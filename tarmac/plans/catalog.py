@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import counters, delays, exports, feed, live, trips
+from tarmac.plans import counters, delays, exports, feed, live, reports, trips
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -41,6 +41,7 @@ BATCH_JOBS: dict[str, Job] = {
     "trip_options": trips.trip_options,
     "best_itinerary": trips.best_itinerary,
     "best_itinerary_all": trips.best_itinerary_all,
+    "best_itinerary_window": trips.best_itinerary_window,
     "select_legs": trips.select_legs,
     "merge_totals": counters.merge_totals,
     "counter_averages": counters.counter_averages,
@@ -58,6 +59,10 @@ BATCH_JOBS: dict[str, Job] = {
     "snapshot_lookup": exports.snapshot_lookup,
     "trip_options_from_legs": exports.trip_options_from_legs,
     "best_itinerary_from_legs": exports.best_itinerary_from_legs,
+    "ontime_report": reports.ontime_report,
+    "late_arrivals": reports.late_arrivals,
+    "counter_reconciliation": reports.counter_reconciliation,
+    "trip_carrier_guide": reports.trip_carrier_guide,
 }
 
 STREAM_JOBS: dict[str, Job] = {
@@ -84,7 +89,7 @@ STREAM_JOBS: dict[str, Job] = {
 
 JOBS: dict[str, Job] = {**BATCH_JOBS, **STREAM_JOBS}
 
-_MODULES = (feed, delays, trips, counters, exports, live)
+_MODULES = (feed, delays, trips, counters, exports, live, reports)
 
 
 def job_sql(name: str) -> str | None:

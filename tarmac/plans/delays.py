@@ -1,4 +1,8 @@
-"""Traffic counts, delay totals and rankings over the whole feed."""
+"""Traffic counts, delay totals and rankings over the whole feed.
+
+Each job decodes the feed, or reads ``flights``, a typed flight table that
+``ingest_flights`` wrote: one row per message, nothing left to parse or drop.
+"""
 
 from __future__ import annotations
 
@@ -198,114 +202,133 @@ def rank_carriers_by_route(route_carrier: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------------- jobs
 
 
-def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airport_traffic(spark: SparkSession, tables_dir: str,
+                    flights: DataFrame | None = None) -> DataFrame:
     """Flights departing plus arriving for every airport."""
-    return totals.airport_traffic(flights_table(spark, tables_dir, ["origin", "dest"]))
+    return totals.airport_traffic(flights_table(spark, tables_dir, ["origin", "dest"], flights))
 
 
-def top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_airports(spark: SparkSession, tables_dir: str,
+                 flights: DataFrame | None = None) -> DataFrame:
     """The 10 busiest airports."""
-    return rank_top_airports(airport_traffic(spark, tables_dir))
+    return rank_top_airports(airport_traffic(spark, tables_dir, flights))
 
 
-def carrier_arrival_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def carrier_arrival_totals(spark: SparkSession, tables_dir: str,
+                           flights: DataFrame | None = None) -> DataFrame:
     """Arrival-delay sum, flights and mean per carrier."""
     return totals.carrier_arrival_totals(
-        flights_table(spark, tables_dir, ["carrier", "arr_delay"]))
+        flights_table(spark, tables_dir, ["carrier", "arr_delay"], flights))
 
 
-def top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_carriers(spark: SparkSession, tables_dir: str,
+                 flights: DataFrame | None = None) -> DataFrame:
     """The 10 carriers with the lowest mean arrival delay."""
-    return rank_top_carriers(carrier_arrival_totals(spark, tables_dir))
+    return rank_top_carriers(carrier_arrival_totals(spark, tables_dir, flights))
 
 
-def weekday_arrival_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_arrival_totals(spark: SparkSession, tables_dir: str,
+                           flights: DataFrame | None = None) -> DataFrame:
     """Arrival-delay totals per weekday label (1 = SUN), ``INV`` included."""
     return totals.weekday_arrival_totals(
-        flights_table(spark, tables_dir, ["dow", "arr_delay"]))
+        flights_table(spark, tables_dir, ["dow", "arr_delay"], flights))
 
 
-def weekday_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_ranking(spark: SparkSession, tables_dir: str,
+                    flights: DataFrame | None = None) -> DataFrame:
     """Weekdays by mean arrival delay, with the default labels (1 = SUN)."""
-    return rank_weekdays(weekday_arrival_totals(spark, tables_dir))
+    return rank_weekdays(weekday_arrival_totals(spark, tables_dir, flights))
 
 
-def weekday_ranking_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_ranking_iso(spark: SparkSession, tables_dir: str,
+                        flights: DataFrame | None = None) -> DataFrame:
     """Weekdays by mean arrival delay, labelled with the feed's coding
     (1 = Monday)."""
-    flights = flights_table(spark, tables_dir, ["dow", "arr_delay"])
+    flights = flights_table(spark, tables_dir, ["dow", "arr_delay"], flights)
     return rank_weekdays(totals.weekday_arrival_totals(flights, ISO_WEEKDAY_LABELS))
 
 
-def origin_carrier_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def origin_carrier_totals(spark: SparkSession, tables_dir: str,
+                          flights: DataFrame | None = None) -> DataFrame:
     return totals.origin_carrier_totals(
-        flights_table(spark, tables_dir, ["origin", "carrier", "dep_delay"]))
+        flights_table(spark, tables_dir, ["origin", "carrier", "dep_delay"], flights))
 
 
-def origin_dest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def origin_dest_totals(spark: SparkSession, tables_dir: str,
+                       flights: DataFrame | None = None) -> DataFrame:
     return totals.origin_dest_totals(
-        flights_table(spark, tables_dir, ["origin", "dest", "dep_delay"]))
+        flights_table(spark, tables_dir, ["origin", "dest", "dep_delay"], flights))
 
 
-def route_carrier_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_carrier_totals(spark: SparkSession, tables_dir: str,
+                         flights: DataFrame | None = None) -> DataFrame:
     return totals.route_carrier_totals(
-        flights_table(spark, tables_dir, ["origin", "dest", "carrier", "arr_delay"]))
+        flights_table(spark, tables_dir, ["origin", "dest", "carrier", "arr_delay"], flights))
 
 
-def top_carriers_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_carriers_by_origin(spark: SparkSession, tables_dir: str,
+                           flights: DataFrame | None = None) -> DataFrame:
     """Per origin, the 10 carriers with the lowest mean departure delay."""
-    return rank_carriers_by_origin(origin_carrier_totals(spark, tables_dir))
+    return rank_carriers_by_origin(origin_carrier_totals(spark, tables_dir, flights))
 
 
-def top_destinations_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_destinations_by_origin(spark: SparkSession, tables_dir: str,
+                               flights: DataFrame | None = None) -> DataFrame:
     """Per origin, the 10 destinations with the lowest mean departure delay."""
-    return rank_destinations_by_origin(origin_dest_totals(spark, tables_dir))
+    return rank_destinations_by_origin(origin_dest_totals(spark, tables_dir, flights))
 
 
-def top_carriers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_carriers_by_route(spark: SparkSession, tables_dir: str,
+                          flights: DataFrame | None = None) -> DataFrame:
     """Per directed route, the 10 carriers with the lowest mean arrival delay."""
-    return rank_carriers_by_route(route_carrier_totals(spark, tables_dir))
+    return rank_carriers_by_route(route_carrier_totals(spark, tables_dir, flights))
 
 
-def route_carrier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_carrier_share(spark: SparkSession, tables_dir: str,
+                        flights: DataFrame | None = None) -> DataFrame:
     """Each carrier's share of the flights and of the arrival delay on every
     directed route."""
     return totals.route_carrier_share(
-        flights_table(spark, tables_dir, ["origin", "dest", "carrier", "arr_delay"]))
+        flights_table(spark, tables_dir, ["origin", "dest", "carrier", "arr_delay"], flights))
 
 
 def _names(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return read_table(spark, tables_dir, table, schemas.NAMES)
 
 
-def attach_airport_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attach_airport_names(spark: SparkSession, tables_dir: str,
+                         flights: DataFrame | None = None) -> DataFrame:
     """Traffic of every airport with its name."""
-    return names_ops.attach_names(airport_traffic(spark, tables_dir),
+    return names_ops.attach_names(airport_traffic(spark, tables_dir, flights),
                                   _names(spark, tables_dir, "airport_names"), "airport")
 
 
-def attach_carrier_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attach_carrier_names(spark: SparkSession, tables_dir: str,
+                         flights: DataFrame | None = None) -> DataFrame:
     """Arrival-delay totals of every carrier with its name."""
-    return names_ops.attach_names(carrier_arrival_totals(spark, tables_dir),
+    return names_ops.attach_names(carrier_arrival_totals(spark, tables_dir, flights),
                                   _names(spark, tables_dir, "carrier_names"), "carrier")
 
 
-def top_airports_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_airports_named(spark: SparkSession, tables_dir: str,
+                       flights: DataFrame | None = None) -> DataFrame:
     """The 10 busiest airports with their names."""
-    return names_ops.attach_names(top_airports(spark, tables_dir),
+    return names_ops.attach_names(top_airports(spark, tables_dir, flights),
                                   _names(spark, tables_dir, "airport_names"), "airport")
 
 
-def top_carriers_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_carriers_named(spark: SparkSession, tables_dir: str,
+                       flights: DataFrame | None = None) -> DataFrame:
     """The 10 most punctual carriers with their names."""
-    return names_ops.attach_names(top_carriers(spark, tables_dir),
+    return names_ops.attach_names(top_carriers(spark, tables_dir, flights),
                                   _names(spark, tables_dir, "carrier_names"), "carrier")
 
 
-def top_carriers_by_origin_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_carriers_by_origin_named(spark: SparkSession, tables_dir: str,
+                                 flights: DataFrame | None = None) -> DataFrame:
     """Per origin, the 10 most punctual carriers, with airport and carrier
     names."""
-    ranked = top_carriers_by_origin(spark, tables_dir)
+    ranked = top_carriers_by_origin(spark, tables_dir, flights)
     with_origin = names_ops.attach_names(
         ranked, _names(spark, tables_dir, "airport_names"), "origin", "origin_name")
     return names_ops.attach_names(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators import decode, trips
-from tarmac.plans.feed import FLIGHTS_CTE_SQL, WS_SQL, feed_table
+from tarmac.plans.feed import FLIGHTS_CTE_SQL, WS_SQL, feed_table, flights_table
 from tarmac.sources.tables import read_table, whole_key
 
 # ---------------------------------------------------------------- SQL forms
@@ -102,6 +104,27 @@ JOIN options a ON a.request_id = r.request_id AND a.leg = 1 AND a.position = 1
 JOIN options b ON b.request_id = r.request_id AND b.leg = 2 AND b.position = 1
 """
 
+BEST_ITINERARY_WINDOW_SQL = f"""
+WITH {FLIGHTS_CTE_SQL},
+{_REQUESTS_CTE_SQL},
+pairs AS (
+  SELECT r.*, a.flightno AS leg1_flightno, a.carrier AS leg1_carrier,
+         a.dep_time AS leg1_dep_time, a.arr_delay AS leg1_arr_delay,
+         b.flight_date AS leg2_date, b.flightno AS leg2_flightno, b.carrier AS leg2_carrier,
+         b.dep_time AS leg2_dep_time, b.arr_delay AS leg2_arr_delay,
+         a.arr_delay + b.arr_delay AS total_delay
+  FROM req r
+  JOIN flights a ON a.origin = r.x AND a.dest = r.y AND a.flight_date = r.trip_date
+   AND a.dep_time > 0 AND a.dep_time < 1200
+  JOIN flights b ON b.origin = r.y AND b.dest = r.z AND b.dep_time > 1200
+   AND b.flight_date BETWEEN r.trip_date + 1 AND r.trip_date + 3
+)
+SELECT * FROM pairs
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY total_delay,
+  leg1_arr_delay, leg1_dep_time, leg1_carrier, leg1_flightno,
+  leg2_date, leg2_dep_time, leg2_carrier, leg2_flightno) = 1
+"""
+
 BEST_ITINERARY_ALL_SQL = f"""
 WITH {FLIGHTS_CTE_SQL},
 eligible AS (
@@ -156,42 +179,61 @@ def trip_request_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_requests(spark, tables_dir)
 
 
-def requested_flights(spark: SparkSession, tables_dir: str, with_dates: bool
+def requested_flights(spark: SparkSession, tables_dir: str, with_dates: bool,
+                      flights: DataFrame | None = None,
+                      layovers: Sequence[int] = (trips.LAYOVER_DAYS,)
                       ) -> tuple[DataFrame, DataFrame]:
     """Flights that could serve some request, one row per message, and the
     parsed requests.  The semi-join runs before de-duplication, so only
-    candidate legs are shuffled."""
+    candidate legs are shuffled; a typed table ``flights`` needs neither decoding
+    nor de-duplication."""
     parsed = parsed_requests(spark, tables_dir)
+    if flights is not None:
+        legs = flights.select(*decode.MESSAGE_KEY, *trips.LEG_COLUMNS)
+        return trips.restrict_to_requests(legs, parsed, with_dates, layovers), parsed
     decoded = decode.decode_flights(feed_table(spark, tables_dir)).select(
         *decode.MESSAGE_KEY, *trips.LEG_COLUMNS)
-    candidates = trips.restrict_to_requests(decoded, parsed, with_dates)
+    candidates = trips.restrict_to_requests(decoded, parsed, with_dates, layovers)
     return decode.unique_messages(candidates), parsed
 
 
-def trip_candidate_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_candidate_legs(spark: SparkSession, tables_dir: str,
+                        flights: DataFrame | None = None) -> DataFrame:
     """Every flight that could be either leg of any request, any date."""
-    flights, _ = requested_flights(spark, tables_dir, with_dates=False)
+    flights, _ = requested_flights(spark, tables_dir, False, flights)
     return flights.select(*CANDIDATE_COLUMNS)
 
 
-def trip_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_options(spark: SparkSession, tables_dir: str,
+                 flights: DataFrame | None = None) -> DataFrame:
     """Per request, morning first legs and afternoon second legs two days
     later, each by ascending delay."""
-    flights, parsed = requested_flights(spark, tables_dir, with_dates=True)
+    flights, parsed = requested_flights(spark, tables_dir, True, flights)
     return trips.trip_options(flights, parsed)
 
 
-def best_itinerary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def best_itinerary(spark: SparkSession, tables_dir: str,
+                   flights: DataFrame | None = None) -> DataFrame:
     """Per request, the least-delayed pair of legs."""
-    flights, parsed = requested_flights(spark, tables_dir, with_dates=True)
+    flights, parsed = requested_flights(spark, tables_dir, True, flights)
     return trips.best_itinerary(flights, parsed)
 
 
-def best_itinerary_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def best_itinerary_all(spark: SparkSession, tables_dir: str,
+                       flights: DataFrame | None = None) -> DataFrame:
     """For every possible trip X-Y-Z and start date, the least-delayed pair of
     legs."""
-    flights = decode.flights(feed_table(spark, tables_dir), list(trips.LEG_COLUMNS))
-    return trips.best_itinerary_all(flights)
+    return trips.best_itinerary_all(
+        flights_table(spark, tables_dir, list(trips.LEG_COLUMNS), flights))
+
+
+def best_itinerary_window(spark: SparkSession, tables_dir: str,
+                          flights: DataFrame | None = None,
+                          layovers: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Per request, the least-delayed pair of legs when the second leg may fly
+    one to three days after the first."""
+    flights, parsed = requested_flights(spark, tables_dir, True, flights, layovers)
+    return trips.best_itinerary_window(flights, parsed, layovers)
 
 
 def busiest_route_date(flights: DataFrame) -> tuple[str, str, object] | None:
