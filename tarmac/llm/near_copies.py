@@ -83,8 +83,8 @@ def _sign(words: int):
                         bands.append(band.view(np.int64).tolist())
                     else:
                         bands.append([])
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                                                 ["doc_id", "node", "bands"])
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                                                 ["doc_id", "text_hash", "node", "bands"])
     return sign
 
 
@@ -155,8 +155,12 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, words: int = 5, toleran
     A row without an id joins the class of a text that it equals; a text that only
     such rows have is compared with nothing.
     """
-    signed = cut_lineage(docs.select("doc_id", "text").mapInArrow(_sign(words), "doc_id bigint, node bigint, bands array<bigint>"))
-    texts = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
+    signed = cut_lineage(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+                         .mapInArrow(_sign(words), "doc_id bigint, text_hash bigint, node bigint, bands array<bigint>"))
+    # The text that stands for all with equal runs is named by id and hash, as an id may come with several texts.
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash")))
+    texts = (signed.filter("node is not null").groupBy("node").agg(first.alias("first"), F.count("*").alias("n_copies"))
+             .select("node", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("text_hash"), "n_copies"))
     in_band = signed.select("node", F.explode("bands").alias("band")).distinct()
     hubs = (in_band.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
             .filter("hub < other").select("band", "hub"))
@@ -174,8 +178,9 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, words: int = 5, toleran
                       # Small groups share a task.
                       F.when(F.col("n") > PART // 8, F.xxhash64("root", low, high)).otherwise(F.pmod("root", F.lit(1024))).alias("task")))
     # A part meets itself in a group of its own and every other part in another.
-    held = texts.join(placed, "node").select("first_id", "node", "group", "part", "between", "split", "task")
-    found = cut_lineage(docs.select(F.col("doc_id").alias("first_id"), "text").join(held, "first_id")
+    held = texts.join(placed, "node").select("first_id", "text_hash", "node", "group", "part", "between", "split", "task")
+    found = cut_lineage(docs.select(F.col("doc_id").alias("first_id"), "text", F.xxhash64("text").alias("text_hash"))
+                        .join(held, ["first_id", "text_hash"]).drop("text_hash")
                         .dropDuplicates(["first_id", "node", "group"])
                         .groupBy("task").applyInArrow(_compare(words, threshold, tolerance),
                                                       "node bigint, root bigint, links bigint, final boolean"))

@@ -42,6 +42,8 @@ def made_up():
                 own[rng.randrange(60)] = "edit" + str(rng.randrange(9))
             rows.append((len(rows) + 1, " ".join(own)))
     rows += [(200, None), (201, ""), (202, "one two"), (203, "One  two"), (204, " ".join(text(9000))), (None, rows[3][1])]
+    # An id that comes with a second text, which is the first of its kind.
+    rows += [(1, "second " + rows[40][1])]
     return rows + [rows[0], rows[7]]
 
 
