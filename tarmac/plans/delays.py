@@ -1,7 +1,7 @@
 """Traffic counts, delay totals and rankings over the whole feed.
 
 Each job decodes the feed, or reads ``flights``, a typed flight table that
-``ingest_flights`` wrote: one row per message, nothing left to parse or drop.
+``ingest_flights`` or ``sources.archive`` wrote: nothing is left to parse or drop.
 """
 
 from __future__ import annotations

@@ -129,11 +129,11 @@ def feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flights_table(spark: SparkSession, tables_dir: str,
                   columns: list[str] | None = None,
                   flights: DataFrame | None = None) -> DataFrame:
-    """Typed flights, one row per message, narrowed to ``columns`` (plus the
-    message key) when given: those of the typed table ``flights``, or decoded
-    from the feed table."""
+    """Typed flights, one row per message, narrowed to ``columns`` when given:
+    those of the typed table ``flights``, or decoded from the feed table (then
+    with the message key)."""
     if flights is not None:
-        return flights.select(*decode.MESSAGE_KEY, *(columns or decode.FLIGHT_COLUMNS[2:]))
+        return flights.select(*columns) if columns else flights
     return decode.flights(feed_table(spark, tables_dir), columns)
 
 

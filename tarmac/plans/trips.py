@@ -189,8 +189,7 @@ def requested_flights(spark: SparkSession, tables_dir: str, with_dates: bool,
     nor de-duplication."""
     parsed = parsed_requests(spark, tables_dir)
     if flights is not None:
-        legs = flights.select(*decode.MESSAGE_KEY, *trips.LEG_COLUMNS)
-        return trips.restrict_to_requests(legs, parsed, with_dates, layovers), parsed
+        return trips.restrict_to_requests(flights, parsed, with_dates, layovers), parsed
     decoded = decode.decode_flights(feed_table(spark, tables_dir)).select(
         *decode.MESSAGE_KEY, *trips.LEG_COLUMNS)
     candidates = trips.restrict_to_requests(decoded, parsed, with_dates, layovers)

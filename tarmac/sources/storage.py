@@ -31,3 +31,11 @@ def read_written(spark: SparkSession, path: str, schema: StructType | str) -> Da
             if files.next().getPath().getName().endswith(".parquet"):
                 return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files directly in ``folder`` that Spark's readers would read."""
+    fs, jpath = _at(spark, folder)
+    statuses = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return sorted(s.getPath().toString() for s in statuses
+                  if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
