@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac import versioned
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.ranking import lowest_first, top_k_per_key
+from tarmac.session import cut_lineage
 
 BATCH = ["stream_name", "counter", "batch_id"]
 COUNTER_KEY = ["counter", "origin", "dest", "carrier"]
@@ -71,11 +72,12 @@ def counter_ranking(merged: DataFrame, counter: str, k: int = 10) -> DataFrame:
 
 # ----------------------------------------------------------------- compaction
 #
-# The state is a versioned table (see :mod:`tarmac.versioned`) with three
-# parts per version:
+# The state is a versioned table (see :mod:`tarmac.versioned`) with these parts:
 #   totals    compact totals per counter key (plus contributing rows)
 #   ledger    one row per folded batch: its write time and fingerprint
 #   progress  the last folded batch per stream
+#   folded    the delta rows that this version folded; those of all versions
+#             together tell what a batch contributed, should it be written again
 
 TOTALS_COLUMNS = [*COUNTER_KEY, "delay_sum", "total", "n_rows"]
 LEDGER_COLUMNS = [*BATCH, "written_at", "n_rows", "sum_delay", "sum_total"]
@@ -111,61 +113,49 @@ def _sum_totals(rows: DataFrame) -> DataFrame:
             .where(F.col("n_rows") > 0))
 
 
-def compact_counters(deltas: DataFrame, state_dir: str) -> int | None:
+def _fingerprints(valid: DataFrame) -> DataFrame:
+    """One row per batch (:data:`LEDGER_COLUMNS`)."""
+    return valid.groupBy(*BATCH).agg(
+        F.max("written_at").alias("written_at"), F.count(F.lit(1)).alias("n_rows"),
+        F.sum("delay_sum").cast("long").alias("sum_delay"),
+        F.sum("total").cast("long").alias("sum_total"))
+
+
+def compact_counters(deltas: DataFrame, state_dir: str) -> int:
     """Fold counter deltas into the compact totals under ``state_dir``.
 
-    Batches already folded with the same write are skipped; a batch written
-    again later replaces its earlier contribution (the earlier rows are
-    subtracted, the new ones added); a run that finds nothing new writes
-    nothing.  Should the deltas ever disagree with the ledger in a way an
-    incremental fold cannot undo (a folded write that changed in place or
-    disappeared) the totals are rebuilt from all valid deltas instead.
-    Returns the committed version.
+    ``deltas`` may be all that were ever written or only those since the last
+    run: what was folded stays counted when its deltas are gone.  Batches already
+    folded with the same write are skipped; a batch written again later replaces
+    its earlier contribution, and an older write that turns up late changes
+    nothing.  A run that finds nothing new writes nothing.  Returns the committed
+    version.
     """
     spark = deltas.sparkSession
-    deltas = deltas.select(*DELTA_COLUMNS)
     previous = current_version(spark, state_dir)
-    valid = valid_deltas(deltas)
-    summary = (valid.groupBy(*BATCH)
-               .agg(F.max("written_at").alias("written_at"),
-                    F.count(F.lit(1)).alias("n_rows"),
-                    F.sum("delay_sum").cast("long").alias("sum_delay"),
-                    F.sum("total").cast("long").alias("sum_total")))
-    summary = summary.persist()
-    try:
-        if previous is None:
-            ledger = None
-            changed = summary
-            rebuild = True
-        else:
-            ledger = versioned.read(spark, state_dir, "ledger")
-            changed = summary.join(ledger, LEDGER_COLUMNS, "left_anti")
-            in_place = changed.join(ledger.select(*BATCH, "written_at"),
-                                    [*BATCH, "written_at"], "left_semi")
-            vanished = ledger.join(summary, BATCH, "left_anti")
-            if changed.isEmpty() and vanished.isEmpty():
-                return previous
-            rebuild = not (in_place.isEmpty() and vanished.isEmpty())
-
-        if rebuild:
-            totals = _sum_totals(_contributions(valid, 1))
-        else:
-            base = versioned.read(spark, state_dir, "totals")
-            changed_batches = broadcast_if_small(changed.select(*BATCH))
-            added = valid.join(changed_batches, BATCH, "left_semi")
-            replaced = broadcast_if_small(
-                ledger.join(changed.select(*BATCH), BATCH, "left_semi")
-                .select(*BATCH, "written_at"))
-            removed = (deltas.join(replaced, [*BATCH, "written_at"], "left_semi")
-                       .distinct())
-            totals = _sum_totals(base.select(*TOTALS_COLUMNS)
-                                 .unionByName(_contributions(added, 1))
-                                 .unionByName(_contributions(removed, -1)))
-
-        progress = summary.groupBy("stream_name").agg(
-            F.max("batch_id").alias("last_batch_id"),
-            F.max("written_at").alias("last_written_at"))
-        return versioned.commit(spark, state_dir, {
-            "totals": totals, "ledger": summary, "progress": progress})
-    finally:
-        summary.unpersist()
+    incoming = valid_deltas(deltas)
+    if previous is None:
+        folded = cut_lineage(incoming)
+        totals, ledger = _sum_totals(_contributions(folded, 1)), _fingerprints(folded)
+    else:
+        known = versioned.read(spark, state_dir, "ledger")
+        newest = known.select(*BATCH, F.col("written_at").alias("_folded_at"))
+        changed = cut_lineage(
+            _fingerprints(incoming).join(known, LEDGER_COLUMNS, "left_anti").join(newest, BATCH, "left")
+            .where(F.col("_folded_at").isNull() | (F.col("written_at") >= F.col("_folded_at")))
+            .select(*BATCH))
+        if changed.isEmpty():
+            return previous
+        batches = broadcast_if_small(changed)
+        before = valid_deltas(versioned.read_all(spark, state_dir, "folded").join(batches, BATCH, "left_semi"))
+        # Rows of one write may arrive in parts, so earlier rows of the same write stay.
+        folded = cut_lineage(valid_deltas(before.unionByName(
+            incoming.join(batches, BATCH, "left_semi"))))
+        ledger = known.join(batches, BATCH, "left_anti").unionByName(_fingerprints(folded))
+        totals = _sum_totals(versioned.read(spark, state_dir, "totals").select(*TOTALS_COLUMNS)
+                             .unionByName(_contributions(folded, 1))
+                             .unionByName(_contributions(before, -1)))
+    progress = ledger.groupBy("stream_name").agg(
+        F.max("batch_id").alias("last_batch_id"), F.max("written_at").alias("last_written_at"))
+    return versioned.commit(spark, state_dir, {
+        "totals": totals, "ledger": ledger, "progress": progress, "folded": folded})

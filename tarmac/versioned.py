@@ -46,3 +46,10 @@ def read(spark: SparkSession, root: str, part: str) -> DataFrame | None:
     if latest is None:
         return None
     return spark.read.parquet(f"{root}/data/{latest[1]}/{part}")
+
+
+def read_all(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """Part ``part`` of every committed version together, for parts to which each
+    version adds rows instead of replacing them."""
+    runs = spark.read.parquet(f"{root}/versions").select("run_id").distinct().collect()
+    return spark.read.parquet(*[f"{root}/data/{r['run_id']}/{part}" for r in runs])

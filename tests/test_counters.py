@@ -81,3 +81,18 @@ def test_compaction_on_sample_tables(spark, tables_dir, scratch):
     got = counters.compacted_totals(spark, state).select(*counters.COUNTER_KEY, "delay_sum",
                                                          "total")
     assert_same_rows(got.toPandas(), counters.merge_totals(deltas).toPandas())
+
+
+def test_folded_deltas_may_be_purged(spark, scratch):
+    state = f"{scratch}/purged"
+    counters.compact_counters(_deltas(spark, FIRST), state)
+    last = counters.compact_counters(_deltas(spark, LATER), state)   # the first ones are gone
+    everything = _totals(counters.merge_totals(_deltas(spark, FIRST + LATER)))
+    assert _totals(counters.compacted_totals(spark, state)) == everything
+    # A replaced write that turns up again is older than what was folded.
+    assert counters.compact_counters(_deltas(spark, [FIRST[3]]), state) == last
+    # A folded batch written once more replaces its contribution, whose deltas are gone.
+    again = [("s2", 0, "route_carrier", "BOS", "ATL", "DL", 2, 3, _t(9))]
+    counters.compact_counters(_deltas(spark, again), state)
+    assert _totals(counters.compacted_totals(spark, state)) == everything | {
+        ("route_carrier", "BOS", "ATL", "DL"): (2, 3)}
