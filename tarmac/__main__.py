@@ -17,6 +17,7 @@ the same folder resumes where it stopped.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from tarmac.plans.catalog import JOBS
 from tarmac.session import build_session
@@ -80,6 +81,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one batch job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
+    run.add_argument("--flights", help="typed flight table to read instead of the feed")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     stream = sub.add_parser("stream", help="start a streaming job and keep it running")
@@ -94,13 +96,17 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--max-per-trigger", type=int,
                         help="files (landing) or offsets (Kafka) per micro-batch")
     args = parser.parse_args(argv)
+    if (args.command == "run" and args.flights
+            and "flights" not in inspect.signature(JOBS[args.job]).parameters):
+        parser.error(f"{args.job} does not read flights")
     if args.command == "list":
         for name in sorted(JOBS):
             print(name)
         return
     spark = build_session()
     if args.command == "run":
-        result = JOBS[args.job](spark, args.tables)
+        typed = {"flights": spark.read.parquet(args.flights)} if args.flights else {}
+        result = JOBS[args.job](spark, args.tables, **typed)
         if args.out:
             result.write.parquet(args.out)
         else:

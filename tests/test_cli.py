@@ -25,3 +25,13 @@ def test_run_writes_result(spark, scratch):
     assert result.count() == 10
     with pytest.raises(Exception):
         main(["run", "top_airports", "--tables", tables, "--out", out])
+
+
+def test_run_on_the_typed_table(spark, scratch):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    flights, out = f"{scratch}/flights", f"{scratch}/top_airports"
+    main(["run", "ingest_flights", "--tables", tables, "--out", flights])
+    main(["run", "top_airports", "--tables", tables, "--flights", flights, "--out", out])
+    assert spark.read.parquet(out).count() == 10
+    with pytest.raises(SystemExit):
+        main(["run", "merge_totals", "--tables", tables, "--flights", flights])
