@@ -47,5 +47,16 @@ def test_depleted_documents_are_rejected(spark):
     assert {r.doc_id for r in found if r.kept} == {99}
 
 
+def test_texts_lose_their_frequent_lines(spark):
+    notice = "Notice {} stands in many documents"
+    own = lambda i: f"\nown {'a' * (i + 1)}\n\nown {'b' * (i + 1)}\n"
+    rows = [(i, own(i).replace("\n\n", f"\n{notice.format(i)}\n\n{notice.format(7)}\n"), "a") for i in range(30)]
+    rows += [rows[0], (50, notice.format(1), "b"), (51, None, "a"), (52, notice.format(2), "a"), (None, "x\n", "a")]
+    found = line_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    want = [(i, own(i)) for i in [0, *range(30)]]
+    want += [(50, notice.format(1)), (51, None), (52, ""), (None, "x\n")]
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(want, key=str)
+
+
 def test_no_rows(spark):
     assert line_rules(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
