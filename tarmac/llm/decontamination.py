@@ -59,32 +59,27 @@ def rarest_terms(docs: DataFrame, windows: DataFrame, n_terms: int) -> DataFrame
             .select("phrase", "items", "term", "offset", "rank"))
 
 
-def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where the given terms stand in the documents: key, doc_id, term, at."""
-    return (docs.select(text_key().alias("key"), "doc_id",
-                        F.posexplode(terms_of(F.col("text"))).alias("at", "term"))
-            .join(broadcast_if_small(terms.select("term").distinct()), "term"))
-
-
 def near_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, n_terms: int = 3,
                  span: int = 20) -> DataFrame:
     """Proximity matches: documents that hold the rarest terms of a benchmark
-    window within ``span`` words, in any order: doc_id, phrase, items, at (the
-    first word of the ``span`` words' range that holds them).
-
-    Ranges overlap by half, so terms within ``span / 2`` words are never missed.
+    window within ``span`` words, in any order: key, doc_id, phrase, items, at
+    (the first word of each ``span`` words that begin with one of the terms and
+    hold them all).
     """
     wanted = cut_lineage(rarest_terms(docs, benchmark_windows(benchmark, length), n_terms))
-    needed = wanted.groupBy("phrase").agg(F.countDistinct("term").alias("needed"))
-    half = span // 2
-    range_ = F.floor(F.col("at") / half)
-    return (postings(docs, wanted).join(wanted, "term")
-            .withColumn("range", F.explode(F.array(range_, range_ - 1)))
-            .groupBy("key", "doc_id", "phrase", "items", "range")
-            .agg(F.countDistinct("term").alias("found"))
-            .join(needed, "phrase").filter("found = needed")
-            .select("doc_id", "phrase", "items",
-                    F.greatest(F.col("range") * half, F.lit(0)).alias("at")))
+    terms = F.bit_or(F.expr("shiftleft(1, rank)"))
+    numbered = wanted.withColumn("window", F.xxhash64("phrase"))
+    needed = numbered.groupBy("window", "phrase", "items").agg(terms.alias("needed"))
+    # Most documents lack a term of most windows; only the others' places are compared.
+    holders = (docs.select(text_key().alias("key"), "doc_id", F.posexplode(terms_of(F.col("text"))).alias("at", "term"))
+               .join(broadcast_if_small(numbered.select("window", "term", "rank")), "term")
+               .groupBy("key", "doc_id", "window")
+               .agg(terms.alias("found"), F.collect_set(F.struct("at", "rank")).alias("places"))
+               .join(broadcast_if_small(needed), "window").filter("found = needed"))
+    ahead = Window.partitionBy("key", "doc_id", "window").orderBy("at").rangeBetween(0, span - 1)
+    return (holders.select("key", "doc_id", "window", "phrase", "items", "needed", F.inline("places"))
+            .withColumn("near", terms.over(ahead)).filter("near = needed")
+            .select("key", "doc_id", "phrase", "items", "at").distinct())
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10,
@@ -126,15 +121,21 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10) -
 
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its words inside passages of ten benchmark words, and the
-    items they come from."""
-    found = find_passages(read(spark, tables, "documents").select("doc_id", "text"),
-                          read(spark, tables, "benchmark"))
+    items they come from; then the benchmark windows whose rarest terms stand
+    close together in it, and the number of their items."""
+    docs, benchmark = read(spark, tables, "documents").select("doc_id", "text"), read(spark, tables, "benchmark")
+    found = find_passages(docs, benchmark)
+    near = cut_lineage(near_matches(docs, benchmark).groupBy("key").agg(
+        F.countDistinct("phrase").alias("n_near"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("items")))).cast("bigint").alias("n_near_items")))
     covered = F.flatten(F.transform("matches", lambda m: F.sequence(
         m["start"], m["start"] + F.size(m["phrase"]) - 1)))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["items"]))))
-    return (found.select("doc_id", "n_words",
+    return (found.select(text_key().alias("key"), "doc_id", "n_words",
                          F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"),
                          items.alias("items"))
+            .join(near, "key", "left")
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                     F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
-                    (F.col("n_hit") > 0).alias("contaminated")))
+                    (F.col("n_hit") > 0).alias("contaminated"),
+                    *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_near", "n_near_items")]))

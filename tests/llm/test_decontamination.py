@@ -65,3 +65,14 @@ def test_proximity_in_any_order(spark):
                                   (3, "alpha " + "q " * 40 + "beta gamma")], "doc_id bigint, text string")
     bench = spark.createDataFrame([(9, "alpha beta gamma")], "item_id bigint, text string")
     assert {r.doc_id for r in near_matches(docs, bench).collect()} == {1, 2}
+
+
+def test_proximity_wherever_the_terms_stand(spark):
+    place = lambda at: " ".join({at: "alpha", at + gap: "beta"}.get(i, "q") for i in range(60))
+    rows = []
+    for gap in (1, 11, 19, 20):
+        rows += [(100 * gap + at, place(at)) for at in range(25)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(9, "beta alpha")], "item_id bigint, text string")
+    found = {(r.doc_id, r["at"]) for r in near_matches(docs, bench, span=20).collect()}
+    assert found == {(100 * gap + at, at) for gap in (1, 11, 19) for at in range(25)}
