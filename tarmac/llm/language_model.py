@@ -2,9 +2,11 @@
 
 The model reads subword ids.  Each position attends to those before it in its
 window and predicts the class of the next subword, and the class its members in
-proportion to their counts.  It is trained in numpy on a bounded sample.  A long
-text is cut into windows that overlap, and each subword is scored once, in the
-window that gives it the most context.
+proportion to their counts.  A long text is cut into windows that overlap, and
+each subword is scored once, in the window that gives it the most context.
+
+The model learns from every window of the training texts.  Tasks train copies of
+it on the windows they hold, and the copies' changes are averaged after each round.
 
 A word's probability mixes the model's with the word's share of all training
 words.  Those are counted over the whole corpus: blocks of documents report
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,11 @@ from tarmac.llm.hashing import CASELESS, PrefixHashes, mix, text_bytes, word_bou
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW, OVERLAP = 32, 8
 WIDTH, CLASSES = 16, 64
+COLUMNS = 200                    # common subwords whose followers tell the classes
+BATCH = 256                      # windows in a training step
+TASK_WINDOWS = 50_000            # fewer are not worth a copy of the model
+# Which eighths of the windows a round learns from, and how fast.
+ROUNDS = (((0,), 0.01), ((1,), 0.01), ((2, 3), 0.01), ((4, 5), 0.005), ((6, 7), 0.002))
 END_OF_TEXT = np.uint64(1)       # stands for the end among word hashes
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -135,18 +143,14 @@ class AttentionModel:
                 "near": np.bincount(self.distance.ravel(), ds.sum(0).ravel(), WINDOW).astype(np.float32),
                 "direct": e @ flat(d), "out": flat(f["h"]).T @ flat(d), "bias": flat(d).sum(0)}
 
-    def train(self, x: np.ndarray, wanted: np.ndarray, counts: np.ndarray, steps: int, batch: int = 128,
-              rate: float = 0.01) -> None:
-        """Adam on random batches of windows."""
-        r = np.random.default_rng(2)
+    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float) -> None:
+        """Adam, one step for each batch of windows."""
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        for step in range(1, steps + 1 if len(x) else 1):
-            at = r.integers(0, len(x), batch)
-            now = rate * min(1, 2 * (1 - step / (steps + 1)))
-            for k, g in self.gradients(x[at], wanted[at], counts[at]).items():
+        for step, batch in enumerate(batches, 1):
+            for k, g in self.gradients(*batch).items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
-                self.p[k] -= (now * (first[k] / (1 - 0.9 ** step))
+                self.p[k] -= (rate * (first[k] / (1 - 0.9 ** step))
                               / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
 
@@ -163,6 +167,43 @@ def windows(begin: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(at, last - 1), counts
 
 
+# --- sums over all training texts
+
+Chunks = Iterable[tuple[np.ndarray, np.ndarray]]   # subword ids of some texts, and where each text begins
+
+
+def _store_subwords(splitter: Subwords):
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                ids, _, begin = Texts(batch.column(0).slice(at, 512)).subwords(splitter)
+                yield pa.RecordBatch.from_pydict({"ids": [zstandard.compress(ids.astype(np.int32).tobytes())],
+                                                  "begin": [begin.astype(np.int64).tobytes()]})
+    return store
+
+
+def _summed(stored: DataFrame, measure: Callable[[Chunks], np.ndarray], size: int, parts: int = 16) -> np.ndarray:
+    """The sum over all tasks of the ``size`` numbers that ``measure`` makes of a task's
+    texts.  Each of ``parts`` stretches of them is added up in a task of its own."""
+    pack = lambda x: zstandard.compress(x.astype(np.float32).tobytes(), 1)
+    unpack = lambda x: np.frombuffer(zstandard.decompress(x), np.float32)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = ((np.frombuffer(zstandard.decompress(i.as_py()), np.int32), np.frombuffer(b.as_py(), np.int64))
+                  for batch in batches for i, b in zip(batch.column("ids"), batch.column("begin")))
+        for k, part in enumerate(np.array_split(measure(chunks), parts)):
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([pack(part)], pa.binary())], ["part", "sums"])
+
+    def add(key: tuple, rows: pa.Table) -> pa.Table:
+        total = 0.0
+        for part in rows["sums"]:
+            total = total + unpack(part.as_py()).astype(np.float64)
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "sums": pa.array([pack(total)], pa.binary())})
+
+    found = stored.mapInArrow(each, "part int, sums binary").groupBy("part").applyInArrow(add, "part int, sums binary").collect()
+    return np.concatenate([unpack(r.sums) for r in sorted(found, key=lambda r: r.part)]) if found else np.zeros(size, np.float32)
+
+
 class LanguageModel:
     """The attention model with its subword classes."""
 
@@ -176,17 +217,52 @@ class LanguageModel:
         before[begin] = self.splitter.end
         return before
 
-    def learn(self, texts: pa.ChunkedArray, steps: int) -> None:
+    def _count(self, chunks: Chunks) -> np.ndarray:
+        return sum((np.bincount(ids, minlength=self.splitter.n_ids) for ids, _ in chunks), np.zeros(self.splitter.n_ids))
+
+    def _count_follows(self, column: np.ndarray) -> Callable[[Chunks], np.ndarray]:
+        def count(chunks: Chunks) -> np.ndarray:
+            total = np.zeros(self.splitter.n_ids * (COLUMNS + 1), np.float32)
+            for ids, begin in chunks:
+                pairs, n = np.unique(ids.astype(np.int64) * (COLUMNS + 1) + column[self._inputs(ids, begin)], return_counts=True)
+                total[pairs] += n
+            return total
+        return count
+
+    def _batches(self, chunks: Chunks, eighths: tuple[int, ...], repeats: int, used: np.ndarray):
+        """The windows of some eighths in random order; ``used`` counts their subwords."""
+        r = np.random.default_rng(2)
+        chunks = list(chunks) if repeats > 1 else chunks
+        for _ in range(repeats):
+            for ids, begin in chunks:
+                before = self._inputs(ids, begin)
+                at, counts = windows(begin, len(ids))
+                mine = r.permutation(np.flatnonzero(np.isin(np.arange(len(at)) % 8, eighths)))
+                for some in np.array_split(mine, -(-len(mine) // BATCH)) if len(mine) else []:
+                    x = before[at[some]]
+                    used += np.bincount(x.ravel(), minlength=len(used))
+                    yield x, self.classes[ids[at[some]]], counts[some]
+
+    def _train_copy(self, eighths: tuple[int, ...], rate: float, repeats: int) -> Callable[[Chunks], np.ndarray]:
+        """Changes of the weights, times the subwords that they were learned from, and the number of those."""
+        def train(chunks: Chunks) -> np.ndarray:
+            old, used = {k: v.copy() for k, v in self.attention.p.items()}, np.zeros(self.splitter.n_ids)
+            self.attention.train(self._batches(chunks, eighths, repeats, used), rate)
+            change = {k: (v - old[k]) * (used[:, None] if k == "ids" else used.sum()) for k, v in self.attention.p.items()}
+            self.attention.p = old
+            return np.concatenate([used, *(c.ravel() for c in change.values())])
+        return train
+
+    def learn(self, stored: DataFrame, steps: int) -> None:
+        """Learn from all texts in ``stored``.  Few texts are repeated until they make ``steps`` steps."""
         n_ids = self.splitter.n_ids
-        ids, _, begin = Texts(texts).subwords(self.splitter) if len(texts) else (np.zeros(0, np.int64),) * 3
-        before = self._inputs(ids, begin) if len(ids) else ids
-        seen = np.bincount(ids, minlength=n_ids)
+        seen = _summed(stored, self._count, n_ids).astype(np.float64)
         # Subwords that follow alike ones share a class.
-        common = np.argsort(-seen, kind="stable")[:200]
-        column = np.full(n_ids, 200)
-        column[common] = np.arange(200)
-        follows = np.bincount(ids * 201 + column[before], minlength=n_ids * 201).reshape(n_ids, 201).astype(np.float32)
-        share = follows.sum(0) / max(1, len(ids)) + 1e-6
+        common = np.argsort(-seen, kind="stable")[:COLUMNS]
+        column = np.full(n_ids, COLUMNS)
+        column[common] = np.arange(COLUMNS)
+        follows = _summed(stored, self._count_follows(column), n_ids * (COLUMNS + 1)).reshape(n_ids, COLUMNS + 1)
+        share = follows.sum(0, dtype=np.float64).astype(np.float32) / np.float32(max(1, seen.sum())) + 1e-6
         follows = np.sqrt((follows + 5 * share) / (follows.sum(1, keepdims=True) + 5 * share.sum()))
         centres = follows[common[:CLASSES]]
         often = np.argsort(-seen, kind="stable")[:8000]
@@ -198,9 +274,19 @@ class LanguageModel:
         self.classes = np.argmax(follows @ centres.T, axis=1)
         smooth = seen + 0.05
         self.within = np.log10(smooth / np.bincount(self.classes, smooth, CLASSES)[self.classes])
-        if len(ids):
-            at, counts = windows(begin, len(ids))
-            self.attention.train(before[at], self.classes[ids[at]], counts, steps)
+        n_windows = seen.sum() / (WINDOW - OVERLAP)
+        if not n_windows:
+            return
+        repeats = max(1, round(steps * BATCH / n_windows))
+        held = stored.coalesce(max(1, int(n_windows // TASK_WINDOWS)))
+        p = self.attention.p
+        for eighths, rate in ROUNDS:
+            sums = _summed(held, self._train_copy(eighths, rate, repeats), n_ids + sum(v.size for v in p.values()))
+            used, at = sums[:n_ids], n_ids
+            for k, v in p.items():
+                by = used[:, None] if k == "ids" else used.sum()
+                v += sums[at:at + v.size].reshape(v.shape) / np.maximum(1, by)
+                at += v.size
 
     def score(self, ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """log10 probability of each subword, given those before it in its text."""
@@ -279,23 +365,20 @@ def _score(model: LanguageModel, n: int, distinct: int, n_buckets: int, word_sha
     return score
 
 
-def score_texts(docs: DataFrame, learned: Column, ranks: bytes, max_sample: int = 3000, steps: int = 400,
+def score_texts(docs: DataFrame, learned: Column, ranks: bytes, steps: int = 400,
                 word_share: float = 0.6) -> DataFrame:
     """Per row of ``docs``: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
-    Words are counted in all rows for which ``learned`` holds; the attention model
-    is trained on about ``max_sample`` of them.  ``ranks`` is the content of a
+    Words are counted in all rows for which ``learned`` holds, and the attention
+    model is trained on the whole texts of all of them.  ``ranks`` is the content of a
     tokenizer's rank file.  Scores are log10 probabilities of the whole text with
     its end; ``base_score`` is that of the smoothed word counts alone.  A null
     text is empty and scores its end only; a null id stays null.
     """
     docs = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("_learned"))
-    rows = docs.filter("_learned").count()
-    share = min(1.0, max_sample / max(1, rows))
-    sample = docs.filter("_learned").filter(F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1_000_000)) < int(share * 1_000_000))
     model = LanguageModel(Subwords(ranks))
-    # A stretch of each sampled text is enough to learn from.
-    model.learn(sample.select(F.substring("text", 1, 4000).alias("text")).toArrow()["text"], steps)
+    model.learn(cut_lineage(docs.filter("_learned").select("text")
+                            .mapInArrow(_store_subwords(model.splitter), "ids binary, begin binary")), steps)
 
     blocked, n_blocks = in_blocks(docs)
     n_buckets = max(48, n_blocks // 8)

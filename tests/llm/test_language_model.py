@@ -59,5 +59,12 @@ def test_scores(spark, ranks):
     assert all(r.score < 0 for r in found)
 
 
+def test_learns_from_the_ends_of_long_texts(spark, ranks):
+    rows = [(i, "so " * 1500 + "walk home " * 200) for i in range(20)] + [(100, "walk home " * 20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = score_texts(docs, F.col("doc_id") < 100, ranks, steps=60).filter("doc_id = 100").first()
+    assert found.score > found.base_score + 5
+
+
 def test_no_rows(spark, ranks):
     assert score_texts(spark.createDataFrame([], "doc_id bigint, text string"), F.lit(True), ranks, steps=1).count() == 0
