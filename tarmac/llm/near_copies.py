@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import cut_lineage, read
@@ -144,17 +144,13 @@ def _compare(words: int, threshold: float, tolerance: float):
     return compare
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.8, words: int = 5, tolerance: float = 1e-5) -> DataFrame:
-    """Per row of ``docs``: doc_id, class_id, n_links, n_copies.
+def _row_name(text_hash) -> Column:
+    """Names a row by its id and text, as an id may come with several texts."""
+    return F.xxhash64("doc_id", text_hash)
 
-    Documents in one class are connected by pairs whose sets of ``words``-word
-    runs have a Jaccard similarity of ``threshold`` or more; class_id is the
-    smallest doc_id among them.  n_links counts the other texts that are similar to
-    this one, texts with equal runs counting once; n_copies counts the rows with
-    equal runs.  Null texts and those without words are alone in their class.
-    A row without an id joins the class of a text that it equals; a text that only
-    such rows have is compared with nothing.
-    """
+
+def _classes(docs: DataFrame, threshold: float, words: int, tolerance: float) -> DataFrame:
+    """What ``near_copies`` finds, with the name of each row and a number for its class."""
     signed = cut_lineage(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
                          .mapInArrow(_sign(words), "doc_id bigint, text_hash bigint, node bigint, bands array<bigint>"))
     # The text that stands for all with equal runs is named by id and hash, as an id may come with several texts.
@@ -191,17 +187,35 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, words: int = 5, toleran
                .select("node", "first_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                        F.coalesce("root", "node").alias("root")))
     first = classes.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return (signed.select("doc_id", "node").join(classes.join(first, "root").drop("first_id", "root"), "node", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+    return (signed.select("doc_id", "node", _row_name("text_hash").alias("name"))
+            .join(classes.join(first, "root").drop("first_id"), "node", "left")
+            .select("name", F.coalesce("root", "name").alias("class"), "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("n_copies", F.lit(1)).cast("bigint").alias("n_copies")))
 
 
+def near_copies(docs: DataFrame, threshold: float = 0.8, words: int = 5, tolerance: float = 1e-5) -> DataFrame:
+    """Per row of ``docs``: doc_id, class_id, n_links, n_copies.
+
+    Documents in one class are connected by pairs whose sets of ``words``-word
+    runs have a Jaccard similarity of ``threshold`` or more; class_id is the
+    smallest doc_id among them.  n_links counts the other texts that are similar to
+    this one, texts with equal runs counting once; n_copies counts the rows with
+    equal runs.  Null texts and those without words are alone in their class.
+    A row without an id joins the class of a text that it equals; a text that only
+    such rows have is compared with nothing.
+    """
+    return _classes(docs, threshold, words, tolerance).drop("name", "class")
+
+
 def one_of_each(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each class the smallest doc_id
-    stays.  Rows without an id stay; rows with one id stay or go together."""
-    copies = near_copies(docs, threshold, words).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without near copies: of each class one row with the
+    smallest doc_id stays, or one without an id if no other is there.  Equal rows
+    are copies too, also without words."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "name"))["name"]
+    kept = _classes(docs, threshold, words, 1e-5).groupBy("class").agg(first.alias("_name")).select("_name")
+    return (docs.withColumn("_name", _row_name(F.xxhash64("text"))).join(kept, "_name", "left_semi")
+            .dropDuplicates(["_name"]).select(docs.columns))
 
 
 def near_copy_classes(spark: SparkSession, tables: str) -> DataFrame:

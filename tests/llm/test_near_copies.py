@@ -4,7 +4,7 @@ import random
 
 from tarmac.llm import near_copies as module
 from tarmac.llm.components import components
-from tarmac.llm.near_copies import near_copies
+from tarmac.llm.near_copies import near_copies, one_of_each
 
 
 def runs(text):
@@ -55,6 +55,15 @@ def test_equals_all_pairs(spark, monkeypatch):
         assert sorted((tuple(r) for r in near_copies(docs).collect()), key=str) == plain(rows)
 
 
+def test_one_of_each_tells_texts_of_one_id_apart(spark):
+    text = lambda c: " ".join(f"{c}{k}" for k in range(40))
+    rows = [(1, text("a")), (2, text("a") + " more"), (2, text("b")), (3, text("c")), (3, text("c")),
+            (None, text("a")), (None, text("d")), (None, text("d")), (4, None), (5, "")]
+    found = one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [rows[0], rows[2], rows[3], rows[6], rows[8], rows[9]]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
 def test_no_rows(spark):
     assert near_copies(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
