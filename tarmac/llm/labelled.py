@@ -6,17 +6,25 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import new_run_dir
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column,
                     max_rows: int) -> DataFrame:
     """doc_id, text and ``label`` of about ``max_rows`` labelled documents for
     which ``usable`` holds, chosen by a hash of the id; fewer if there are fewer.
-    Labels other than 0 and 1 are left out."""
+    Labels other than 0 and 1 are left out, null texts are empty.
+
+    The ids go to every task, as ``max_rows`` bounds them, and the sample is stored, so
+    that each pass over it reads these texts only."""
     known = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
              .filter(usable & F.col("label").isin(0, 1)))
     share = min(1.0, max_rows / max(1, known.count()))
     picked = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(picked, "doc_id")
+    path = new_run_dir(docs.sparkSession, "labelled")
+    (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")
+     .write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
 
 
 class Logistic:

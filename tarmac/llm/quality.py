@@ -65,19 +65,21 @@ def _apply(docs: DataFrame, model: QualityModel, result: str) -> DataFrame:
     return kept.mapInArrow(run, f"{kinds}, {result} " + ("array<double>" if result == "features" else "double"))
 
 
-def learn_quality(sample: DataFrame, dictionary_bytes: int = 112_640, dictionary_texts: int = 3000) -> QualityModel:
+def learn_quality(sample: DataFrame, dictionary_bytes: int = 112_640, dictionary_chunks: int = 4000) -> QualityModel:
     """A model from ``sample`` rows (doc_id, text, label 1 for good).
 
-    Each dictionary is built from one chunk of up to ``dictionary_texts`` texts;
-    the calibration uses the whole texts of all rows.  Without rows of a label,
+    Whole texts are cut into chunks, and each dictionary is built from up to
+    ``dictionary_chunks`` of them, wherever in a text they stand; the calibration uses
+    the whole texts of all rows.  Without rows of a label,
     or with too few to build a dictionary, that side compresses without one.
     """
     pieces = {0: [], 1: []}
-    at = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.greatest(F.length("text") - CHUNK, F.lit(0)) + 1).cast("int") + 1
+    chunks = sample.select("doc_id", "label", F.posexplode(
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))).alias("at", "piece"))
     for label, into in pieces.items():
-        rows = (sample.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "text").limit(dictionary_texts)
-                .select(F.col("text").substr(at, F.lit(CHUNK)).alias("piece")).collect())
-        into += [r["piece"].encode() for r in rows if r["piece"]]
+        rows = (chunks.filter(F.col("label") == label).select(F.xxhash64("doc_id", "at").alias("order"), "piece")
+                .orderBy("order", "piece").limit(dictionary_chunks).collect())
+        into += [r["piece"].encode() for r in rows]
 
     def dictionary(samples: list[bytes]) -> bytes:
         # A dictionary much larger than its samples cannot be trained.

@@ -36,8 +36,8 @@ _ODD = re.compile(r" (?:\s|\Z)")
 # Words of these characters are split alike whatever the version of the Unicode tables.
 _KNOWN = re.compile(r"[\t\n\r -~À-ÖØ-öø-ſ]*")
 
-MAX_WORDS = 600_000
-BATCH_BYTES = 2 << 20
+MAX_WORDS = 300_000
+BATCH_BYTES = 1 << 20
 
 
 class WordTokens:
