@@ -85,7 +85,7 @@ LEDGER_COLUMNS = [*BATCH, "written_at", "n_rows", "sum_delay", "sum_total"]
 
 def current_version(spark, state_dir: str) -> int | None:
     latest = versioned.current(spark, state_dir)
-    return None if latest is None else latest[0]
+    return latest.number if latest.parts else None
 
 
 def compacted_totals(spark, state_dir: str) -> DataFrame | None:
@@ -128,34 +128,41 @@ def compact_counters(deltas: DataFrame, state_dir: str) -> int:
     run: what was folded stays counted when its deltas are gone.  Batches already
     folded with the same write are skipped; a batch written again later replaces
     its earlier contribution, and an older write that turns up late changes
-    nothing.  A run that finds nothing new writes nothing.  Returns the committed
-    version.
+    nothing.  A run that finds nothing new writes nothing, and one that another run
+    overtakes starts again from that run's totals.  Returns the committed version.
     """
+    return versioned.until_committed(lambda: _compact_once(deltas, state_dir))
+
+
+def _compact_once(deltas: DataFrame, state_dir: str) -> int:
     spark = deltas.sparkSession
-    previous = current_version(spark, state_dir)
+    base = versioned.current(spark, state_dir)
     incoming = valid_deltas(deltas)
-    if previous is None:
+    if not base.parts:
         folded = cut_lineage(incoming)
         totals, ledger = _sum_totals(_contributions(folded, 1)), _fingerprints(folded)
     else:
-        known = versioned.read(spark, state_dir, "ledger")
+        known = versioned.read(spark, state_dir, "ledger", base)
         newest = known.select(*BATCH, F.col("written_at").alias("_folded_at"))
         changed = cut_lineage(
             _fingerprints(incoming).join(known, LEDGER_COLUMNS, "left_anti").join(newest, BATCH, "left")
             .where(F.col("_folded_at").isNull() | (F.col("written_at") >= F.col("_folded_at")))
-            .select(*BATCH))
+            .select(*BATCH, F.col("_folded_at").isNotNull().alias("_again")))
         if changed.isEmpty():
-            return previous
-        batches = broadcast_if_small(changed)
-        before = valid_deltas(versioned.read_all(spark, state_dir, "folded").join(batches, BATCH, "left_semi"))
+            return base.number
+        batches = broadcast_if_small(changed.select(*BATCH))
+        # What was folded is read again only for batches that were written again.
+        again = changed.where("_again").select(*BATCH)
+        before = (incoming.limit(0) if again.isEmpty() else valid_deltas(
+            versioned.read(spark, state_dir, "folded", base).join(broadcast_if_small(again), BATCH, "left_semi")))
         # Rows of one write may arrive in parts, so earlier rows of the same write stay.
         folded = cut_lineage(valid_deltas(before.unionByName(
             incoming.join(batches, BATCH, "left_semi"))))
         ledger = known.join(batches, BATCH, "left_anti").unionByName(_fingerprints(folded))
-        totals = _sum_totals(versioned.read(spark, state_dir, "totals").select(*TOTALS_COLUMNS)
+        totals = _sum_totals(versioned.read(spark, state_dir, "totals", base).select(*TOTALS_COLUMNS)
                              .unionByName(_contributions(folded, 1))
                              .unionByName(_contributions(before, -1)))
     progress = ledger.groupBy("stream_name").agg(
         F.max("batch_id").alias("last_batch_id"), F.max("written_at").alias("last_written_at"))
-    return versioned.commit(spark, state_dir, {
-        "totals": totals, "ledger": ledger, "progress": progress, "folded": folded})
+    return versioned.commit(spark, state_dir, {"totals": totals, "ledger": ledger, "progress": progress},
+                            after=base, add={"folded": folded})

@@ -10,6 +10,8 @@ modified_at)``; ``line`` is null for empty files and markers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,10 +108,21 @@ def _finite_double(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
-def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
+def good_line(kind: Column, line: Column) -> Column:
+    """Whether a loader takes the line: it has its kind's fields, and the average of a
+    snapshot line is a finite number."""
+    fields = F.split(line, ",", -1)
+    good = (kind == "trip_legs") & (F.size(fields) == len(LEG_LAYOUT))
+    for name, layout in SNAPSHOT_LAYOUTS.items():
+        average = F.get(fields, F.lit(layout.index("delayavg")))
+        good = good | ((kind == name) & (F.size(fields) == len(layout)) & _finite_double(average).isNotNull())
+    return F.coalesce(good, F.lit(False))
+
+
+def parse_snapshot_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Snapshot lines split by their kind's layout: ``root, kind, origin,
-    dest, carrier, delayavg``.  Lines with another field count, or whose
-    average is not a finite number, are skipped; repeats stay."""
+    dest, carrier, delayavg`` and the ``extra`` columns.  Lines with another field count,
+    or whose average is not a finite number, are skipped; repeats stay."""
     fields = F.split(F.col("line"), ",", -1)
     parsed = None
     for kind, layout in SNAPSHOT_LAYOUTS.items():
@@ -120,7 +133,7 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
             (cols["dest"] if "dest" in cols else F.lit(None).cast("string")).alias("dest"),
             (cols["carrier"] if "carrier" in cols else F.lit(None).cast("string"))
             .alias("carrier"),
-            _finite_double(cols["delayavg"]).alias("delayavg"))
+            _finite_double(cols["delayavg"]).alias("delayavg"), *extra)
         parsed = rows if parsed is None else parsed.unionByName(rows)
     return parsed.where(F.col("delayavg").isNotNull())
 
@@ -177,7 +190,11 @@ def leg_table(scanned: DataFrame) -> DataFrame:
     many times is combined before the shuffle instead of gathered in one
     task.
     """
-    legs = parse_leg_lines(scanned.where(F.col("kind") == "trip_legs"))
+    return newest_legs(parse_leg_lines(scanned.where(F.col("kind") == "trip_legs")))
+
+
+def newest_legs(legs: DataFrame) -> DataFrame:
+    """The newest version of each (root, id) of parsed legs."""
     fields = [c for c in LEG_TABLE_COLUMNS if c not in ("root", "id")]
     newest = F.max(F.struct("n", "file_path", "line_no", *fields)).alias("_newest")
     return (legs.groupBy("root", "id").agg(newest)

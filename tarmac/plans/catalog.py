@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import counters, delays, exports, feed, live, reports, trips
+from tarmac.plans import counters, delays, exports, feed, kept, live, reports, trips
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -63,6 +63,11 @@ BATCH_JOBS: dict[str, Job] = {
     "late_arrivals": reports.late_arrivals,
     "counter_reconciliation": reports.counter_reconciliation,
     "trip_carrier_guide": reports.trip_carrier_guide,
+    "reliable_rankings": reports.reliable_rankings,
+    "carrier_head_to_head": reports.carrier_head_to_head,
+    "missed_connections": reports.missed_connections,
+    "arrival_delay_forecast": reports.arrival_delay_forecast,
+    "export_load_ledger": kept.export_load_ledger,
 }
 
 STREAM_JOBS: dict[str, Job] = {
@@ -85,11 +90,14 @@ STREAM_JOBS: dict[str, Job] = {
     "trip_leg_capture_stream": live.trip_leg_capture_stream,
     "trip_search_end_to_end": live.trip_search_end_to_end,
     "trip_leg_export_stream": live.trip_leg_export_stream,
+    "current_flights": kept.current_flights,
+    "daily_delay_summary": kept.daily_delay_summary,
+    "live_totals_from_archive": kept.live_totals_from_archive,
 }
 
 JOBS: dict[str, Job] = {**BATCH_JOBS, **STREAM_JOBS}
 
-_MODULES = (feed, delays, trips, counters, exports, live, reports)
+_MODULES = (feed, delays, trips, counters, exports, kept, live, reports)
 
 
 def job_sql(name: str) -> str | None:

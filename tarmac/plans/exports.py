@@ -158,6 +158,41 @@ JOIN options a ON a.request_id = r.request_id AND a.leg = 1 AND a.position = 1
 JOIN options b ON b.request_id = r.request_id AND b.leg = 2 AND b.position = 1
 """
 
+FOLDER_STATES_SQL = r"""
+WITH parts AS (
+  SELECT *, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(file_path, '([^/]*)$', 1) AS file_name
+  FROM export_files
+),
+named AS (
+  SELECT *, regexp_extract(folder, '^(.*)/[^/]*$', 1) AS root, string_split(line, ',') AS f,
+         regexp_extract(regexp_extract(folder, '([^/]*)$', 1), '^(.+)\.[0-9]+$', 1) AS kind,
+         TRY_CAST(regexp_extract(regexp_extract(folder, '([^/]*)$', 1), '\.([0-9]+)$', 1) AS BIGINT) AS n
+  FROM parts WHERE regexp_full_match(regexp_extract(folder, '([^/]*)$', 1), '.+\.[0-9]+')
+),
+judged AS (
+  SELECT *, CASE kind WHEN 'trip_legs' THEN len(f) <> 8
+    ELSE len(f) <> CASE kind WHEN 'route_carrier' THEN 4 ELSE 3 END
+      OR NOT coalesce(regexp_full_match(f[len(f) - 1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                      AND isfinite(TRY_CAST(f[len(f) - 1] AS DOUBLE)), false) END AS bad
+  FROM named WHERE kind IN ('origin_carrier', 'origin_dest', 'route_carrier', 'trip_legs') AND n IS NOT NULL
+),
+folders AS (
+  SELECT folder, root, kind, n, bool_or(file_name = '_SUCCESS') AS complete,
+         count(*) FILTER (WHERE file_name <> '_SUCCESS' AND line IS NOT NULL)::BIGINT AS lines,
+         count(*) FILTER (WHERE file_name <> '_SUCCESS' AND line IS NOT NULL AND bad)::BIGINT AS bad_lines
+  FROM judged GROUP BY folder, root, kind, n
+),
+states AS (
+  SELECT *, CASE WHEN NOT complete THEN 'incomplete'
+                 WHEN kind <> 'trip_legs' AND n < max(n) FILTER (WHERE complete) OVER (PARTITION BY root, kind)
+                 THEN 'superseded' ELSE 'loaded' END AS status
+  FROM folders
+)
+SELECT folder, kind, n, status, CASE WHEN status = 'loaded' THEN lines END AS lines,
+       CASE WHEN status = 'loaded' THEN bad_lines END AS bad_lines
+FROM states
+"""
+
 # ---------------------------------------------------------------------- jobs
 
 SNAPSHOT_COLUMNS = ["root", "kind", "origin", "dest", "carrier", "delayavg"]
@@ -178,16 +213,16 @@ def load_snapshot_table(files: DataFrame, table_dir: str) -> int:
     the newest complete snapshot of every (root, kind) found in the export
     file lines ``files``; returns the new version.  Read it with
     :func:`read_loaded_table`."""
-    return versioned.commit(files.sparkSession, table_dir,
-                            {"table": exports.snapshot_rows(files)})
+    return versioned.until_committed(lambda: versioned.commit(
+        files.sparkSession, table_dir, {"table": exports.snapshot_rows(files)}))
 
 
 def load_leg_table(scanned: DataFrame, table_dir: str) -> int:
     """Replace the leg table at ``table_dir`` (a versioned table) with every
     complete leg folder, newest version of each id; a rerun loads the same
     legs again into a new version, never twice into one."""
-    return versioned.commit(scanned.sparkSession, table_dir,
-                            {"table": exports.leg_table(scanned)})
+    return versioned.until_committed(lambda: versioned.commit(
+        scanned.sparkSession, table_dir, {"table": exports.leg_table(scanned)}))
 
 
 def read_loaded_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,31 @@ def read_written(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.createDataFrame([], schema)
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that nobody else has written; False if it exists."""
+    fs, jpath = _at(spark, path)
+    try:
+        out = fs.create(jpath, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    return True
+
+
+def file_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _at(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The files directly in ``folder`` that Spark's readers would read."""
     fs, jpath = _at(spark, folder)

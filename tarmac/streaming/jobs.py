@@ -44,9 +44,9 @@ SNAPSHOT_LINE = {
 }
 
 
-def _start(frame: DataFrame, checkpoint: str, output_mode: str,
-           handler: Callable[[DataFrame, int], None],
-           trigger: dict | None) -> StreamingQuery:
+def start_batches(frame: DataFrame, checkpoint: str, output_mode: str,
+                  handler: Callable[[DataFrame, int], None], trigger: dict | None) -> StreamingQuery:
+    """Start a query that hands each batch to ``handler``."""
     writer = (frame.writeStream.option("checkpointLocation", checkpoint)
               .outputMode(output_mode).foreachBatch(handler)
               .trigger(**(trigger or DEFAULT_TRIGGER)))
@@ -110,7 +110,7 @@ def start_ingest(feed_stream: DataFrame, flights_dir: str, rejects_dir: str,
         finally:
             batch.unpersist()
 
-    return _start(unique, checkpoint, "append", write, trigger)
+    return start_batches(unique, checkpoint, "append", write, trigger)
 
 # ------------------------------------------------------------- live rankings
 
@@ -166,7 +166,7 @@ def start_live_ranking(feed_stream: DataFrame, job: str, history_dir: str,
         if echo:
             ranking.orderBy("rank").show(truncate=False)
 
-    return _start(totals, checkpoint, "complete", publish, trigger)
+    return start_batches(totals, checkpoint, "complete", publish, trigger)
 
 
 def latest_ranking(spark: SparkSession, history_dir: str, job: str | None = None) -> DataFrame:
@@ -189,7 +189,7 @@ def start_running_totals(feed_stream: DataFrame, job: str, emissions_dir: str,
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, emissions_dir, batch_id, files=1)
 
-    return _start(totals, checkpoint, "update", emit, trigger)
+    return start_batches(totals, checkpoint, "update", emit, trigger)
 
 
 def latest_emissions(spark: SparkSession, emissions_dir: str, key: str) -> DataFrame:
@@ -240,7 +240,7 @@ def start_counter_stream(feed_stream: DataFrame, counter: str, deltas_dir: str,
         finally:
             rows.unpersist()
 
-    return _start(flights, checkpoint, "append", write, trigger)
+    return start_batches(flights, checkpoint, "append", write, trigger)
 
 
 def read_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
@@ -267,7 +267,7 @@ def start_snapshot_stream(feed_stream: DataFrame, counter: str, export_root: str
         lines = rows.select(csv_line(*[F.col(c) for c in layout]).alias("line"))
         export_csv_folder(lines, export_root, counter, batch_id, files=1)
 
-    return _start(totals, checkpoint, "complete", export, trigger)
+    return start_batches(totals, checkpoint, "complete", export, trigger)
 
 # ---------------------------------------------------------------- trip legs
 
@@ -311,7 +311,7 @@ def start_leg_capture(feed_stream: DataFrame, request_keys: DataFrame, legs_dir:
         finally:
             legs.unpersist()
 
-    return _start(candidates, checkpoint, "append", write, trigger)
+    return start_batches(candidates, checkpoint, "append", write, trigger)
 
 
 def read_legs(spark: SparkSession, legs_dir: str) -> DataFrame:
@@ -336,4 +336,4 @@ def start_leg_export(feed_stream: DataFrame, request_keys: DataFrame, export_roo
         finally:
             lines.unpersist()
 
-    return _start(candidates, checkpoint, "append", export, trigger)
+    return start_batches(candidates, checkpoint, "append", export, trigger)
