@@ -59,6 +59,11 @@ def file_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, jpath = _at(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)]
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The files directly in ``folder`` that Spark's readers would read."""
     fs, jpath = _at(spark, folder)

@@ -18,7 +18,7 @@ from typing import Any, NamedTuple, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.sources.storage import create_file, exists, file_text
+from tarmac.sources.storage import create_file, entry_names, exists, file_text
 
 T = TypeVar("T")
 
@@ -87,11 +87,14 @@ def commit(spark: SparkSession, root: str, parts: Mapping[str, DataFrame], after
         df.write.parquet(f"{run}/{name}")
         placed[name] = [*placed.get(name, []), f"{run}/{name}"]
     for name, (df, slice_of, replaced) in (slices or {}).items():
-        # Rows of a slice come together in files of a good size, however large it is.
-        df.withColumn("_slice", slice_of).hint("rebalance", "_slice").write.partitionBy("_slice").parquet(f"{run}/{name}")
+        # All tasks write: many slices are dealt whole, a few are each spread over several.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.pmod(F.xxhash64(*df.columns), F.lit(-(-tasks // max(1, len(replaced)))))
+        (df.withColumn("_slice", slice_of).repartition(tasks, "_slice", spread)
+         .write.partitionBy("_slice").parquet(f"{run}/{name}"))
+        there = set(entry_names(spark, f"{run}/{name}"))
         for s in replaced:
-            there = exists(spark, f"{run}/{name}/_slice={s}")
-            placed[f"{name}/{s}"] = [f"{run}/{name}/_slice={s}"] if there else []
+            placed[f"{name}/{s}"] = [f"{run}/{name}/_slice={s}"] if f"_slice={s}" in there else []
     return _publish(spark, root, base, placed, {**base.notes, **(notes or {})})
 
 
