@@ -279,6 +279,16 @@ def earliest(buffer: np.ndarray, hashes: PrefixHashes, at: np.ndarray, group: np
 _HELD = pa.schema([("_block", pa.int32()), ("at", pa.int32()), ("n", pa.int32()), ("first_id", pa.int64())])
 
 
+def _equal_pieces(buffer: np.ndarray, hashes: PrefixHashes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One piece of each content, and for every piece which of these it equals."""
+    size = np.diff(bounds)
+    _, one, which = np.unique(hashes.of(bounds[:-1], bounds[1:]) + size.astype(np.uint64), return_index=True, return_inverse=True)
+    other = np.repeat(bounds[one[which]] - bounds[:-1], size) + np.arange(len(buffer)) if (size[one[which]] == size).all() else None
+    if other is None or (buffer[other] != buffer).any():  # equal hashes of different bytes
+        return np.arange(len(size)), np.arange(len(size))
+    return one, which
+
+
 def _sort_pieces(length: int):
     def sort(rows: pa.Table) -> pa.Table:
         parts = [_unpack(p.as_py()) for p in rows["pieces"]]
@@ -286,24 +296,35 @@ def _sort_pieces(length: int):
         buffer = np.frombuffer(b"".join(zstandard.decompress(b.as_py()) for b in rows["bytes"]), np.uint8)
         bounds = np.append(0, np.cumsum(pieces["size"], dtype=np.int64))
         hashes = PrefixHashes(buffer)
-        n = np.diff(bounds) - length + 1
+        # A passage that many blocks hold is sorted once.
+        one, which = _equal_pieces(buffer, hashes, bounds)
+        members = np.argsort(which, kind="stable")
+        begin = np.searchsorted(which[members], np.arange(len(one) + 1))
+        first_id = np.minimum.reduceat(pieces["first_id"][members], begin[:-1])
+        last_id = np.maximum.reduceat(pieces["last_id"][members], begin[:-1])
+        n = pieces["size"][one].astype(np.int64) - length + 1
         piece = np.repeat(np.arange(len(n)), n)
         inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        at = bounds[piece] + inside
+        at = bounds[one[piece]] + inside
         # Suffixes are dealt by their seed and first bytes before they are sorted.
-        group = pieces["seed"][piece] ^ mix(hashes.of(at, at + 8))
-        least = earliest(buffer, hashes, at, group, pieces["first_id"][piece], length)
-        useful = np.flatnonzero(least < pieces["last_id"][piece])
+        group = pieces["seed"][one[piece]] ^ mix(hashes.of(at, at + 8))
+        least = earliest(buffer, hashes, at, group, first_id[piece], length)
+        useful = np.flatnonzero(least < last_id[piece])
         if not len(useful):
             return _HELD.empty_table()
         piece, inside, least = piece[useful], inside[useful], least[useful]
         new = np.ones(len(useful), bool)
         new[1:] = (piece[1:] != piece[:-1]) | (inside[1:] != inside[:-1] + 1) | (least[1:] != least[:-1])
         first = np.flatnonzero(new)
+        # Every piece of that content gets the runs found.
+        times = np.diff(begin)[piece[first]]
+        run = np.repeat(np.arange(len(first)), times)
+        member = members[np.arange(len(run)) + np.repeat(begin[piece[first]] - np.cumsum(times) + times, times)]
+        held = least[first][run] < pieces["last_id"][member]
+        run, member = run[held], member[held]
         return pa.table({
-            "_block": blocks[piece[first]],
-            "at": (pieces["at"][piece[first]] + inside[first]).astype(np.int32),
-            "n": np.diff(np.append(first, len(useful))).astype(np.int32), "first_id": least[first]}, _HELD)
+            "_block": blocks[member], "at": (pieces["at"][member] + inside[first][run]).astype(np.int32),
+            "n": np.diff(np.append(first, len(useful)))[run].astype(np.int32), "first_id": least[first][run]}, _HELD)
     return sort
 
 
