@@ -18,10 +18,13 @@ fields it reads.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import digits_or_zero, iso_date_strict, strip_ascii
+from tarmac.operators.seen import unseen_messages
 
 MESSAGE_KEY = ["feed_partition", "msg_offset"]
 MIN_FIELDS = 14
@@ -104,15 +107,16 @@ def decode_all_fields(feed: DataFrame) -> DataFrame:
     return parts.select(*MESSAGE_KEY, *typed_fields(F.col("value"), F.col("_parts")))
 
 
-def decode_flights(feed: DataFrame) -> DataFrame:
-    """Typed flights of the valid messages, copies of a message included.
+def decode_flights(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed flights of the valid messages, copies of a message included, with the columns
+    of the feed named by ``keep``.
 
     Copies of one message are identical rows, so filters and semi-joins may
     run before :func:`unique_messages` without changing any result; running
     them first keeps the de-duplication shuffle small.
     """
     classified = classify_messages(feed).where(F.col("kind") == "flight")
-    return classified.select(*[F.col(c) for c in MESSAGE_KEY],
+    return classified.select(*[F.col(c) for c in (*MESSAGE_KEY, *keep)],
                              *typed_fields(F.col("value")))
 
 
@@ -121,13 +125,12 @@ def unique_messages(df: DataFrame) -> DataFrame:
 
     Copies of a message are identical rows, so a batch drops them with a
     plain ``distinct`` -- a hash aggregate on the row, with a map-side
-    step -- rather than a keyed ``first()`` that falls back to sorting.  On
-    a stream it is a stateful de-duplication on the key without a
-    watermark: a copy read at any later time still counts once.  The state
-    holds one key per message, spread by hash over the shuffle partitions.
+    step -- rather than a keyed ``first()`` that falls back to sorting.  A
+    stream remembers what it has read as ranges of offsets (:mod:`tarmac.operators.seen`):
+    a copy read at any later time still counts once.
     """
     if df.isStreaming:
-        return df.dropDuplicates(MESSAGE_KEY)
+        return unseen_messages(df)
     return df.distinct()
 
 

@@ -93,6 +93,8 @@ STREAM_JOBS: dict[str, Job] = {
     "current_flights": kept.current_flights,
     "daily_delay_summary": kept.daily_delay_summary,
     "live_totals_from_archive": kept.live_totals_from_archive,
+    "delay_percentiles": kept.delay_percentiles,
+    "trip_answers_live": kept.trip_answers_live,
 }
 
 JOBS: dict[str, Job] = {**BATCH_JOBS, **STREAM_JOBS}

@@ -9,12 +9,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import schemas
 from tarmac.operators import decode, export_ledger
 from tarmac.plans.exports import FOLDER_STATES_SQL, export_files
 from tarmac.plans.feed import FLIGHTS_CTE_SQL, feed_table
 from tarmac.plans.live import feed_stream
+from tarmac.plans.trips import TRIP_REQUEST_PARSE_SQL
 from tarmac.session import new_run_dir
-from tarmac.streaming import jobs, tables
+from tarmac.sources.storage import is_folder
+from tarmac.sources.tables import table_path
+from tarmac.streaming import answers, jobs, percentiles, tables
 
 HANDOVER = dt.datetime(2026, 11, 5, tzinfo=dt.timezone.utc)
 
@@ -61,6 +65,27 @@ SELECT question, item, count(*) FILTER (WHERE epoch_us(received_at) < {int(HANDO
 FROM entries GROUP BY question, item
 """
 
+TRIP_ANSWERS_LIVE_SQL = f"""
+WITH {_RECEIVED_SQL},
+req AS (SELECT * FROM ({TRIP_REQUEST_PARSE_SQL}) WHERE well_formed),
+wanted AS (
+  SELECT request_id, 1 AS leg, x AS origin, y AS dest, trip_date AS flight_date FROM req
+  UNION ALL SELECT request_id, 2, y, z, trip_date + 2 FROM req
+),
+legs AS (
+  SELECT request_id, leg, arr_delay, carrier, flightno, min(received_at) OVER (PARTITION BY request_id, leg) AS first_at,
+         row_number() OVER (PARTITION BY request_id, leg ORDER BY arr_delay, dep_time, carrier, flightno) AS place
+  FROM wanted JOIN arrivals USING (origin, dest, flight_date)
+  WHERE dep_time <> 0 AND (leg = 1 AND dep_time < 1200 OR leg = 2 AND dep_time > 1200)
+)
+SELECT r.request_id, greatest(r.requested_at, a.first_at, b.first_at) AS answered_at, a.flightno AS leg1_flightno,
+       a.carrier AS leg1_carrier, b.flightno AS leg2_flightno, b.carrier AS leg2_carrier,
+       a.arr_delay + b.arr_delay AS total_delay
+FROM trip_requests r
+JOIN legs a ON a.request_id = r.request_id AND a.leg = 1 AND a.place = 1
+JOIN legs b ON b.request_id = r.request_id AND b.leg = 2 AND b.place = 1
+"""
+
 EXPORT_LOAD_LEDGER_SQL = FOLDER_STATES_SQL
 
 # ---------------------------------------------------------------------- jobs
@@ -108,3 +133,27 @@ def export_load_ledger(spark: SparkSession, tables_dir: str, run_dir: str | None
 
     export_ledger.load_finished_folders(spark, files.select("file_path"), read, f"{run}/state")
     return export_ledger.export_ledger(spark, f"{run}/state")
+
+
+def delay_percentiles(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Median, 90th and 95th percentile of the delays behind every counter key, from
+    summaries that a stream stores."""
+    run = run_dir or new_run_dir(spark, "delay-percentiles")
+    jobs.run_to_end(percentiles.start_delay_summaries(feed_stream(spark, tables_dir), f"{run}/summaries", f"{run}/checkpoint"))
+    return percentiles.delay_percentiles(spark, f"{run}/summaries")
+
+
+def requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request table as a stream, whether it is one file or a folder of files."""
+    reader, table = spark.readStream.schema(schemas.TRIP_REQUESTS), table_path(tables_dir, "trip_requests")
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", "trip_requests.parquet").parquet(tables_dir)
+
+
+def trip_answers_live(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The best pair of legs for each trip request, from streams of requests and flights,
+    and when the request could first be answered."""
+    run = run_dir or new_run_dir(spark, "trip-answers")
+    jobs.run_to_end(answers.start_trip_answers(requests_stream(spark, tables_dir), feed_stream(spark, tables_dir), f"{run}/tables", f"{run}/checkpoint"))
+    return answers.trip_answers(spark, f"{run}/tables")

@@ -64,9 +64,9 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-def stream_flights(feed_stream: DataFrame) -> DataFrame:
-    """Typed flights of a feed stream, each message once."""
-    return decode.unique_messages(decode.decode_flights(feed_stream))
+def stream_flights(feed_stream: DataFrame, columns: list[str]) -> DataFrame:
+    """The named fields of a feed stream's flights, each message once."""
+    return decode.flights(feed_stream, columns)
 
 
 def query_id(spark: SparkSession, checkpoint: str) -> str:
@@ -115,6 +115,7 @@ def start_ingest(feed_stream: DataFrame, flights_dir: str, rejects_dir: str,
 # ------------------------------------------------------------- live rankings
 
 LIVE_JOBS = ("airports", "carriers", "weekdays")
+LIVE_FIELDS = {"airports": ["origin", "dest"], "carriers": ["carrier", "arr_delay"], "weekdays": ["dow", "arr_delay"]}
 LIVE_COLUMNS = {
     "airports": "airport string, total bigint",
     "carriers": "carrier string, arrdelay bigint, total bigint, delayavg double",
@@ -157,7 +158,7 @@ def start_live_ranking(feed_stream: DataFrame, job: str, history_dir: str,
     ``history_dir``.  With ``echo`` the ranking is also printed on the
     driver's console after every batch (it has at most a few rows).
     """
-    totals = _live_totals(stream_flights(feed_stream), job)
+    totals = _live_totals(stream_flights(feed_stream, LIVE_FIELDS[job]), job)
     rank = _live_rank(job)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -184,7 +185,7 @@ def start_running_totals(feed_stream: DataFrame, job: str, emissions_dir: str,
                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running totals (``airports`` or ``carriers``) that emit only the keys
     changed by each batch (update mode) into ``emissions_dir``."""
-    totals = _live_totals(stream_flights(feed_stream), job)
+    totals = _live_totals(stream_flights(feed_stream, LIVE_FIELDS[job]), job)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, emissions_dir, batch_id, files=1)
@@ -217,7 +218,7 @@ def start_counter_stream(feed_stream: DataFrame, counter: str, deltas_dir: str,
     compacted table.
     """
     keys, measure, _, _ = COUNTERS[counter]
-    flights = stream_flights(feed_stream).select(*keys, measure)
+    flights = stream_flights(feed_stream, [*keys, measure])
     spark = feed_stream.sparkSession
     names: dict[str, str] = {}
 
@@ -257,7 +258,7 @@ def start_snapshot_stream(feed_stream: DataFrame, counter: str, export_root: str
     """After every batch, export the running mean delay of every key of
     ``counter`` as a full snapshot folder ``<export_root>/<counter>.<batch>``."""
     keys, measure, _, _ = COUNTERS[counter]
-    totals = (stream_flights(feed_stream).groupBy(*keys)
+    totals = (stream_flights(feed_stream, [*keys, measure]).groupBy(*keys)
               .agg(F.sum(measure).cast("long").alias("delay_sum"),
                    F.count(F.lit(1)).alias("total")))
     layout = SNAPSHOT_LINE[counter]

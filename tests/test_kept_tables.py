@@ -4,13 +4,15 @@ replayed batch leave what one batch job over the whole feed finds."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tarmac import versioned
-from tarmac.operators import decode
+from tarmac import schemas, versioned
+from tarmac.operators import decode, seen
 from tarmac.plans import feed as feed_plans, kept
-from tarmac.streaming import tables
+from tarmac.streaming import answers, percentiles, tables
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 from tests.test_streaming import run_in_stages, sample
@@ -51,3 +53,44 @@ def test_handover_changes_only_what_is_archived(spark, sample):
             for year in (2000, 2100)]
     assert runs[0]["archived"].sum() == 0 and (runs[1]["archived"] == runs[1]["total"]).all()
     assert_same_rows(runs[0].drop(columns="archived"), runs[1].drop(columns="archived"))
+
+
+def test_percentiles_are_within_a_point_of_rank(spark, sample, scratch):
+    run_in_stages(spark, sample, scratch, lambda s, c: percentiles.start_delay_summaries(s, f"{scratch}/summaries", c))
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in percentiles.delay_percentiles(spark, f"{scratch}/summaries").collect()}
+    delays = {}
+    for f in decode.flights(feed_plans.feed_table(spark, sample[0])).collect():
+        for key, delay in ((("origin_carrier", f.origin, None, f.carrier), f.dep_delay), (("origin_dest", f.origin, f.dest, None), f.dep_delay),
+                           (("route_carrier", f.origin, f.dest, f.carrier), f.arr_delay)):
+            delays.setdefault(key, []).append(delay)
+    assert set(got) == set(delays)
+    for key, (total, *values) in got.items():
+        own = np.array(delays[key])
+        assert total == len(own) and values == sorted(values)
+        for p, value in zip((50, 90, 95), values):
+            assert value in own and (own <= value).mean() >= (p - 1) / 100 and (own >= value).mean() >= (99 - p) / 100
+
+
+def test_trip_answers_whichever_stream_is_ahead(spark, sample, scratch):
+    tables_dir = sample[0]
+    landing = f"{scratch}/requests"
+    os.makedirs(landing)
+
+    def start(stream, checkpoint):
+        # The requests come after half of the feed.
+        if os.path.exists(checkpoint) and not os.listdir(landing):
+            os.link(f"{tables_dir}/trip_requests.parquet", f"{landing}/a.parquet")
+        requests = spark.readStream.schema(schemas.TRIP_REQUESTS).parquet(landing)
+        return answers.start_trip_answers(requests, stream, f"{scratch}/tables", checkpoint)
+
+    run_in_stages(spark, sample, scratch, start)
+    _same(answers.trip_answers(spark, f"{scratch}/tables"), tables_dir, kept.TRIP_ANSWERS_LIVE_SQL)
+
+
+def test_memory_of_messages_in_order_is_small():
+    whole = np.ones(seen.SPAN, bool)
+    assert len(seen.pack_seen(whole)) == 8
+    rng = np.random.default_rng(1)
+    for share in (0, 0.001, 0.5, 0.999):
+        some = rng.random(seen.SPAN) < share
+        assert (seen.unpack_seen(seen.pack_seen(some)) == some).all() and len(seen.pack_seen(some)) <= seen.SPAN // 8 + 1
