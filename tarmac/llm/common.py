@@ -29,6 +29,13 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
 
 
+def set_aside(docs: DataFrame) -> tuple[list[Column], dict[str, Column]]:
+    """All columns of ``docs`` under names that no job uses, and each of them by its own
+    name again; so a column of the input is never taken for one of the job's."""
+    names = {c: f"_column{i}" for i, c in enumerate(docs.columns)}
+    return [F.col(f"`{c}`").alias(n) for c, n in names.items()], {c: F.col(n).alias(c) for c, n in names.items()}
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
     """``table`` with a broadcast hint if its size, which is computed first, allows."""
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0] or 0
@@ -46,4 +53,4 @@ def in_blocks(docs: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, i
     return docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")), blocks
 
 
-__all__ = ["WORD", "broadcast_if_small", "cut_lineage", "fold", "in_blocks", "lower_ascii", "read"]
+__all__ = ["WORD", "broadcast_if_small", "cut_lineage", "fold", "in_blocks", "lower_ascii", "read", "set_aside"]

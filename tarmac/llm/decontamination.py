@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tarmac.llm.common import broadcast_if_small, cut_lineage, lower_ascii, read
+from tarmac.llm.common import broadcast_if_small, cut_lineage, lower_ascii, read, set_aside
 
 # Letters and digits of ASCII, and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -104,14 +104,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10,
               .groupBy("key", "start", "window").agg(terms.alias("found"))
               .join(broadcast_if_small(needed), "window").filter("found = needed")
               .groupBy("key").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("likely")))
-    words = docs.withColumn("_key", text_key())
-    same = lambda m: F.slice("_terms", m["start"] + 1, F.size(m["phrase"])) == m["phrase"]
-    return (words.join(cut_lineage(likely), F.col("_key") == F.col("key"), "left")
-            .withColumn("_terms", terms_of(F.col("text")))
-            .withColumns({"n_words": F.size("_terms").cast("bigint"),
-                          "matches": F.coalesce(F.filter("likely", same), F.array())})
-            .select(*[c for c in docs.columns if c not in ("n_words", "matches")],
-                    "n_words", "matches"))
+    hidden, own = set_aside(docs)
+    same = lambda m: F.slice("terms", m["start"] + 1, F.size(m["phrase"])) == m["phrase"]
+    rows = docs.select(*hidden, text_key().alias("key")).join(cut_lineage(likely), "key", "left")
+    found = rows.withColumn("terms", terms_of(own["text"])).select(
+        F.col("*"), F.size("terms").cast("bigint").alias("_n_words"),
+        F.coalesce(F.filter("likely", same), F.array()).alias("_matches"))
+    return found.select(*[column for name, column in own.items() if name not in ("n_words", "matches")],
+                        F.col("_n_words").alias("n_words"), F.col("_matches").alias("matches"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:

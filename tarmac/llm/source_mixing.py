@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tarmac.llm.common import cut_lineage, read
+from tarmac.llm.common import cut_lineage, read, set_aside
 
 # A document's random place in its source's order is a 48-bit number, cut into
 # slices of equal width to find where a budget ends.
@@ -96,10 +96,10 @@ def mix_sources(docs: DataFrame, entropy_share: float | None = 0.95,
     their source's order.  An empty table gives no rows.  The three added
     columns replace columns of the same names.
     """
-    keep = [c for c in docs.columns if c not in ("copy", "block", "place")]
+    hidden, own = set_aside(docs)
     text_hash = F.xxhash64(F.col("doc_id"), F.col("text"), F.lit(seed))
     numbered = docs.select(
-        *keep, F.coalesce(F.col("source"), F.lit("")).alias("_source"),
+        *hidden, F.coalesce(F.col("source"), F.lit("")).alias("_source"),
         count_words(F.col("text")).alias("_tokens"),
         F.pmod(text_hash, F.lit(PLACES)).alias("_at")).filter("_tokens > 0")
 
@@ -139,13 +139,13 @@ def mix_sources(docs: DataFrame, entropy_share: float | None = 0.95,
     n_blocks = max(1, math.ceil(budget / block_tokens))
     copies = F.col("full") + (F.col("_at") <= F.col("last_at")).cast("int")
     along = (F.col("copy") - 1 + F.col("_at") / PLACES) / F.greatest("repeats", F.lit(1e-12))
-    shuffled = Window.partitionBy("block").orderBy(F.xxhash64("_at", "copy", F.lit(seed + 1)), "doc_id")
+    shuffled = Window.partitionBy("block").orderBy(F.xxhash64("_at", "copy", F.lit(seed + 1)), own["doc_id"])
     return (numbered.join(plan, "_source")
             .withColumn("copies", copies.cast("int")).filter("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .withColumn("block", F.least(F.floor(along * n_blocks), F.lit(n_blocks - 1)).cast("bigint"))
             .withColumn("place", F.row_number().over(shuffled))
-            .select(*keep, "copy", "block", "place"))
+            .select(*[column for name, column in own.items() if name not in ("copy", "block", "place")], "copy", "block", "place"))
 
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:

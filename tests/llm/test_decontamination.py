@@ -76,3 +76,11 @@ def test_proximity_wherever_the_terms_stand(spark):
     bench = spark.createDataFrame([(9, "beta alpha")], "item_id bigint, text string")
     found = {(r.doc_id, r["at"]) for r in near_matches(docs, bench, span=20).collect()}
     assert found == {(100 * gap + at, at) for gap in (1, 11, 19) for at in range(25)}
+
+
+def test_columns_named_like_those_of_the_job(spark):
+    names = ["key", "likely", "terms", "window", "start"]
+    docs = spark.createDataFrame([(1, "a b c d"), (2, None)], "doc_id long, text string").selectExpr(
+        "*", *[f"doc_id as `{n}`" for n in names])
+    found = find_passages(docs, spark.createDataFrame([(1, "b c")], "item_id long, text string"))
+    assert sorted((r.key, r.likely, r.terms, r.n_words, len(r.matches)) for r in found.collect()) == [(1, 1, 1, 4, 1), (2, 2, 2, 0, 0)]

@@ -52,3 +52,11 @@ def test_odd_rows(spark):
     assert out.columns == ["doc_id", "text", "source", "copy", "block", "place"]
     assert Counter(r.text for r in out.collect()) == {"x y": 2, "z": 1}
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_those_of_the_job(spark):
+    names = ["repeats", "full", "copies", "last_at", "left", "slice", "tokens", "_tokens", "_at"]
+    docs, _ = table(spark, {"a": 7, "b": 3})
+    rows = docs.selectExpr("*", *[f"doc_id as `{n}`" for n in names])
+    out = mix_sources(rows, entropy_share=None, max_repeats=None).collect()
+    assert len(out) == 10 and all(r[n] == r.doc_id for r in out for n in names)
