@@ -164,5 +164,7 @@ def _compact_once(deltas: DataFrame, state_dir: str) -> int:
                              .unionByName(_contributions(before, -1)))
     progress = ledger.groupBy("stream_name").agg(
         F.max("batch_id").alias("last_batch_id"), F.max("written_at").alias("last_written_at"))
-    return versioned.commit(spark, state_dir, {"totals": totals, "ledger": ledger, "progress": progress},
+    # In key order, so that a lookup skips the files and row groups of other keys.
+    in_order = totals.repartitionByRange(*COUNTER_KEY).sortWithinPartitions(*COUNTER_KEY)
+    return versioned.commit(spark, state_dir, {"totals": in_order, "ledger": ledger, "progress": progress},
                             after=base, add={"folded": folded})

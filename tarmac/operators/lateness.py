@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import iso_date_strict
 from tarmac.operators import decode
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.quality import utc_day
 
 
@@ -45,7 +46,8 @@ def late_arrivals(feed: DataFrame, min_days: int = 21) -> DataFrame:
                          iso_date_strict(decode.field(F.col("value"), 1)).alias("flight_date"))
     dated = dated.where(F.col("flight_date").isNotNull())
     flights = decode.unique_messages(dated).withColumn("received_day", utc_day(F.col("received_at")))
-    steps = latest_dates(dated)
+    # A few rows per calendar date; receipt days are too few to deal all flights by.
+    steps = broadcast_if_small(latest_dates(dated))
     inside = ((flights["received_day"] == steps["received_day"])
               & (flights["received_at"] > steps["after"]) & (flights["received_at"] <= steps["upto"]))
     days_late = F.greatest(F.coalesce(F.date_diff("latest", "flight_date"), F.lit(0)), F.lit(0))

@@ -122,41 +122,41 @@ def busiest_key(merged: DataFrame, counter: str) -> dict | None:
     return None if row is None else {k: row[k] for k in keys}
 
 
-def _lookup(spark: SparkSession, tables_dir: str, counter: str,
-            key: dict | None) -> DataFrame:
-    merged = merge_totals(spark, tables_dir)
-    ranking = counters.counter_ranking(merged, counter)
+def _lookup(spark: SparkSession, tables_dir: str, counter: str, key: dict | None,
+            state_dir: str | None) -> DataFrame:
+    """The ranking of one key.  With the ``state_dir`` of a compaction it is read from the
+    compact totals, where the key decides which row groups are read, and not from deltas."""
+    totals = None if state_dir is None else counters.compacted_totals(spark, state_dir)
+    merged = merge_totals(spark, tables_dir) if totals is None else totals
     key = key or busiest_key(merged, counter)
     if key is None:
-        return ranking.limit(0)
-    condition = None
+        return counters.counter_ranking(merged, counter).limit(0)
     for name, value in key.items():
-        term = F.col(name) == F.lit(value)
-        condition = term if condition is None else condition & term
-    return ranking.where(condition)
+        merged = merged.where(F.col(name) == F.lit(value))
+    return counters.counter_ranking(merged, counter)
 
 
-def origin_lookup(spark: SparkSession, tables_dir: str,
-                  origin: str | None = None) -> DataFrame:
+def origin_lookup(spark: SparkSession, tables_dir: str, origin: str | None = None,
+                  state_dir: str | None = None) -> DataFrame:
     """One origin's top 10 carriers by mean departure delay, from stored
     counters; by default the origin with the most flights."""
     return _lookup(spark, tables_dir, "origin_carrier",
-                   None if origin is None else {"origin": origin})
+                   None if origin is None else {"origin": origin}, state_dir)
 
 
-def destination_lookup(spark: SparkSession, tables_dir: str,
-                       origin: str | None = None) -> DataFrame:
+def destination_lookup(spark: SparkSession, tables_dir: str, origin: str | None = None,
+                       state_dir: str | None = None) -> DataFrame:
     """One origin's top 10 destinations by mean departure delay, from stored
     counters; by default the origin with the most flights."""
     return _lookup(spark, tables_dir, "origin_dest",
-                   None if origin is None else {"origin": origin})
+                   None if origin is None else {"origin": origin}, state_dir)
 
 
 def route_lookup(spark: SparkSession, tables_dir: str, origin: str | None = None,
-                 dest: str | None = None) -> DataFrame:
+                 dest: str | None = None, state_dir: str | None = None) -> DataFrame:
     """One route's top 10 carriers by mean arrival delay, from stored
     counters; by default the route with the most flights."""
-    return _lookup(spark, tables_dir, "route_carrier", whole_key(origin=origin, dest=dest))
+    return _lookup(spark, tables_dir, "route_carrier", whole_key(origin=origin, dest=dest), state_dir)
 
 
 def counter_compaction(spark: SparkSession, tables_dir: str,

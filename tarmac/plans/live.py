@@ -150,7 +150,7 @@ def live_ranking_history(spark: SparkSession, tables_dir: str,
     for job, item in (("airports", "airport"), ("carriers", "carrier"),
                       ("weekdays", "dow")):
         history = _live(spark, tables_dir, job, f"{run}/{job}")
-        published = spark.read.parquet(history)
+        published = read_written(spark, history, f"{jobs.LIVE_COLUMNS[job]}, rank int, batch_id bigint")
         for column in ("arrdelay", "delayavg"):
             if column not in published.columns:
                 published = published.withColumn(column, F.lit(None))

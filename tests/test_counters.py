@@ -4,11 +4,13 @@ and compaction folds deltas incrementally to the same totals."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators import counters
+from tarmac.plans import counters as plans
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2026, 11, 2, 0, 0, 0)
@@ -96,3 +98,15 @@ def test_folded_deltas_may_be_purged(spark, scratch):
     counters.compact_counters(_deltas(spark, again), state)
     assert _totals(counters.compacted_totals(spark, state)) == everything | {
         ("route_carrier", "BOS", "ATL", "DL"): (2, 3)}
+
+
+def test_lookup_reads_one_key_of_the_compact_totals(spark, scratch, capsys):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plans.counter_compaction(spark, tables, f"{scratch}/state")
+    want = plans.route_lookup(spark, tables).toPandas()
+    origin, dest = want[["origin", "dest"]].iloc[0]
+    # The deltas are not there to be read.
+    got = plans.route_lookup(spark, f"{scratch}/nothing", origin, dest, f"{scratch}/state")
+    assert_same_rows(got.toPandas(), want)
+    got.explain()
+    assert f"EqualTo(origin,{origin})" in capsys.readouterr().out

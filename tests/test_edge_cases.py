@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators import decode, totals, trips
-from tarmac.plans import delays
+from tarmac.plans import delays, live
 
 LINES = [
     "Id,FlightDate,FlightNum,Origin,Dest,,Carrier,,ArrDelay,,DepTime,DepDelay,,DayOfWeek",
@@ -143,3 +143,9 @@ def test_feed_quality_counts(spark, feed):
     assert (row.messages, row.copies, row.flights, row.headers, row.short_lines,
             row.null_lines) == (12, 1, 9, 1, 1, 1)
     assert (row.bad_flight_date, row.bad_weekday, row.blank_departure) == (0, 1, 1)
+
+
+def test_ranking_history_of_a_feed_without_flights(spark, scratch):
+    header = "Year,FlightDate,FlightNum,Origin,Dest,Market,Carrier,a,b,c,d,e,f,g"
+    (spark.createDataFrame([(0, 1, None, None, header)], schemas.FEED).coalesce(1).write.parquet(f"{scratch}/flight_lines.parquet"))
+    assert live.live_ranking_history(spark, scratch).collect() == []
