@@ -26,7 +26,9 @@ def fold(doc_id: Column, parts: int) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only; other letters keep their case."""
-    return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
+    # lower() is much faster than translate() and does the same to plain ASCII.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, ASCII_UPPER, ASCII_UPPER.lower()))
 
 
 def set_aside(docs: DataFrame) -> tuple[list[Column], dict[str, Column]]:

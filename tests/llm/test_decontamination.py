@@ -3,7 +3,8 @@
 import random
 import re
 
-from tarmac.llm.decontamination import TERM, benchmark_windows, find_passages, near_matches
+from tarmac.llm.decontamination import (
+    TERM, benchmark_windows, find_passages, near_matches, phrase_matches, store_postings, without_benchmark)
 
 
 def terms(text):
@@ -64,7 +65,7 @@ def test_proximity_in_any_order(spark):
     docs = spark.createDataFrame([(1, "alpha q q beta q gamma q"), (2, "gamma beta alpha"),
                                   (3, "alpha " + "q " * 40 + "beta gamma")], "doc_id bigint, text string")
     bench = spark.createDataFrame([(9, "alpha beta gamma")], "item_id bigint, text string")
-    assert {r.doc_id for r in near_matches(docs, bench).collect()} == {1, 2}
+    assert {r.doc_id for r in near_matches(store_postings(docs), bench).collect()} == {1, 2}
 
 
 def test_proximity_wherever_the_terms_stand(spark):
@@ -74,7 +75,7 @@ def test_proximity_wherever_the_terms_stand(spark):
         rows += [(100 * gap + at, place(at)) for at in range(25)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     bench = spark.createDataFrame([(9, "beta alpha")], "item_id bigint, text string")
-    found = {(r.doc_id, r["at"]) for r in near_matches(docs, bench, span=20).collect()}
+    found = {(r.doc_id, r["at"]) for r in near_matches(store_postings(docs), bench, span=20).collect()}
     assert found == {(100 * gap + at, at) for gap in (1, 11, 19) for at in range(25)}
 
 
@@ -84,3 +85,15 @@ def test_columns_named_like_those_of_the_job(spark):
         "*", *[f"doc_id as `{n}`" for n in names])
     found = find_passages(docs, spark.createDataFrame([(1, "b c")], "item_id long, text string"))
     assert sorted((r.key, r.likely, r.terms, r.n_words, len(r.matches)) for r in found.collect()) == [(1, 1, 1, 4, 1), (2, 2, 2, 0, 0)]
+
+
+def test_searches_share_one_index(spark, scratch):
+    docs = spark.createDataFrame([(1, "One two three four", 7), (2, "two three", 7), (3, None, 7)], "doc_id long, text string, key int")
+    store_postings(docs, f"{scratch}/postings")
+    postings = spark.read.parquet(f"{scratch}/postings")
+    for text, starts in (("two three", [0, 1]), ("three four", [2]), ("four three", []), ("two five", [])):
+        bench = spark.createDataFrame([(1, text)], "item_id long, text string")
+        assert sorted(r.start for r in phrase_matches(postings, bench).collect()) == starts
+    bench = spark.createDataFrame([(1, "three four")], "item_id long, text string")
+    assert sorted(r.doc_id for r in without_benchmark(docs, bench).collect()) == [2, 3]
+    assert without_benchmark(docs, bench).columns == docs.columns
