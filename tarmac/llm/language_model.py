@@ -9,7 +9,9 @@ The model learns from every window of the training texts.  Tasks train copies of
 it on the windows they hold, and the copies' changes are averaged after each round.
 
 A word's probability mixes the model's with the word's share of all training
-words.  Those are counted over the whole corpus: blocks of documents report
+words.  The model's is that of the word's subwords and of no further one, given
+that a word begins; words that training texts lack divide one small share by it.
+So the probabilities of all words that may come next add up to 1 at most.  Words are counted over the whole corpus: blocks of documents report
 their words' counts, and get back the corpus's counts of the words they hold.
 """
 
@@ -28,8 +30,9 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import cut_lineage, fold, in_blocks, read
 from tarmac.llm.hashing import CASELESS, PrefixHashes, mix, text_bytes, word_bounds
 
-# How the tokenizer splits a text before it looks up byte pairs.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the tokenizer splits a text before it looks up byte pairs.  Line feeds stand alone, as
+# they part the words here, some of which begin with white space beyond ASCII.
+PATTERN = r"""\n|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|[^\S\n]+(?!\S)|[^\S\n]+"""
 WINDOW, OVERLAP = 32, 8
 WIDTH, CLASSES = 16, 64
 COLUMNS = 200                    # common subwords whose followers tell the classes
@@ -50,6 +53,13 @@ class Subwords:
         self.ranks = ranks
         self.n_ids = ranks.count(b"\n") + 2  # one more for the end of a text
         self.end = self.n_ids - 1
+        # Subwords that begin a word, or end the text, as opposed to those that go on with a word.
+        self.begins = np.zeros(self.n_ids, bool)
+        self.begins[self.end] = True
+        for line in ranks.splitlines():
+            if line:
+                subword, number = line.split()
+                self.begins[int(number)] = base64.b64decode(subword).startswith(b" ")
 
     def of(self, buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and where each word's begin."""
@@ -288,16 +298,30 @@ class LanguageModel:
                 v += sums[at:at + v.size].reshape(v.shape) / np.maximum(1, by)
                 at += v.size
 
-    def score(self, ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """log10 probability of each subword, given those before it in its text."""
-        before, out = self._inputs(ids, begin), np.zeros(len(ids))
+    def score(self, ids: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probabilities, given the subwords before it in its text, of each
+        subword and of any that begins a word or ends the text."""
+        before, out, fresh = self._inputs(ids, begin), np.zeros(len(ids)), np.zeros(len(ids))
+        begins = np.bincount(self.classes, 10 ** self.within * self.splitter.begins, CLASSES)
         at, counts = windows(begin, len(ids))
         for k in range(0, len(at), 512):
             here, use = at[k:k + 512], counts[k:k + 512]
             y = self.attention.forward(before[here])["y"]
             p = np.take_along_axis(y, self.classes[ids[here]][..., None], -1)[..., 0]
-            out[here[use]] = np.log10(p[use] + 1e-12)
-        return out + self.within[ids]
+            out[here[use]] = np.log10(np.maximum(p[use], 1e-30))
+            fresh[here[use]] = np.log10(np.clip((y @ begins)[use], 1e-30, 1))
+        return out + self.within[ids], fresh
+
+
+def word_scores(each: np.ndarray, fresh: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probabilities of all words, and of the texts' ends, as the next word: ``each`` and
+    ``fresh`` are those of ``LanguageModel.score``, ``word`` numbers each subword's word (-1: the end)."""
+    first = np.flatnonzero((word < 0) | (word != np.append(-2, word[:-1])))
+    chosen = np.add.reduceat(each, first) - fresh[first]
+    ends = word[first] < 0
+    # A word is over where the next one begins; after an end, nothing comes.
+    over = np.append(fresh[first[1:]], 0.0)
+    return (chosen + over)[~ends], chosen[ends]
 
 
 # --- corpus counts of words
@@ -340,7 +364,7 @@ def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
                      "distinct": pa.array([int((total > 0).sum())] + [0] * (n - 1), pa.int64())})
 
 
-def _score(model: LanguageModel, n: int, distinct: int, n_buckets: int, word_share: float):
+def _score(model: LanguageModel, n: int, distinct: int, n_buckets: int, word_shares: tuple[float, ...]):
     def score(key: tuple, rows: pa.Table, known: pa.Table) -> pa.Table:
         texts = Texts(rows["text"])
         told = {b: np.frombuffer(zstandard.decompress(c.as_py()), np.int64)
@@ -350,29 +374,32 @@ def _score(model: LanguageModel, n: int, distinct: int, n_buckets: int, word_sha
             counts[at] = told[bucket]
         count, end = counts[texts.word], counts[-1]
         share = lambda c: np.log10((c + 1) / (n + distinct + 1))
+        # Unknown words have one share together, which the model deals out.
+        own_share = lambda attention, c: share(c) + np.where(c > 0, 0, attention)
         by_doc = lambda x: np.bincount(texts.doc, x, len(rows))
         ids, word, begin = texts.subwords(model.splitter)
-        each = model.score(ids, begin)
-        mixed = lambda attention, c: np.logaddexp(np.log(10) * attention + np.log(1 - word_share),
-                                                  np.log(10) * share(c) + np.log(word_share)) / np.log(10)
-        inside = word >= 0
-        by_word = np.bincount(word[inside], each[inside], len(texts.word))
+        by_word, by_end = word_scores(*model.score(ids, begin), word)
+        mixed = lambda attention, c, word_share: np.logaddexp(np.log(10) * attention + np.log(1 - word_share),
+                                                              np.log(10) * own_share(attention, c) + np.log(word_share))
+        # Each text is as likely as it is on average over the ways to mix.
+        ways = [by_doc(mixed(by_word, count, s)) + mixed(by_end, end, s) for s in word_shares]
         return pa.table({
             "doc_id": rows["doc_id"], "n_tokens": pa.array(np.diff(texts.first) + 1, pa.int64()),
             "n_known": pa.array(by_doc(count > 0).astype(np.int64) + int(end > 0)),
             "base_score": pa.array(by_doc(share(count)) + share(end)),
-            "score": pa.array(by_doc(mixed(by_word, count)) + mixed(each[~inside], end))})
+            "score": pa.array((np.logaddexp.reduce(ways) - np.log(len(ways))) / np.log(10))})
     return score
 
 
 def score_texts(docs: DataFrame, learned: Column, ranks: bytes, steps: int = 400,
-                word_share: float = 0.6) -> DataFrame:
+                word_shares: tuple[float, ...] = (0.05, 0.2, 0.4, 0.6, 0.8)) -> DataFrame:
     """Per row of ``docs``: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Words are counted in all rows for which ``learned`` holds, and the attention
     model is trained on the whole texts of all of them.  ``ranks`` is the content of a
     tokenizer's rank file.  Scores are log10 probabilities of the whole text with
-    its end; ``base_score`` is that of the smoothed word counts alone.  A null
+    its end, averaged over mixtures that give the word counts each of ``word_shares``
+    of the weight; ``base_score`` is that of the smoothed word counts alone.  A null
     text is empty and scores its end only; a null id stays null.
     """
     docs = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("_learned"))
@@ -387,7 +414,7 @@ def score_texts(docs: DataFrame, learned: Column, ranks: bytes, steps: int = 400
                         .groupBy("bucket").applyInArrow(_add_up, "_block int, bucket int, counts binary, n bigint, distinct bigint"))
     n, distinct = (x or 0 for x in known.agg(F.sum("n"), F.sum("distinct")).first())
     return (by_block.cogroup(known.groupBy("_block"))
-            .applyInArrow(_score(model, n, distinct, n_buckets, word_share),
+            .applyInArrow(_score(model, n, distinct, n_buckets, word_shares),
                           "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
             .withColumn("train_tokens", F.lit(n).cast("bigint")))
 

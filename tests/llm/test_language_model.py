@@ -1,15 +1,18 @@
 """Text probabilities: word counts against plain ones, the model on held-out texts."""
 
+import base64
 import collections
+import itertools
 import math
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm.language_model import AttentionModel, score_texts, windows
+from tarmac.llm.language_model import AttentionModel, LanguageModel, Subwords, Texts, score_texts, windows, word_scores
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +71,33 @@ def test_learns_from_the_ends_of_long_texts(spark, ranks):
 
 def test_no_rows(spark, ranks):
     assert score_texts(spark.createDataFrame([], "doc_id bigint, text string"), F.lit(True), ranks, steps=1).count() == 0
+
+
+def test_probabilities_of_the_next_word_add_up_to_one_at_most():
+    # A made-up tokenizer of single bytes: with few letters, all short words can be listed.
+    ranks = b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256)) + b"\n" + base64.b64encode(b" a") + b" 256\n"
+    model = LanguageModel(Subwords(ranks))
+    r = np.random.default_rng(3)
+    model.classes = r.integers(0, 64, model.splitter.n_ids)
+    likely = np.full(model.splitter.n_ids, 1e-9)
+    likely[[ord("a"), ord("b"), ord(" "), 256, model.splitter.end]] = 1
+    model.within = np.log10(likely / np.bincount(model.classes, likely, 64)[model.classes])
+    # Words end soon, so that longer ones than those below hardly count.
+    model.attention.p["bias"][:] = -8
+    model.attention.p["bias"][model.classes[likely == 1]] = 8
+    model.attention.p["bias"][model.classes[[256, model.splitter.end]]] = 10
+    words = ["".join(w) for n in range(1, 11) for w in itertools.product("ab", repeat=n)]
+    texts = Texts(pa.chunked_array([[f"ab {w}" for w in words] + ["ab"]]))
+    ids, word, begin = texts.subwords(model.splitter)
+    by_word, by_end = word_scores(*model.score(ids, begin), word)
+    total = (10 ** by_word[1:-1:2]).sum() + 10 ** by_end[-1]
+    assert 0.8 < total <= 1 + 1e-5
+
+
+def test_words_that_begin_with_wide_spaces(ranks):
+    texts = Texts(pa.chunked_array([["one \u3000two \u00a0 \u2003\n\u3000 three\u00a0 x", "", None]]))
+    ids, word, begin = texts.subwords(Subwords(ranks))
+    splitter = Subwords(ranks)
+    assert sorted(set(word.tolist())) == [-1, *range(len(texts.word))]
+    assert all(splitter.begins[ids[np.flatnonzero(word == w)[0]]] for w in range(len(texts.word)))
+    assert begin.tolist() == [0, len(ids) - 2, len(ids) - 1]
