@@ -47,7 +47,9 @@ def store_postings(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """
     folder = folder or new_run_dir(docs.sparkSession, "postings")
     terms = F.array_append(terms_of(F.col("text")), F.lit(None).cast("string"))
-    (docs.select(text_key().alias("key"), "doc_id", F.posexplode(terms).alias("at", "term"))
+    # The key is computed before the terms are dealt to rows, or every row would hash the text.
+    (docs.select(text_key().alias("key"), "doc_id", terms.alias("terms"))
+     .select("key", "doc_id", F.posexplode("terms").alias("at", "term"))
      .select("key", "doc_id", term_number(F.col("term")).alias("term"), "at").write.parquet(folder))
     return docs.sparkSession.read.parquet(folder)
 
