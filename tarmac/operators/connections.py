@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators import decode
@@ -35,25 +35,28 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 24
 
     A connection is a flight that leaves ``shortest`` to ``longest`` minutes after another
     is due; it is missed if the delay leaves less than ``shortest``.  Flights are never
-    paired: departures are counted per minute, gathered per airport and day, and each
-    arrival looks up how many fall into its window.
+    paired: each airport's departures of a day are counted up in order of time, and what
+    leaves within a window is the count at its end less the count before its start.
     """
-    per_minute = flights.groupBy(F.col("origin").alias("airport"), "leaves").agg(F.count(F.lit(1)).alias("n"))
     # A window may reach over midnight, so the departures of a day are also the day before's.
-    boards = (per_minute.withColumn("day", F.explode(F.sequence(
-                  F.floor((F.col("leaves") - longest) / DAY), F.floor((F.col("leaves") - shortest) / DAY))))
-              .groupBy("airport", "day").agg(F.collect_list(F.struct("leaves", "n")).alias("board")))
-    arrivals = (flights.groupBy(F.col("dest").alias("airport"), "carrier", "due",
-                                F.least("arr_delay", F.lit(longest)).alias("late")).agg(F.count(F.lit(1)).alias("n"))
-                .withColumn("day", F.floor(F.col("due") / DAY)))
-
-    def leaving(start: Column, end: Column) -> Column:
-        inside = F.filter("board", lambda d: (d["leaves"] >= start) & (d["leaves"] <= end))
-        return F.aggregate(inside, F.lit(0).cast("long"), lambda total, d: total + d["n"])
-
-    due = F.col("due")
-    found = arrivals.join(boards, ["airport", "day"]).select(
-        "airport", "carrier", (F.col("n") * leaving(due + shortest, due + longest)).alias("connections"),
-        (F.col("n") * leaving(due + shortest, F.least(due + longest, due + F.col("late") + shortest - 1))).alias("missed"))
-    return (found.groupBy("airport", "carrier").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+    departures = (flights.groupBy(F.col("origin").alias("airport"), F.col("leaves").alias("minute"))
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("day", F.explode(F.sequence(
+                      F.floor((F.col("minute") - longest) / DAY), F.floor((F.col("minute") - shortest) / DAY)))))
+    before = F.col("due") + (shortest - 1)
+    end = F.greatest(F.col("due") + longest, before)
+    missed_end = F.greatest(F.least(end, before + F.least("arr_delay", F.lit(longest))), before)
+
+    def reading(minute: Column, connections: int, missed: int) -> Column:
+        return F.struct(minute.alias("minute"), F.lit(connections).alias("connections"), F.lit(missed).alias("missed"))
+
+    readings = (flights.select(F.col("dest").alias("airport"), "carrier", F.floor(F.col("due") / DAY).alias("day"),
+                               F.inline(F.array(reading(before, -1, -1), reading(end, 1, 0), reading(missed_end, 0, 1))))
+                .groupBy("airport", "day", "minute", "carrier")
+                .agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed")))
+    so_far = Window.partitionBy("airport", "day").orderBy("minute").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (readings.unionByName(departures, allowMissingColumns=True).where("airport is not null")
+             .withColumn("left", F.coalesce(F.sum("n").over(so_far), F.lit(0))).where("connections is not null"))
+    return (found.groupBy("airport", "carrier")
+            .agg(*[F.sum(F.col(c) * F.col("left")).alias(c) for c in ("connections", "missed")])
             .where("connections > 0").withColumn("missed_share", F.col("missed") / F.col("connections")))
