@@ -63,12 +63,13 @@ def complete_files(files: DataFrame) -> DataFrame:
     """One row per data file in a complete numbered folder:
     ``file_path, root, kind, n``.
 
-    Paths are parsed once per file, not once per line (the distinct paths
-    are combined map-side).  The result has one small row per file and is
-    checkpointed, so the size check and the joins that use it do not parse
-    the listing again.
+    Paths are parsed once per file, not once per line.  The parsed paths are
+    checkpointed before anything filters them, as Spark would otherwise test
+    the path of every line, here and wherever lines are joined with the
+    result.  That has one small row per file and is checkpointed too, for the
+    size check and the joins that use it.
     """
-    paths = folder_parts(files.select("file_path").distinct()).where(F.col("n").isNotNull())
+    paths = cut_lineage(folder_parts(files.select("file_path").distinct())).where(F.col("n").isNotNull())
     complete = paths.where(F.col("file_name") == SUCCESS_MARKER).select("folder").distinct()
     kept = (paths.where(F.col("file_name") != SUCCESS_MARKER)
             .join(complete, "folder", "left_semi")

@@ -92,3 +92,12 @@ def test_empty_newest_snapshot_means_empty_table(spark):
     snapshot = exports.snapshot_rows(_files(spark, rows))
     assert snapshot.where(F.col("kind") == "origin_carrier").count() == 0
     assert snapshot.where(F.col("kind") == "origin_dest").count() == 2
+
+
+def test_paths_are_parsed_per_file_not_per_line(spark):
+    files = spark.createDataFrame([("/x/trip_legs.1/part-0", 1, "a", None), ("/x/trip_legs.1/_SUCCESS", None, None, None)],
+                                  schemas.EXPORT_FILES)
+    scanned = exports.export_folder_scan(files)
+    assert [tuple(r) for r in scanned.collect()] == [("/x", "trip_legs", 1, "/x/trip_legs.1/part-0", 1, "a")]
+    plan = scanned._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" not in plan
