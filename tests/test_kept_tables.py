@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def test_trip_answers_whichever_stream_is_ahead(spark, sample, scratch):
     def start(stream, checkpoint):
         # The requests come after half of the feed.
         if os.path.exists(checkpoint) and not os.listdir(landing):
-            os.link(f"{tables_dir}/trip_requests.parquet", f"{landing}/a.parquet")
+            shutil.copyfile(f"{tables_dir}/trip_requests.parquet", f"{landing}/a.parquet")
         requests = spark.readStream.schema(schemas.TRIP_REQUESTS).parquet(landing)
         return answers.start_trip_answers(requests, stream, f"{scratch}/tables", checkpoint)
 
