@@ -19,7 +19,8 @@ from tarmac.llm.common import broadcast_if_small, cut_lineage, lower_ascii, read
 from tarmac.session import new_run_dir
 
 # Letters and digits of ASCII, and everything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Other characters are named one by one: Java looks those up in a table, but tries ranges in turn.
+TERM = "[^" + "".join(rf"\x{c:02X}" for c in range(128) if not chr(c).isdigit() and not chr(c).islower()) + "]+"
 
 
 def terms_of(text: Column) -> Column:
@@ -91,8 +92,11 @@ def near_matches(postings: DataFrame, benchmark: DataFrame, length: int = 10, n_
     wanted = cut_lineage(rarest_terms(postings, cut_lineage(benchmark_windows(benchmark, length)), n_terms))
     terms = F.bit_or(F.expr("shiftleft(1, rank)"))
     needed = wanted.groupBy("window", "phrase", "items").agg(terms.alias("needed"))
+    # A term is in many windows.  Its postings are brought to their documents once, and only there dealt to the windows.
+    places = (postings.join(broadcast_if_small(wanted.select("term").distinct()), "term", "left_semi")
+              .select("key", "doc_id", "term", "at").repartition("key"))
     # Most documents lack a term of most windows; only the others' places are compared.
-    holders = (postings.join(broadcast_if_small(wanted.select("window", "term", "rank")), "term")
+    holders = (places.join(broadcast_if_small(wanted.select("window", "term", "rank")), "term")
                .groupBy("key", "doc_id", "window")
                .agg(terms.alias("found"), F.collect_set(F.struct("at", "rank")).alias("places"))
                .join(broadcast_if_small(needed), "window").filter("found = needed"))

@@ -79,6 +79,14 @@ def test_proximity_wherever_the_terms_stand(spark):
     assert found == {(100 * gap + at, at) for gap in (1, 11, 19) for at in range(25)}
 
 
+def test_places_are_sent_once_for_all_windows(spark):
+    docs = spark.createDataFrame([(1, "alpha q beta")], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(9, "alpha beta"), (10, "beta alpha q")], "item_id bigint, text string")
+    plan = near_matches(store_postings(docs), bench)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(key#\w+, \d", plan)
+    assert not re.search(r"hashpartitioning\(key#\w+, [a-z]", plan)
+
+
 def test_columns_named_like_those_of_the_job(spark):
     names = ["key", "likely", "terms", "window", "start"]
     docs = spark.createDataFrame([(1, "a b c d"), (2, None)], "doc_id long, text string").selectExpr(
