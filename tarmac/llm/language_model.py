@@ -37,6 +37,7 @@ WINDOW, OVERLAP = 32, 8
 WIDTH, CLASSES = 16, 64
 COLUMNS = 200                    # common subwords whose followers tell the classes
 BATCH = 256                      # windows in a training step
+CACHED = 32                      # windows whose numbers fit in a processor's cache together
 TASK_WINDOWS = 50_000            # fewer are not worth a copy of the model
 # Which eighths of the windows a round learns from, and how fast.
 ROUNDS = (((0,), 0.01), ((1,), 0.01), ((2, 3), 0.01), ((4, 5), 0.005), ((6, 7), 0.002))
@@ -105,10 +106,14 @@ class Texts:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    np.subtract(x, x.max(axis=-1, keepdims=True), out=x)
-    np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
+    with np.errstate(over="ignore"):
+        y = np.exp(x)
+        total = y.sum(axis=-1, keepdims=True)
+    if not (total.min() > 1e-20 and total.max() < 1e20):  # beyond what single precision holds well
+        y = np.exp(x - x.max(axis=-1, keepdims=True))
+        total = y.sum(axis=-1, keepdims=True)
+    y /= total
+    return y
 
 
 class AttentionModel:
@@ -131,13 +136,30 @@ class AttentionModel:
         q, k, v = e @ p["query"], e @ p["key"], e @ p["value"]
         a = _softmax(q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + (p["near"][self.distance] + self.mask))
         h = a @ v
-        return {"e": e, "q": q, "k": k, "v": v, "a": a, "h": h, "y": _softmax(e @ p["direct"] + h @ p["out"] + p["bias"])}
+        return {"e": e, "q": q, "k": k, "v": v, "a": a, "h": h, "y": _softmax(np.concatenate([e, h], -1) @ np.concatenate([p["direct"], p["out"]]) + p["bias"])}
 
     def gradients(self, x: np.ndarray, wanted: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        p, n = self.p, max(1, counts.sum())
+        total = {k: np.zeros(v.shape, v.dtype) for k, v in p.items()}
+        by_place = []
+        for at in range(0, len(x), CACHED):
+            here = slice(at, at + CACHED)
+            de, parts = self._part_gradients(x[here], wanted[here], (counts[here] / n).astype(np.float32))
+            by_place.append(de)
+            for k, g in parts.items():
+                total[k] += g
+        order = np.argsort(x, axis=None, kind="stable")
+        own = x.ravel()[order]
+        start = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        total["ids"][own[start]] = np.add.reduceat(np.concatenate(by_place)[order], start)
+        return total
+
+    def _part_gradients(self, x: np.ndarray, wanted: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The gradients of the vector at each place, and of all weights but the subwords' vectors."""
         p, f = self.p, self.forward(x)
         d = f["y"]
         np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], -1) - 1, -1)
-        d *= (counts / max(1, counts.sum()))[..., None].astype(np.float32)
+        d *= weight[..., None]
         flat = lambda m: m.reshape(-1, m.shape[-1])
         dh = d @ p["out"].T
         da = dh @ f["v"].transpose(0, 2, 1)
@@ -146,22 +168,25 @@ class AttentionModel:
         dk = ds.transpose(0, 2, 1) @ f["q"] * np.float32(WIDTH ** -0.5)
         dv = f["a"].transpose(0, 2, 1) @ dh
         de = d @ p["direct"].T + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-        ids = np.zeros_like(p["ids"])
-        np.add.at(ids, x.ravel(), flat(de))
         e = flat(f["e"]).T
-        return {"ids": ids, "query": e @ flat(dq), "key": e @ flat(dk), "value": e @ flat(dv),
-                "near": np.bincount(self.distance.ravel(), ds.sum(0).ravel(), WINDOW).astype(np.float32),
-                "direct": e @ flat(d), "out": flat(f["h"]).T @ flat(d), "bias": flat(d).sum(0)}
+        return flat(de), {
+            "query": e @ flat(dq), "key": e @ flat(dk), "value": e @ flat(dv),
+            "near": np.bincount(self.distance.ravel(), ds.sum(0).ravel(), WINDOW).astype(np.float32),
+            "direct": e @ flat(d), "out": flat(f["h"]).T @ flat(d), "bias": flat(d).sum(0)}
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float) -> None:
-        """Adam, one step for each batch of windows."""
+        """Adam, one step for each batch of windows.  Subwords that no batch had yet do not change."""
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+        met = np.zeros(len(self.p["ids"]), bool)
         for step, batch in enumerate(batches, 1):
+            met[batch[0]] = True
             for k, g in self.gradients(*batch).items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                self.p[k] -= (rate * (first[k] / (1 - 0.9 ** step))
-                              / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+                at = np.flatnonzero(met) if k == "ids" else slice(None)
+                g, a, b = g[at], first[k][at], second[k][at]
+                a += 0.1 * (g - a)
+                b += 0.01 * (g * g - b)
+                first[k][at], second[k][at] = a, b
+                self.p[k][at] -= (rate * (a / (1 - 0.9 ** step)) / (np.sqrt(b / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
 
 def windows(begin: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
@@ -304,8 +329,8 @@ class LanguageModel:
         before, out, fresh = self._inputs(ids, begin), np.zeros(len(ids)), np.zeros(len(ids))
         begins = np.bincount(self.classes, 10 ** self.within * self.splitter.begins, CLASSES)
         at, counts = windows(begin, len(ids))
-        for k in range(0, len(at), 512):
-            here, use = at[k:k + 512], counts[k:k + 512]
+        for k in range(0, len(at), CACHED):
+            here, use = at[k:k + CACHED], counts[k:k + CACHED]
             y = self.attention.forward(before[here])["y"]
             p = np.take_along_axis(y, self.classes[ids[here]][..., None], -1)[..., 0]
             out[here[use]] = np.log10(np.maximum(p[use], 1e-30))

@@ -6,13 +6,14 @@ import itertools
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm.language_model import AttentionModel, LanguageModel, Subwords, Texts, score_texts, windows, word_scores
+from tarmac.llm.language_model import AttentionModel, LanguageModel, Subwords, Texts, _softmax, score_texts, windows, word_scores
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +46,24 @@ def test_gradients():
         model.p[name][place] = kept
 
 
+def test_steps_leave_subwords_alone_that_no_batch_had():
+    # Made-up batches: one step costs as much as the subwords met, not as the whole vocabulary.
+    model, r = AttentionModel(1_000_000), np.random.default_rng(1)
+    old = model.p["ids"].copy()
+    batches = [(r.integers(0, 50, (8, 32)), r.integers(0, 64, (8, 32)), np.ones((8, 32), bool)) for _ in range(30)]
+    start = time.process_time()
+    model.train(batches, 0.01)
+    assert time.process_time() - start < 2
+    assert np.array_equal(model.p["ids"][50:], old[50:])
+    assert (model.p["ids"][:50] != old[:50]).all()
+
+
+def test_softmax_of_any_numbers():
+    x = np.array([[0, 1, -1e9], [500, 501, 400], [-500, -501, -1e9]], np.float32)
+    want = np.exp(x.astype(float) - x.max(axis=1, keepdims=True))
+    assert np.allclose(_softmax(x), want / want.sum(axis=1, keepdims=True), atol=1e-6)
+
+
 def test_scores(spark, ranks):
     rng = random.Random(3)
     text = lambda: " ".join(f"{a} {a}{rng.choice(['ing', 'ed'])}" for a in rng.choices(["walk", "Talk", "jump", "é"], k=20)) + f" r{rng.random()}"
