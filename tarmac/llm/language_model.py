@@ -37,14 +37,17 @@ WINDOW, OVERLAP = 32, 8
 WIDTH, CLASSES = 16, 64
 COLUMNS = 200                    # common subwords whose followers tell the classes
 BATCH = 256                      # windows in a training step
-CACHED = 32                      # windows whose numbers fit in a processor's cache together
+CACHED = 64                      # windows whose numbers fit in a processor's cache together
 TASK_WINDOWS = 50_000            # fewer are not worth a copy of the model
 # Which eighths of the windows a round learns from, and how fast.
 ROUNDS = (((0,), 0.01), ((1,), 0.01), ((2, 3), 0.01), ((4, 5), 0.005), ((6, 7), 0.002))
 END_OF_TEXT = np.uint64(1)       # stands for the end among word hashes
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+LOG2_E = float(np.log2(np.e))
+REMEMBERED = 4_000_000           # subwords of words that a process keeps
 _encodings: dict[int, object] = {}
+_remembered: dict[int, tuple[np.ndarray, ...]] = {}
 
 
 class Subwords:
@@ -78,6 +81,28 @@ class Subwords:
         breaks = np.flatnonzero(ids == line)
         return ids[ids != line], breaks - np.arange(len(breaks))
 
+    def recall(self, words: np.ndarray, buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Subword ids, and where those of each word begin and how many they are.  ``words`` are the
+        words' hashes in order; only words that this process does not remember are split."""
+        key = hash(self.ranks)
+        none = np.zeros(0, np.int64)
+        known, first, size, ids = _remembered.get(key, (none.astype(np.uint64), none, none, none.astype(np.int32)))
+        at = np.searchsorted(known, words)
+        new = np.flatnonzero(np.append(known, np.uint64(0))[at] != words)
+        if len(new):
+            more, begin = self.of(buffer, start[new], end[new])
+            if len(known) and len(ids) + len(more) > REMEMBERED:
+                del _remembered[key]
+                return self.recall(words, buffer, start, end)
+            place = at[new]
+            known = np.insert(known, place, words[new])
+            first = np.insert(first, place, begin + len(ids))
+            size = np.insert(size, place, np.diff(np.append(begin, len(more))))
+            ids = np.concatenate([ids, more])
+            _remembered[key] = known, first, size, ids
+            at = np.searchsorted(known, words)
+        return ids, first[at], size[at]
+
 
 class Texts:
     """The words of many texts and the corpus's name for each."""
@@ -94,8 +119,7 @@ class Texts:
     def subwords(self, splitter: Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts' subword ids, each text's end included, with the number of
         the word that each belongs to (-1: the end) and where the texts begin."""
-        ids, first = splitter.of(self.bytes, self.start, self.end)
-        size = np.diff(np.append(first, len(ids)))
+        ids, first, size = splitter.recall(self.words, self.bytes, self.start, self.end)
         n = size[self.word]
         before = np.cumsum(n) - n
         out = ids[np.repeat(first[self.word] - before, n) + np.arange(n.sum())]
@@ -105,14 +129,26 @@ class Texts:
         return np.insert(out, ends, splitter.end), np.insert(of, ends, -1), begin
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        y = np.exp(x)
-        total = y.sum(axis=-1, keepdims=True)
-    if not (total.min() > 1e-20 and total.max() < 1e20):  # beyond what single precision holds well
-        y = np.exp(x - x.max(axis=-1, keepdims=True))
-        total = y.sum(axis=-1, keepdims=True)
-    y /= total
+def _powers(x: np.ndarray, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """2 ** x, or 0 where ``allowed`` is 0, and its sums along the last axis; both are divided
+    by the same where they are too large or small."""
+    one = np.ones(x.shape[-1], x.dtype)
+    total = lambda y: (y.reshape(-1, len(one)) @ one).reshape(*x.shape[:-1], 1)
+    with np.errstate(over="ignore", invalid="ignore"):
+        y = np.exp2(x)
+        if allowed is not None:
+            y *= allowed
+        sums = total(y)
+    if not (sums.min() > 1e-20 and sums.max() < 1e20):  # beyond what single precision holds well
+        x = x if allowed is None else np.where(allowed, x, -np.inf)
+        y = np.exp2(x - x.max(axis=-1, keepdims=True))
+        sums = total(y)
+    return y, sums
+
+
+def _softmax(x: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
+    y, sums = _powers(x * LOG2_E, allowed)
+    y /= sums
     return y
 
 
@@ -127,66 +163,105 @@ class AttentionModel:
                   "direct": normal(WIDTH, CLASSES), "out": normal(WIDTH, CLASSES), "bias": np.zeros(CLASSES, np.float32)}
         i = np.arange(WINDOW)
         self.distance = np.abs(i[:, None] - i[None, :])
-        self.mask = np.where(i[:, None] >= i[None, :], 0, -1e9).astype(np.float32)
+        self.earlier = (i[:, None] >= i[None, :]).astype(np.float32)
+
+    def _joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights by which vectors attend to each other, and those from a position's own
+        vector, the attended ones and the bias to the classes."""
+        p = self.p
+        return (p["query"] @ p["key"].T * np.float32(WIDTH ** -0.5),
+                np.concatenate([p["direct"], p["value"] @ p["out"], p["bias"][None]]))
 
-    def forward(self, x: np.ndarray) -> dict[str, np.ndarray]:
-        """Class probabilities after each position of the windows ``x``."""
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights by which vectors attend to each other, and those from what a position sees to the classes."""
         p = self.p
-        e = p["ids"][x]
-        q, k, v = e @ p["query"], e @ p["key"], e @ p["value"]
-        a = _softmax(q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + (p["near"][self.distance] + self.mask))
-        h = a @ v
-        return {"e": e, "q": q, "k": k, "v": v, "a": a, "h": h, "y": _softmax(np.concatenate([e, h], -1) @ np.concatenate([p["direct"], p["out"]]) + p["bias"])}
+        return (p["query"] @ p["key"].T * np.float32(WIDTH ** -0.5),
+                np.concatenate([p["direct"], p["value"] @ p["out"], p["bias"][None]]))
+
+    def see(self, x: np.ndarray, since: int, attend: np.ndarray) -> dict[str, np.ndarray]:
+        """What each position of the windows ``x`` from ``since`` on sees: its own vector, the attended ones and 1."""
+        e = np.take(self.p["ids"], x, axis=0)
+        across = np.ones((len(x), WIDTH + 1, WINDOW), e.dtype)
+        across[:, :WIDTH] = e.transpose(0, 2, 1)
+        q = e[:, since:] @ attend
+        a = q @ across[:, :WIDTH]
+        a += self.p["near"][self.distance[since:]]
+        a = _softmax(a, self.earlier[since:])
+        seen = np.ones((*a.shape[:2], 2 * WIDTH + 1), e.dtype)
+        seen[..., :WIDTH] = e[:, since:]
+        np.matmul(a, e, out=seen[..., WIDTH:-1])
+        return {"e": e, "across": across, "q": q, "a": a, "seen": seen}
+
+    def forward(self, x: np.ndarray, since: int = 0) -> dict[str, np.ndarray]:
+        """Class probabilities after each position of the windows ``x`` from ``since`` on."""
+        attend, classify = self.joined()
+        f = self.see(x, since, attend)
+        return f | {"y": _softmax(f["seen"] @ classify)}
 
     def gradients(self, x: np.ndarray, wanted: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        p, n = self.p, max(1, counts.sum())
-        total = {k: np.zeros(v.shape, v.dtype) for k, v in p.items()}
-        by_place = []
-        for at in range(0, len(x), CACHED):
-            here = slice(at, at + CACHED)
-            de, parts = self._part_gradients(x[here], wanted[here], (counts[here] / n).astype(np.float32))
-            by_place.append(de)
-            for k, g in parts.items():
-                total[k] += g
-        order = np.argsort(x, axis=None, kind="stable")
-        own = x.ravel()[order]
-        start = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        total["ids"][own[start]] = np.add.reduceat(np.concatenate(by_place)[order], start)
+        p, (attend, classify) = self.p, self.joined()
+        d_attend, d_classify, d_near = np.zeros_like(attend), np.zeros_like(classify), np.zeros((WINDOW, WINDOW), attend.dtype)
+        by_place = np.empty((*x.shape, WIDTH), attend.dtype)
+        to_query, to_own = np.ascontiguousarray(attend.T), np.ascontiguousarray(classify[:WIDTH].T)
+        to_attended = np.append(classify[WIDTH:-1], np.zeros_like(classify[:1]), axis=0).T.copy()
+        sum_up = np.ones(WIDTH, attend.dtype)
+        for here, since in parts(counts):
+            f = self.forward(x[here], since)
+            e, a, d = f["e"], f["a"], f["y"]
+            d.reshape(-1)[np.arange(0, d.size, CLASSES) + wanted[here, since:].ravel()] -= 1
+            short = np.flatnonzero(counts[here, -1] == 0)
+            d[short] *= counts[here[short], since:, None]
+            d_classify += (f["seen"].transpose(0, 2, 1) @ d).sum(0)
+            # What is attended to, and one more number that keeps the sum of the shares.
+            dh = d @ to_attended
+            dh[..., -1] = -((dh[..., :-1] * f["seen"][..., WIDTH:-1]) @ sum_up)
+            ds = dh @ f["across"]
+            ds *= a
+            dq = ds @ e
+            de = a.transpose(0, 2, 1) @ dh[..., :-1]
+            de += ds.transpose(0, 2, 1) @ f["q"]
+            own = d @ to_own
+            own += dq @ to_query
+            de[:, since:] += own
+            by_place[here] = de
+            d_attend += (e[:, since:].transpose(0, 2, 1) @ dq).sum(0)
+            d_near[since:] += ds.sum(0)
+        n = max(1, int(counts.sum()))
+        by_place /= n
+        d_attend *= WIDTH ** -0.5 / n
+        d_classify /= n
+        d_value = d_classify[WIDTH:-1]
+        total = {
+            "ids": np.zeros_like(p["ids"]), "query": d_attend @ p["key"], "key": d_attend.T @ p["query"],
+            "value": d_value @ p["out"].T, "near": np.bincount(self.distance.ravel(), d_near.ravel() / n, WINDOW).astype(attend.dtype),
+            "direct": d_classify[:WIDTH], "out": p["value"].T @ d_value, "bias": d_classify[-1]}
+        subwords = x.ravel().astype(np.min_scalar_type(len(p["ids"])))  # short numbers are sorted faster
+        order = np.argsort(subwords, kind="stable")
+        subwords = subwords[order]
+        start = np.flatnonzero(np.append(True, subwords[1:] != subwords[:-1]))
+        # Two numbers at a time, as a complex one.
+        pairs = np.take(by_place.reshape(-1, WIDTH), order, axis=0).view(np.result_type(attend, np.complex64))
+        total["ids"][subwords[start]] = np.add.reduceat(pairs, start).view(attend.dtype)
         return total
 
-    def _part_gradients(self, x: np.ndarray, wanted: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The gradients of the vector at each place, and of all weights but the subwords' vectors."""
-        p, f = self.p, self.forward(x)
-        d = f["y"]
-        np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], -1) - 1, -1)
-        d *= weight[..., None]
-        flat = lambda m: m.reshape(-1, m.shape[-1])
-        dh = d @ p["out"].T
-        da = dh @ f["v"].transpose(0, 2, 1)
-        ds = f["a"] * (da - (da * f["a"]).sum(-1, keepdims=True))
-        dq = ds @ f["k"] * np.float32(WIDTH ** -0.5)
-        dk = ds.transpose(0, 2, 1) @ f["q"] * np.float32(WIDTH ** -0.5)
-        dv = f["a"].transpose(0, 2, 1) @ dh
-        de = d @ p["direct"].T + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-        e = flat(f["e"]).T
-        return flat(de), {
-            "query": e @ flat(dq), "key": e @ flat(dk), "value": e @ flat(dv),
-            "near": np.bincount(self.distance.ravel(), ds.sum(0).ravel(), WINDOW).astype(np.float32),
-            "direct": e @ flat(d), "out": flat(f["h"]).T @ flat(d), "bias": flat(d).sum(0)}
-
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float) -> None:
         """Adam, one step for each batch of windows.  Subwords that no batch had yet do not change."""
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         met = np.zeros(len(self.p["ids"]), bool)
         for step, batch in enumerate(batches, 1):
             met[batch[0]] = True
+            spread = (1 - 0.99 ** step) ** 0.5
             for k, g in self.gradients(*batch).items():
                 at = np.flatnonzero(met) if k == "ids" else slice(None)
                 g, a, b = g[at], first[k][at], second[k][at]
                 a += 0.1 * (g - a)
                 b += 0.01 * (g * g - b)
                 first[k][at], second[k][at] = a, b
-                self.p[k][at] -= (rate * (a / (1 - 0.9 ** step)) / (np.sqrt(b / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+                size = np.sqrt(b)
+                size += 1e-8 * spread
+                change = a / size
+                change *= rate * spread / (1 - 0.9 ** step)
+                self.p[k][at] -= change
 
 
 def windows(begin: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,6 +277,15 @@ def windows(begin: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(at, last - 1), counts
 
 
+def parts(counts: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Few windows at a time, and their first position that counts: it is the same in all of them."""
+    whole = counts[:, 0] != 0
+    for since, which in ((0, whole), (OVERLAP, ~whole)):
+        which = np.flatnonzero(which)
+        for at in range(0, len(which), CACHED):
+            yield which[at:at + CACHED], since
+
+
 # --- sums over all training texts
 
 Chunks = Iterable[tuple[np.ndarray, np.ndarray]]   # subword ids of some texts, and where each text begins
@@ -327,15 +411,18 @@ class LanguageModel:
         """log10 probabilities, given the subwords before it in its text, of each
         subword and of any that begins a word or ends the text."""
         before, out, fresh = self._inputs(ids, begin), np.zeros(len(ids)), np.zeros(len(ids))
-        begins = np.bincount(self.classes, 10 ** self.within * self.splitter.begins, CLASSES)
+        begins = np.bincount(self.classes, 10 ** self.within * self.splitter.begins, CLASSES).astype(np.float32)
         at, counts = windows(begin, len(ids))
-        for k in range(0, len(at), CACHED):
-            here, use = at[k:k + CACHED], counts[k:k + CACHED]
-            y = self.attention.forward(before[here])["y"]
-            p = np.take_along_axis(y, self.classes[ids[here]][..., None], -1)[..., 0]
-            out[here[use]] = np.log10(np.maximum(p[use], 1e-30))
-            fresh[here[use]] = np.log10(np.clip((y @ begins)[use], 1e-30, 1))
-        return out + self.within[ids], fresh
+        attend, classify = self.attention.joined()
+        classify *= LOG2_E
+        wanted = self.classes[ids]
+        for here, since in parts(counts):
+            y, sums = _powers(self.attention.see(before[at[here]], since, attend)["seen"] @ classify)
+            use = np.flatnonzero(counts[here, since:])
+            place, sums = at[here, since:].ravel()[use], sums.ravel()[use]
+            out[place] = y.ravel()[use * CLASSES + wanted[place]] / sums
+            fresh[place] = (y.reshape(-1, CLASSES) @ begins)[use] / sums
+        return np.log10(np.maximum(out, 1e-30)) + self.within[ids], np.log10(np.clip(fresh, 1e-30, 1))
 
 
 def word_scores(each: np.ndarray, fresh: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

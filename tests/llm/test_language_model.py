@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.llm import language_model
 from tarmac.llm.language_model import AttentionModel, LanguageModel, Subwords, Texts, _softmax, score_texts, windows, word_scores
 
 
@@ -46,6 +47,36 @@ def test_gradients():
         model.p[name][place] = kept
 
 
+def test_positions_that_do_not_count_are_left_out():
+    model, r = AttentionModel(20), np.random.default_rng(2)
+    x, y = r.integers(0, 20, (3, 32)), r.integers(0, 64, (3, 32))
+    assert np.allclose(model.forward(x, 8)["y"], model.forward(x)["y"][:, 8:], atol=1e-6)
+    # The gradients of windows together are those of each, in proportion to the positions that count.
+    counts = np.ones((3, 32), bool)
+    counts[1:, :8] = counts[2, 20:] = False
+    each = [model.gradients(x[i:i + 1], y[i:i + 1], counts[i:i + 1]) for i in range(3)]
+    for name, g in model.gradients(x, y, counts).items():
+        assert np.allclose(g, sum(e[name] * n for e, n in zip(each, (32, 24, 12))) / 68, atol=1e-6)
+    other = y.copy()
+    other[~counts] = 0
+    assert all(np.array_equal(a, b) for a, b in zip(model.gradients(x, y, counts).values(), model.gradients(x, other, counts).values()))
+
+
+def test_words_are_split_once(ranks, monkeypatch):
+    monkeypatch.setattr(language_model, "_remembered", {})
+    splitter, split = Subwords(ranks), []
+    monkeypatch.setattr(splitter, "of", lambda b, start, end: split.append(len(start)) or Subwords.of(splitter, b, start, end))
+    first, second = (Texts(pa.chunked_array([t])) for t in (["walk home", "Walk alone"], ["home", "we walk", "", None]))
+    want = [a.tolist() for a in second.subwords(splitter)]
+    first.subwords(splitter)
+    assert [a.tolist() for a in second.subwords(splitter)] == want
+    assert split == [3, 1]
+    # With room for few words, they are split again and come out the same.
+    monkeypatch.setattr(language_model, "REMEMBERED", 1)
+    Texts(pa.chunked_array([["entirely new"]])).subwords(splitter)
+    assert [a.tolist() for a in second.subwords(splitter)] == want
+
+
 def test_steps_leave_subwords_alone_that_no_batch_had():
     # Made-up batches: one step costs as much as the subwords met, not as the whole vocabulary.
     model, r = AttentionModel(1_000_000), np.random.default_rng(1)
@@ -62,6 +93,9 @@ def test_softmax_of_any_numbers():
     x = np.array([[0, 1, -1e9], [500, 501, 400], [-500, -501, -1e9]], np.float32)
     want = np.exp(x.astype(float) - x.max(axis=1, keepdims=True))
     assert np.allclose(_softmax(x), want / want.sum(axis=1, keepdims=True), atol=1e-6)
+    allowed = np.array([[1, 0, 1], [1, 0, 1], [0, 1, 1]], np.float32)
+    want *= allowed
+    assert np.allclose(_softmax(x, allowed), want / want.sum(axis=1, keepdims=True), atol=1e-6)
 
 
 def test_scores(spark, ranks):
